@@ -1,8 +1,8 @@
 """Running aggregates over ordered groups of any size.
 
 A window function sends a whole group to one task, and one merchant, account or currency can hold a
-third of all rows. `running` cuts the ordered rows into blocks of similar size instead, however they
-are distributed, and hands each block a summary of the rest of its group.
+third of all rows. `running` cuts large groups into ordered blocks of similar size instead, however
+their rows are spread over time, and hands each block a summary of the rest of its group.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import having, lacking, stack
 from tillbook.storage.workspace import materialize
 
+# The session setting that says how many rows a group may have before it is cut into blocks.
+MAX_WINDOW_ROWS_SETTING = "spark.tillbook.maxWindowRows"
+_MAX_WINDOW_ROWS = 20_000
+_SAMPLED_PER_FULL_GROUP = 100
+
 # Within a block, the summary of earlier blocks sorts before its own rows and that of later ones
 # after them.
 _EARLIER, _OWN, _LATER = -1, 0, 1
@@ -52,25 +57,44 @@ def running(
     """Add one column per figure, as a window over `keys` ordered by `order` would.
 
     `order` must tell the rows of a group apart. Null is a key like any other, and sorts first.
-    The blocks come from a sample, so they are written to the shared folder before they are used.
+    The rows are read more than once, so materialize them first if they are costly to compute.
     """
-    blocks = materialize(
-        rows.withColumns({name: as_column(figure.value) for name, figure in figures.items()})
-        .repartitionByRange(*keys, *order)
-        .withColumn("_block", F.spark_partition_id())
-    )
-    summaries = _summaries_of_other_blocks(blocks, keys, figures)
+    rows = rows.withColumns({name: as_column(figure.value) for name, figure in figures.items()})
+    small, large = _by_group_size(rows, keys)
+    parts = []
+    if small is not None:
+        parts.append(small.withColumns({"_block": F.lit(0), "_side": F.lit(_OWN)}))
+    if large is not None:
+        # The ranges come from a sample, so they are fixed on disk before they are used twice.
+        ranges = large.repartitionByRange(*keys, *order)
+        blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+        parts.append(blocks.withColumn("_side", F.lit(_OWN)))
+        parts.append(_summaries_of_other_blocks(blocks, keys, figures))
+
     in_block = Window.partitionBy(*keys, "_block")
     results = {
         name: figure.combine(name).over(_framed(in_block, ["_side", *order], figure.frame))
         for name, figure in figures.items()
     }
-    return (
-        stack([blocks.withColumn("_side", F.lit(_OWN)), summaries])
-        .withColumns(results)
-        .where(F.col("_side") == _OWN)
-        .drop("_block", "_side")
-    )
+    return stack(parts).withColumns(results).where(F.col("_side") == _OWN).drop("_block", "_side")
+
+
+def _by_group_size(
+    rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of groups that one task can take, and those of the others; None for no such rows.
+
+    Sizes are judged from a sample. A misjudged group costs time, but gets the same figures.
+    """
+    if not keys:
+        return None, rows
+    limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(_MAX_WINDOW_ROWS)))
+    fraction = min(1.0, _SAMPLED_PER_FULL_GROUP / limit)
+    sizes = rows.sample(fraction=fraction, seed=0).groupBy(*keys).count()
+    large = materialize(sizes.where(F.col("count") > limit * fraction))
+    if large.isEmpty():
+        return rows, None
+    return lacking(rows, large, keys, nulls_match=True), having(rows, large, keys, nulls_match=True)
 
 
 def _summaries_of_other_blocks(

@@ -48,7 +48,8 @@ class FactTable:
 
     def publish(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Replace the fact, and return it as published."""
-        self.stored.publish(self._with_month(rows), partition_by=["month"], notes=notes)
+        monthly = self._with_month(rows).hint("rebalance", "month")
+        self.stored.publish(monthly, partition_by=["month"], notes=notes)
         return self.read()
 
     def publish_once(self, inputs: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -120,7 +120,8 @@ class PublishedTable:
         manifest = self._current()
         if not manifest.changes:
             return self
-        return self.publish(self.read(), manifest.partition_by, manifest.notes)
+        rows = self.read().hint("rebalance", *manifest.partition_by)
+        return self.publish(rows, manifest.partition_by, manifest.notes)
 
     def unused_folders(self) -> list[str]:
         """Data of earlier versions and of stopped writes, for a retention policy to expire."""
@@ -163,8 +164,6 @@ class PublishedTable:
 
     def _write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> str:
         folder = f"{version:010d}-{uuid4().hex}"
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         return folder
 
