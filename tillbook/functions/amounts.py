@@ -28,6 +28,12 @@ def to_exact_amount(text: ColumnOrName, exact_type: DecimalType = MONEY) -> Colu
     return F.when(is_numeric(text), as_column(text).try_cast(exact_type))
 
 
+def exact_difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
+    """The difference of two `MONEY` values. At full width Spark would give up a decimal place."""
+    narrower = DecimalType(MONEY.precision - 1, MONEY.scale)
+    return as_column(minuend).cast(narrower) - as_column(subtrahend).cast(narrower)
+
+
 def token_value(units: ColumnOrName, decimals: ColumnOrName) -> Column:
     """A count of a token's smallest unit as an exact number of whole tokens.
 
