@@ -1,5 +1,7 @@
 """Amounts, which every source delivers as text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -34,6 +36,12 @@ def exact_difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     return as_column(minuend).cast(narrower) - as_column(subtrahend).cast(narrower)
 
 
+def log_size(value: ColumnOrName) -> Column:
+    """The natural logarithm of a value; null unless it is positive and finite."""
+    value = as_column(value)
+    return F.when((value > 0) & (value < math.inf), F.log(value))
+
+
 def token_value(units: ColumnOrName, decimals: ColumnOrName) -> Column:
     """A count of a token's smallest unit as an exact number of whole tokens.
 

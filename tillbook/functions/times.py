@@ -44,11 +44,21 @@ def quarter_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "quarter")
 
 
+def part_of_day(time: ColumnOrName) -> Column:
+    """The three-hour stretch of the day as a label, such as "09h"."""
+    return F.format_string("%02dh", F.hour(time) - F.hour(time) % 3)
+
+
 def month_number(day: ColumnOrName) -> Column:
     """Consecutive months as consecutive integers, for differences and range frames."""
     return F.year(day) * 12 + F.month(day)
 
 
+def period_number(time: ColumnOrName, length: timedelta) -> Column:
+    """Which of the consecutive periods of this length the time falls in."""
+    return F.floor(_exact_seconds(instant(_EPOCH), time) / int(length.total_seconds()))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from `start` to `end`, with fraction."""
     return _exact_seconds(start, end).cast("double")

@@ -1,10 +1,8 @@
-"""One CSV dialect in which any text survives a round trip.
+"""One CSV dialect in which any text survives being written and read back.
 
 It is RFC 4180 with a header. Null is written as nothing and the empty string as `""`.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _DIALECT = {
@@ -14,22 +12,24 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Spark reads a quoted empty string as null too, unless null is given a spelling of its own. This
-# one is a Unicode noncharacter, which no text that is meant for exchange holds.
-_NEVER_WRITTEN = chr(0xFFFF)
+CSV_READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    # Spark reads a quoted empty string as null too, unless null has a spelling of its own. This one
+    # is a Unicode noncharacter, so it is never a value.
+    "nullValue": chr(0xFFFF),
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV files, failing on a header that differs from the schema or on a malformed record.
 
     A value can hold line breaks, so a file is not split: large inputs should come as many files.
     """
-    return (
-        spark.read.schema(schema)
-        .options(**_DIALECT, nullValue=_NEVER_WRITTEN, multiLine="true")
-        .options(mode="FAILFAST", enforceSchema="false", unescapedQuoteHandling="RAISE_ERROR")
-        .csv(paths if isinstance(paths, str) else list(paths))
-    )
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

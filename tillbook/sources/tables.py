@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.csv_files import read_csv
+from tillbook.sources.csv_files import CSV_READ_OPTIONS
 from tillbook.sources.schemas import SCHEMAS
 
-FILE_FORMATS = ("parquet", "orc", "json", "csv")
+_READ_OPTIONS = {"parquet": {}, "orc": {}, "json": {"mode": "FAILFAST"}, "csv": CSV_READ_OPTIONS}
+FILE_FORMATS = tuple(_READ_OPTIONS)
 
 
 class SchemaMismatch(ValueError):
@@ -49,6 +50,18 @@ class Sources:
             self._tables[name] = self._scan(name)
         return self._tables[name]
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream of the files that land in its folder, oldest first.
+
+        A table that was swapped for a stream, from a message queue say, is that stream.
+        """
+        if name in self._tables and self._tables[name].isStreaming:
+            return self._tables[name]
+        reader = self.spark.readStream.format(self.file_format).schema(SCHEMAS[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.options(**_READ_OPTIONS[self.file_format]).load(self.path(name))
+
     def with_tables(self, **tables: DataFrame) -> Sources:
         """These sources with some tables swapped, say for a subset or for a catalog table."""
         if unknown := sorted(set(tables) - set(SCHEMAS)):
@@ -78,10 +91,8 @@ class Sources:
         return f"{count}:{digest}"
 
     def _scan(self, name: str) -> DataFrame:
-        if self.file_format == "csv":
-            return read_csv(self.spark, self.path(name), SCHEMAS[name])
         reader = self.spark.read.format(self.file_format).schema(SCHEMAS[name])
-        return reader.option("mode", "FAILFAST").load(self.path(name))
+        return reader.options(**_READ_OPTIONS[self.file_format]).load(self.path(name))
 
     def _faults(self, name: str) -> list[str]:
         try:
