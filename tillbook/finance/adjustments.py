@@ -23,15 +23,16 @@ _BOOKINGS = {**_MOVEMENTS, "ledger": ("ledger", "transactionid")}
 def describe_adjustments(sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per adjustment, in scope or not, with whatever its remarks name."""
     judged = judge_scope(sources.ledger.where(remarks.is_adjustment()), settings)
+    named_merchant = blank_to_null(remarks.named_merchant())
     adjustments = materialize(
         each_entry_once(
             lookup_adjustment_merchant(judged, sources.merchants),
             "transactionid",
             "createdat",
-            blank_to_null(remarks.named_merchant()).alias("named_merchantid"),
+            named_merchant.alias("named_merchantid"),
             blank_to_null(remarks.subtype()).alias("subtype"),
             blank_to_null(remarks.named_payment()).alias("named_id"),
-            "merchantname",
+            F.when(named_merchant.isNotNull(), F.col("merchantname")).alias("merchantname"),
             (F.col("verdict") == "kept").alias("in_scope"),
         )
     )
