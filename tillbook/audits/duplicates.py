@@ -10,7 +10,6 @@ from tillbook.operators.ledger import each_entry_once
 from tillbook.operators.ordered import Frame, Running, running
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.tables import Sources
-from tillbook.storage.workspace import materialize
 
 _ALIKE = ("transactionid", "transactiontype", "amount", "currency", "debitcredit", "merchantid")
 
@@ -28,7 +27,7 @@ def repeated_postings(ledger: DataFrame, max_gap_seconds: int = 60) -> DataFrame
     )
     repeats = is_true(seconds_between("previous", "createdat") <= max_gap_seconds)
     is_repeated = seconds_between("createdat", "following") <= max_gap_seconds
-    in_runs = materialize(neighbours.where(repeats | is_repeated))
+    in_runs = neighbours.where(repeats | is_repeated)
 
     original = Running(F.max, F.when(~repeats, F.struct("position", "id")))
     return (

@@ -13,7 +13,7 @@ from tillbook.operators.merchants import (
     join_routes,
     name_mappings,
 )
-from tillbook.operators.transactions import mark_transactions
+from tillbook.operators.transactions import rollup_marks
 from tillbook.plans.models import Models
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.tables import Sources
@@ -110,11 +110,10 @@ def audit_join_fanout(
     """The keys at which a supposedly one-to-one lookup multiplies rows of the payment fact."""
     models = Models.open(spark, source_dir, settings)
     tables, merchants = models.sources, models.sources.merchants
-    marked = mark_transactions(tables.chain_transactions, tables.addresses, settings)
-    rollup_rows = marked.select(F.col("paymentid").alias("id"), "topup_mark").distinct()
+    marks = rollup_marks(tables.chain_transactions, tables.addresses, settings)
     mappings = name_mappings(tables.client_names, settings)
     lookups = {
-        "transactions": ("id", rollup_rows),
+        "transactions": ("id", marks.withColumnRenamed("paymentid", "id")),
         "routes": ("merchantid", join_routes(merchants, tables.merchant_routes)),
         "entities": ("merchantid", join_legal_entities(merchants, tables.legal_entities)),
         "client_names": ("merchantid", join_client_names(merchants, mappings)),

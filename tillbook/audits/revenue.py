@@ -77,7 +77,7 @@ def revenue_double_counting(
 ) -> DataFrame:
     """Per transaction, the revenue that the fact counts more than once because rows repeat."""
     models = Models.open(spark, source_dir, settings)
-    return double_counted(models.payment_fact, models.entries)
+    return double_counted(models.lean_payment_fact, models.entries)
 
 
 def _flagged(rows: DataFrame, key: str, flag: str) -> DataFrame:

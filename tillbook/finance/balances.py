@@ -9,7 +9,6 @@ from tillbook.functions.statuses import COMPLETED, has_status, is_payout
 from tillbook.functions.times import day_of
 from tillbook.operators.ordered import Frame, Running, running
 from tillbook.sources.tables import Sources
-from tillbook.storage.workspace import materialize
 
 _ACCOUNT = ("merchantid", "currency")
 _FLOW_ORDER = ("createdat", "kind", "id")
@@ -59,7 +58,7 @@ def allocate_first_in_first_out(flows: DataFrame) -> DataFrame:
     )
     flow = F.struct("cut", "kind", "id", day_of("createdat").alias("day"))
     stretches = running(
-        materialize(cuts),
+        cuts,
         _ACCOUNT,
         ["cut", "queue"],
         previous_cut=Running(F.max, "cut", Frame.BEFORE),

@@ -61,7 +61,7 @@ def corridor_spreads(movements: DataFrame, rates: DataFrame) -> DataFrame:
     taken, given = F.col("source_amount"), F.col("target_amount")
     deposit, exit_value = F.sum(taken * F.col("rate")), F.sum(given * F.col("target_rate"))
     return (
-        exchanges.transform(with_daily_rate, rates, "sourcecurrency")
+        exchanges.transform(with_daily_rate, rates, "sourcecurrency", ["rate", "raw_rate"])
         .transform(with_daily_rate, rates, "targetcurrency", prefix="target_")
         .where(all_present(taken, given, "rate", "target_rate"))
         .groupBy("sourcecurrency", "targetcurrency", month_of("createdat").alias("month"))

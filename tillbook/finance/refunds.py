@@ -34,7 +34,7 @@ def match_refunds(ledger: DataFrame) -> DataFrame:
     charges = charges.withColumn("charge", F.struct("createdat", "id"))
 
     # Entries of the same instant all count for each other, so they are totalled first.
-    instants = materialize(
+    instants = (
         stack(
             [
                 charges.withColumnRenamed("amount", "charged"),

@@ -19,9 +19,10 @@ def revenue_in_pence(
 ) -> DataFrame:
     """Each entry that moves gross revenue, once, with its size in whole `pence`."""
     is_revenue = F.upper("transactiontype").isin([k.name for k in ENTRY_TYPES if k.gross_sign])
-    priced = with_daily_rate(keep_in_scope(ledger, settings).where(is_revenue), rates, "currency")
+    entries = keep_in_scope(ledger, settings).where(is_revenue)
+    priced = with_daily_rate(entries, rates, "currency", ["exact_rate"])
     sized = priced.withColumn("amount", to_exact_amount("amount", DecimalType(36, 18)))
-    pence = _rounded_pence(F.abs("amount"), F.abs("rate"))
+    pence = _rounded_pence(F.abs("amount"), F.abs("exact_rate"))
     return each_entry_once(sized, "transactionid", pence.alias("pence"))
 
 

@@ -7,11 +7,11 @@ ever aggregated or joined, never gathered, so hubs do no harm.
 from itertools import count
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import total
-from tillbook.operators.joins import lacking, lookup, stack
+from tillbook.operators.joins import lookup, stack
 from tillbook.storage.workspace import materialize
 
 _EDGES_PER_SLICE = 10_000
@@ -94,7 +94,7 @@ def nearest_origins(origins: DataFrame, inputs: DataFrame, outputs: DataFrame) -
         links = entered.groupBy("link").agg(F.min("origin").alias("origin"))
         reached = lookup(outputs, links, ["link"], "inner")
         frontier = materialize(
-            lacking(reached, stack(levels), ["node"])
+            lookup(reached, stack(levels), ["node"], "left_anti")
             .groupBy("node")
             .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
         )
@@ -137,14 +137,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, passes: int = 10) -> Data
                 (F.col("score") / F.col("out_degree")).alias("share"),
             )
             sent = sliced.join(shares, ["source", "slice"])
-            received = (
+            received = materialize(
                 stack([nodes, sent.select(F.col("target").alias("node"), "share")])
                 .groupBy("node")
                 .agg(*[total(name).alias(name) for name in ("in_degree", "out_degree", "share")])
             )
-            moved = Observation()
-            received = materialize(received.observe(moved, F.sum("share").alias("score")))
-            evenly = (1 - damping * moved.get["score"]) / size
+            evenly = (1 - damping * received.agg(F.sum("share")).first()[0]) / size
             scores = received.withColumn("score", evenly + damping * F.col("share")).drop("share")
     finally:
         sliced.unpersist()

@@ -13,14 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column
-from tillbook.operators.joins import having, lacking, stack
+from tillbook.operators.joins import stack
+from tillbook.operators.skew import crowded_keys, split_off
 from tillbook.storage.workspace import materialize
 
-# The session setting that says how many rows a group may have before it is cut into blocks.
-MAX_WINDOW_ROWS_SETTING = "spark.tillbook.maxWindowRows"
-_MAX_WINDOW_ROWS = 20_000
-_SAMPLED_PER_FULL_GROUP = 100
-
 # Within a block, the summary of earlier blocks sorts before its own rows and that of later ones
 # after them.
 _EARLIER, _OWN, _LATER = -1, 0, 1
@@ -57,19 +53,17 @@ def running(
     """Add one column per figure, as a window over `keys` ordered by `order` would.
 
     `order` must tell the rows of a group apart. Null is a key like any other, and sorts first.
-    The rows are read more than once, so materialize them first if they are costly to compute.
+    The rows are computed and materialized when this is called.
     """
-    rows = rows.withColumns({name: as_column(figure.value) for name, figure in figures.items()})
-    small, large = _by_group_size(rows, keys)
-    parts = []
-    if small is not None:
-        parts.append(small.withColumns({"_block": F.lit(0), "_side": F.lit(_OWN)}))
-    if large is not None:
-        # The ranges come from a sample, so they are fixed on disk before they are used twice.
-        ranges = large.repartitionByRange(*keys, *order)
-        blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
-        parts.append(blocks.withColumn("_side", F.lit(_OWN)))
-        parts.append(_summaries_of_other_blocks(blocks, keys, figures))
+    values = {name: as_column(figure.value) for name, figure in figures.items()}
+    rows = materialize(rows.withColumns(values)).withColumn("_side", F.lit(_OWN))
+    if not keys:
+        parts = _in_blocks(rows, keys, order, figures)
+    elif (crowded := crowded_keys(rows.select(*keys))) is None:
+        parts = [rows.withColumn("_block", F.lit(0))]
+    else:
+        small, large = split_off(rows, crowded, keys)
+        parts = [small.withColumn("_block", F.lit(0)), *_in_blocks(large, keys, order, figures)]
 
     in_block = Window.partitionBy(*keys, "_block")
     results = {
@@ -79,22 +73,16 @@ def running(
     return stack(parts).withColumns(results).where(F.col("_side") == _OWN).drop("_block", "_side")
 
 
-def _by_group_size(
-    rows: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of groups that one task can take, and those of the others; None for no such rows.
+def _in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], figures: dict[str, Running]
+) -> list[DataFrame]:
+    """The rows with their `_block`, and the summaries that each block needs of the others.
 
-    Sizes are judged from a sample. A misjudged group costs time, but gets the same figures.
+    The ranges come from a sample, so they are fixed on disk before they are used twice.
     """
-    if not keys:
-        return None, rows
-    limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(_MAX_WINDOW_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_FULL_GROUP / limit)
-    sizes = rows.sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    large = materialize(sizes.where(F.col("count") > limit * fraction))
-    if large.isEmpty():
-        return rows, None
-    return lacking(rows, large, keys, nulls_match=True), having(rows, large, keys, nulls_match=True)
+    ranges = rows.repartitionByRange(*keys, *order)
+    blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    return [blocks, _summaries_of_other_blocks(blocks, keys, figures)]
 
 
 def _summaries_of_other_blocks(

@@ -8,6 +8,8 @@ from tillbook.operators.merchants import exclude_demo_clients, join_merchants
 from tillbook.operators.rates import convert_movements
 from tillbook.settings import DEFAULTS, Settings
 
+_CHAIN_DETAILS = ("txhash", "txhash_count", "wallet_address")
+
 
 def join_transaction_rollup(movements: DataFrame, rollup: DataFrame) -> DataFrame:
     """Add each roll-up row of the movement. Without one all are null, `txhash_count` too."""
@@ -29,7 +31,8 @@ def enrich_movements(
     """The payment fact: one row per movement, per roll-up row and per dimension row that it meets.
 
     The roll-up is joined first. It is the only side that grows with the movements, and by the time
-    it is shuffled Spark has measured the merchant dimension and can broadcast it.
+    it is shuffled Spark has measured the merchant dimension and can broadcast it. A roll-up of
+    marks alone gives the same rows without hashes and wallets.
     """
     return (
         movements.transform(join_transaction_rollup, rollup)
@@ -56,9 +59,7 @@ def enrich_movements(
             "client",
             "legal_entity",
             "vendor",
-            "txhash",
-            "txhash_count",
-            "wallet_address",
+            *[name for name in _CHAIN_DETAILS if name in rollup.columns],
             "accountid",
         )
     )

@@ -1,5 +1,7 @@
 """Daily exchange rates, and amounts valued at them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,37 +14,41 @@ from tillbook.settings import DEFAULTS, Settings
 def daily_rates(fx_rates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Final rates into the reporting currency: one row per `rate_currency` and `rate_day`.
 
-    A rate is provisional until its raw quote is in. `quotes` counts the rows behind a rate, so that
-    a repeated one stops the job that needs it instead of multiplying its rows.
+    A `rate` is provisional until its `raw_rate` is in; `exact_rate` is the same as a decimal.
+    `quotes` counts the rows behind it, so that a repeated one stops the job that needs it instead
+    of multiplying its rows.
     """
     is_final = F.col("rawinverseamount").isNotNull()
     return (
         fx_rates.where((F.col("basecurrency") == settings.reporting_currency) & is_final)
         .groupBy(F.col("targetcurrency").alias("rate_currency"), F.col("dateday").alias("rate_day"))
         .agg(
-            F.max("rate").alias("rate"),
-            F.max("rawinverseamount").alias("raw_rate"),
+            F.max("rate").cast("double").alias("rate"),
+            F.max("rawinverseamount").cast("double").alias("raw_rate"),
+            F.max("rate").alias("exact_rate"),
             F.count("*").alias("quotes"),
         )
     )
 
 
 def with_daily_rate(
-    rows: DataFrame, rates: DataFrame, currency: str, prefix: str = "", time: str = "createdat"
+    rows: DataFrame,
+    rates: DataFrame,
+    currency: str,
+    kinds: Sequence[str] = ("rate",),
+    prefix: str = "",
 ) -> DataFrame:
-    """Add `<prefix>rate` and `<prefix>raw_rate` for the currency on the row's own day.
+    """Add the currency's rates of the given kinds on the day of `createdat`, under a prefix.
 
     They are null on a day without a rate, for the reporting currency too.
     """
-    day = day_of(time)
-    quoted = rates.withColumnsRenamed({"rate": "_rate", "raw_rate": "_raw_rate"})
-    checked = {
-        f"{prefix}{name}": _unambiguous(f"_{name}", currency, day) for name in ("rate", "raw_rate")
-    }
+    day = day_of("createdat")
+    quoted = rates.select("rate_currency", "rate_day", "quotes", F.struct(*kinds).alias("_rates"))
+    checked = {f"{prefix}{kind}": _unambiguous(f"_rates.{kind}", currency, day) for kind in kinds}
     return (
         lookup(rows, quoted, {"rate_currency": currency, "rate_day": day})
         .withColumns(checked)
-        .drop("_rate", "_raw_rate", "quotes")
+        .drop("_rates", "quotes")
     )
 
 
@@ -54,7 +60,7 @@ def with_latest_rate(
     Each rate is repeated over the days until the next, which turns the search into two equi-joins
     against tables the size of the calendar; the rows themselves are never sorted.
     """
-    known = rates.where(F.col("rate").isNotNull()).drop("raw_rate")
+    known = rates.where(F.col("rate").isNotNull()).drop("raw_rate", "exact_rate")
     next_day = F.lead("rate_day").over(Window.partitionBy("rate_currency").orderBy("rate_day"))
     calendar = (
         known.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), "rate_day"))
@@ -80,7 +86,7 @@ def convert_movements(
 
     One join prices all three, unless `exit_rate` asks for the target currency's own rate.
     """
-    priced = with_daily_rate(movements, rates, "sourcecurrency")
+    priced = with_daily_rate(movements, rates, "sourcecurrency", ["rate", "raw_rate"])
     exit_rate = F.col("raw_rate")
     if settings.exit_rate == "target":
         priced = with_daily_rate(priced, rates, "targetcurrency", prefix="target_")
@@ -98,7 +104,7 @@ def convert_ledger(ledger: DataFrame, rates: DataFrame) -> DataFrame:
     return (
         with_daily_rate(ledger.withColumn("amount", to_amount("amount")), rates, "currency")
         .withColumn("amount_gbp", F.col("amount") * F.col("rate"))
-        .drop("rate", "raw_rate")
+        .drop("rate")
     )
 
 
@@ -107,7 +113,7 @@ def value_payments(payments: DataFrame, rates: DataFrame) -> DataFrame:
     return (
         with_daily_rate(payments, rates, "sourcecurrency")
         .withColumn("value_gbp", to_amount("sourceamount") * F.col("rate"))
-        .drop("rate", "raw_rate")
+        .drop("rate")
     )
 
 

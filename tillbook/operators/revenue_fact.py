@@ -12,6 +12,8 @@ from tillbook.functions.columns import total
 from tillbook.operators.entry_types import BUCKETS
 from tillbook.operators.joins import full_outer_join, stack
 from tillbook.operators.ledger import cost_of_buckets, gross_of_buckets
+from tillbook.operators.skew import crowded_keys, split_off
+from tillbook.storage.workspace import materialize
 
 _AMOUNTS = (*BUCKETS, "gross_revenue_local", "cost_local")
 _SIDE_COUNTS = ("credit_entries", "debit_entries")
@@ -88,15 +90,31 @@ def rollup_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def distinct_payments(payment_fact: DataFrame) -> DataFrame:
+    """The fact's rows without their volume, each once, with its number of `copies`."""
+    kept = ("paymentid", "createdat", "merchantid", *_PAYMENT_DETAILS)
+    return payment_fact.groupBy(*kept).agg(F.count("*").alias("copies"))
+
+
 def reconcile_ledger(payment_fact: DataFrame, entries: DataFrame) -> DataFrame:
-    """Distinct fact rows, with their number of `copies`, beside the totals of their entries.
+    """Distinct fact rows beside the totals of their entries. Unmatched rows of both sides stay.
 
-    Payments without entries and entries without a payment both stay.
+    Each side is shuffled once, by id, for both its aggregation and the join. That would put a
+    crowded id in one task, so a sample of the ids is counted first, and the rows of crowded ones
+    are aggregated before they are shuffled and are joined in a form that can be split.
     """
-    payments = payment_fact.groupBy("paymentid", "createdat", "merchantid", *_PAYMENT_DETAILS).agg(
-        F.count("*").alias("copies")
-    )
-    return full_outer_join(payments, rollup_entries(entries), "paymentid", "transactionid")
+    crowded = crowded_keys(payment_fact.select("paymentid").union(entries.select("transactionid")))
+    parts = []
+    if crowded is not None:
+        payment_fact, busy_payments = split_off(payment_fact, crowded, ["paymentid"])
+        entries, busy_entries = split_off(entries, crowded, {"paymentid": "transactionid"})
+        busy = distinct_payments(busy_payments), rollup_entries(busy_entries)
+        parts.append(full_outer_join(*map(materialize, busy), "paymentid", "transactionid"))
+
+    payments = distinct_payments(payment_fact.repartition("paymentid"))
+    totals = rollup_entries(entries.repartition("transactionid"))
+    parts.append(payments.join(totals, F.col("paymentid") == F.col("transactionid"), "full_outer"))
+    return stack(parts)
 
 
 def rollup_reconciled(reconciled: DataFrame) -> DataFrame:

@@ -77,3 +77,16 @@ def rollup_transactions(
     if settings.transaction_grain == "payment":
         return marked.groupBy("paymentid").agg(F.max("topup_mark").alias("topup_mark"), *figures)
     return marked.groupBy("paymentid", "topup_mark").agg(*figures)
+
+
+def rollup_marks(
+    transactions: DataFrame, addresses: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Just the `paymentid` and `topup_mark` of the roll-up, which need no destinations.
+
+    Where a payment has one row anyway, only top-ups are listed: the others would add nothing.
+    """
+    marks = mark_transactions(transactions, addresses, settings).select("paymentid", "topup_mark")
+    if settings.transaction_grain == "payment":
+        marks = marks.where(F.col("topup_mark").isNotNull())
+    return marks.distinct()

@@ -12,13 +12,13 @@ from tillbook.operators.movements import union_movements
 from tillbook.operators.payment_fact import enrich_movements
 from tillbook.operators.rates import convert_movements, daily_rates
 from tillbook.operators.revenue_fact import reconcile_revenue, revenue_per_transaction
-from tillbook.operators.transactions import rollup_transactions
+from tillbook.operators.transactions import rollup_marks, rollup_transactions
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.tables import Sources
 
 
 class Models:
-    """Every model as a lazy DataFrame over one set of sources and settings. Nothing is written."""
+    """Every model as a DataFrame over one set of sources and settings. Nothing is published."""
 
     def __init__(self, sources: Sources, settings: Settings = DEFAULTS) -> None:
         self.sources = sources
@@ -71,13 +71,14 @@ class Models:
     @cached_property
     def payment_fact(self) -> DataFrame:
         """The movements with their transactions, merchant details and GBP values."""
-        return enrich_movements(
-            self.movements,
-            self.transaction_rollup,
-            self.merchant_dimension,
-            self.rates,
-            self.settings,
-        )
+        return self._enriched(self.transaction_rollup)
+
+    @cached_property
+    def lean_payment_fact(self) -> DataFrame:
+        """The same rows without hashes and wallets, which take most of the work."""
+        tables = self.sources
+        marks = rollup_marks(tables.chain_transactions, tables.addresses, self.settings)
+        return self._enriched(marks)
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -98,4 +99,8 @@ class Models:
     def transaction_revenue(self) -> DataFrame:
         """Revenue with one row per transaction and every correction on: the base of the reports."""
         corrected = Models(self.sources, self.settings.corrected())
-        return revenue_per_transaction(corrected.payment_fact, corrected.entries)
+        return revenue_per_transaction(corrected.lean_payment_fact, corrected.entries)
+
+    def _enriched(self, rollup: DataFrame) -> DataFrame:
+        dimension = self.merchant_dimension
+        return enrich_movements(self.movements, rollup, dimension, self.rates, self.settings)

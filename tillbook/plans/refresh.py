@@ -40,7 +40,7 @@ def merge_payment_load(table: FactTable, models: Models, loaded_from: datetime)
         ).distinct()
     )
     subsets = {
-        name: having(sources.read(name), touched, {"paymentid": key}, nulls_match=True)
+        name: lookup(sources.read(name), touched, {"paymentid": key}, "left_semi", nulls_match=True)
         for name, key in _PAYMENT_ID_COLUMNS.items()
     }
     # Once the touched transactions are measured, a small load filters the two tables that hang on
@@ -60,10 +60,10 @@ def merge_ledger_load(
     """Merge a load into the published revenue fact, and return the `transactionid`s it touched."""
     new_entries = models.entries.where(_is_new(loaded_from))
     touched = materialize(new_entries.select("transactionid").distinct())
-    entries = having(models.entries, touched, ["transactionid"])
+    entries = lookup(models.entries, touched, ["transactionid"], "left_semi")
+    payments = lookup(payment_fact, touched, {"transactionid": "paymentid"}, "left_semi")
     restated = reconcile_revenue(
-        having(payment_fact, touched, {"transactionid": "paymentid"}),
-        detail_entries(entries, models.sources.merchants),
+        materialize(payments), detail_entries(materialize(entries), models.sources.merchants)
     )
     table.restate(touched, restated, _notes(loaded_from))
     return touched

@@ -12,7 +12,6 @@ from tillbook.operators.quantiles import count_where, percentile, rank_values
 from tillbook.plans.models import Models
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.tables import Sources
-from tillbook.storage.workspace import materialize
 
 _CHARGE_SIGNS = {"NETWORK_FEE": 1, "NETWORK_FEE_COVERAGE": 1, "NETWORK_FEE_REFUND": -1}
 _COST_TYPE = "NETWORK_INTERNAL"
@@ -61,7 +60,7 @@ def confirmation_waits(
         .agg(F.min(transfer).alias("first"))
     )
     wait = F.greatest(seconds_between("createdat", "first.minedtimestamp"), F.lit(0.0))
-    waits = materialize(
+    waits = (
         payments.where(F.col("createdat").isNotNull())
         .join(first_mined, "id")
         .select(

@@ -18,7 +18,6 @@ from tillbook.operators.ordered import Frame, Running, running
 from tillbook.operators.rates import value_payments
 from tillbook.plans.models import Models
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.storage.workspace import materialize
 
 _FIGURES = ("payments_24h", "value_24h_gbp", "currencies_24h")
 
@@ -27,7 +26,7 @@ def trailing_activity(valued_payments: DataFrame) -> DataFrame:
     """Per payment: its account's payments, value and currencies in 24 hours, and the last gap."""
     payments = valued_payments.where(all_present("accountid", "createdat"))
     parts = [f"{side}_{name}" for side in ("new", "expiring") for name in _FIGURES]
-    moments = materialize(
+    moments = (
         stack([*_payment_events(payments), *_currency_events(payments), _day_starts(payments)])
         .groupBy("accountid", day_of("at").alias("day"), "at")
         .agg(*[F.sum(part).alias(part) for part in parts], F.max("earlier").alias("earlier"))

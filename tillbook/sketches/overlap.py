@@ -71,7 +71,7 @@ def _candidates(
 
     shared_wallets = members.groupBy("wallet").count().where(F.col("count") > 1)
     ordered = running(
-        materialize(lookup(members, shared_wallets, ["wallet"], "inner")),
+        lookup(members, shared_wallets, ["wallet"], "inner"),
         ["merchantid"],
         ["count", "wallet"],
         left=Running(F.sum, F.lit(1), Frame.ONWARD),
