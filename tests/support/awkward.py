@@ -14,6 +14,7 @@ from tests.support.tables import (
     delivery,
     destinations_of,
     document,
+    entry,
     rate,
     routes_of,
     write_sources,
@@ -133,7 +134,11 @@ class _Draws:
             for original in entries[:6]
             for n in range(20)
         ]
-        return entries + reposted + self.random.choices(entries, k=size // 10)
+        fees = [
+            entry(f"f{n}", amount=self.one(*AMOUNTS), transactionid=f"p{n}", **self.common())
+            for n in range(280)
+        ]
+        return entries + reposted + fees + self.random.choices(entries, k=size // 10)
 
     def delivery(self, number: int) -> Record:
         fields = document(

@@ -34,7 +34,7 @@ def merchant_profiles(valued_payments: DataFrame, min_payments: int = 3) -> Data
 def assign_segments(profiles: DataFrame, segments: int, starts: int = 3) -> DataFrame:
     """Add `segment`: k-means on features of unit variance, the tightest of several starts."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    if profiles.select(*FEATURES).distinct().count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features").fit(vectors).transform(vectors)

@@ -97,13 +97,18 @@ class Settings:
         defaults = {field.name: field.default for field in fields(cls)}
         if unknown := sorted(set(values) - set(defaults)):
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
-
-        def typed(name: str, value: Any) -> Any:
-            if isinstance(defaults[name], date):
-                return date.fromisoformat(value)
-            return tuple(value) if isinstance(value, list) else value
-
-        return cls(**{name: typed(name, value) for name, value in values.items()})
+        return cls(**{name: _typed(name, value, defaults[name]) for name, value in values.items()})
+
+
+def _typed(name: str, value: Any, default: Any) -> Any:
+    """A JSON value in the type of the setting's default, where None stands for a list."""
+    if isinstance(default, date) and isinstance(value, str):
+        return date.fromisoformat(value)
+    if isinstance(default, tuple | None) and isinstance(value, list):
+        return tuple(value)
+    if type(value) is not type(default):
+        raise ValueError(f"{name} cannot be {value!r}")
+    return value
 
 
 DEFAULTS = Settings()

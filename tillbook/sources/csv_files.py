@@ -4,6 +4,8 @@ It is RFC 4180 with a header. Null is written as nothing and the empty string as
 """
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 _DIALECT = {
     "header": "true",
@@ -33,7 +35,14 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of files that `read_csv` reads back unchanged."""
-    return rows.write.format("csv").options(
-        **_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    )
+    """A writer of files that `read_csv` reads back unchanged.
+
+    Decimals are written out in full; by itself Spark would write a zero as `0E-8`.
+    """
+    plain = {
+        field.name: F.expr(f"format_number(`{field.name}`, '{0:.{field.dataType.scale}f}')")
+        for field in rows.schema
+        if isinstance(field.dataType, DecimalType)
+    }
+    writer = rows.withColumns(plain).write.format("csv")
+    return writer.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
