@@ -80,7 +80,9 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture
 def crowding(configure) -> None:
     """Makes a key with a handful of rows count as crowded, and keeps its blocks apart."""
-    configure({MAX_GROUP_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(
+        {MAX_GROUP_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
 
 
 @pytest.fixture

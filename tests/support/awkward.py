@@ -24,10 +24,12 @@ MERCHANTS = ["PM-00CR1"] * 6 + [f"PM-00CR{n}" for n in range(2, 9)]
 MERCHANTS += ["pm-00cr1", "PM-00FI1", "xx-1", "XX-1", "", None]
 NAMES = ["Shop", "Shop ", "shpo", "Café 🙂", "cafe 🙂", "Demo Shop", "Pandemonium", "A", "", None]
 CURRENCIES = ["USD"] * 6 + ["EUR", "EUR", "GBP", "BTC", "usd", "", None]
-AMOUNTS = ["103.7", "11.3", "7.19", "0.37", "2531.1", "59", "997.03", " 12.5 ", "1.2e-3", "+3E2"] * 2
+AMOUNTS = ["103.7", "11.3", "7.19", "0.37", "2531.1", "59", "997.03", " 12.5 ", "1.2e-3", "+3E2"]
+AMOUNTS *= 2
 AMOUNTS += ["-4.1", "0", "-0", ".5", "5.", "0.123456785", "", "NaN", "12,50", "1d", "7\n", None]
 STATES = ["confirmed"] * 8 + ["pending", "pending", "failed", "rejected", "CONFIRMED", None]
 WALLETS = ["hub"] * 12 + [f"w{n}" for n in range(150)] + ["W1", "é", "", None, None, None]
+METHODS = ["CRYPTO"] * 5 + ["CRYPTO_PAYOUT", "crypto", "CARD", None, None]
 ENTRY_TYPES = """FEE FEE FEE FEE fee NETWORK_FEE NETWORK_FEE_COVERAGE NETWORK_INTERNAL FEE_REFUND
     fee_refund NETWORK_FEE_REFUND TOPUP_EXTERNAL TRANSFER_EXTERNAL FX fx OTHER""".split() + [None]
 
@@ -122,7 +124,7 @@ class _Draws:
             "amount": self.one(*AMOUNTS),
             "currency": self.one(*CURRENCIES),
             "debitcredit": self.one("CREDIT", "CREDIT", "DEBIT", "credit", "Debit", None),
-            "paymentmethod": self.one(*["CRYPTO"] * 5, "CRYPTO_PAYOUT", "crypto", "CARD", None, None),
+            "paymentmethod": self.one(*METHODS),
             "remarks": self.one(*[None] * 10, *[packed] * 7, *texts),
             **self.common(),
         }
@@ -179,6 +181,7 @@ def write_awkward_sources(folder: Path, seed: int = 1) -> str:
     settlements = [draw.settlement(number) for number in range(40)]
     labels = [("shop", "deposit"), ("my TopUp", None), (None, "TOPUP"), (None, None)]
     entities = [("uk", "UK"), ("uk", "UK"), ("eu", "EU 2"), ("eu", "EU"), ("us", None), (None, "")]
+    issuers = ["uk", "eu", "us", "gone", None]
     return write_sources(
         folder,
         payments=[draw.payment(number) for number in range(300)],
@@ -189,12 +192,12 @@ def write_awkward_sources(folder: Path, seed: int = 1) -> str:
             for number, (label, kind) in enumerate(labels)
         ],
         destinations=[
-            row for number in range(305) for row in destinations_of(f"x{number}", *draw.some(WALLETS))
+            row for n in range(305) for row in destinations_of(f"x{n}", *draw.some(WALLETS))
         ],
         transaction_documents=[draw.delivery(number) for number in range(200)],
         ledger=draw.ledger(900),
         merchants=[
-            {"id": id, "merchantname": name, "issuerentityid": draw.one("uk", "eu", "us", "gone", None)}
+            {"id": id, "merchantname": name, "issuerentityid": draw.one(*issuers)}
             for id, name in zip(merchant_ids, ["Sh", *NAMES, "Shopping", "Shops"])
         ],
         merchant_routes=[

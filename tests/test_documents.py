@@ -52,7 +52,7 @@ def test_odd_fields_do_not_cost_a_document(spark, source_dir):
         ' \n{"state": "first", ' + json.dumps(document(state="c"), indent=2)[1:] + "\r\n",
     ]
     loaded = load_transaction_documents(spark, source_dir(transaction_documents=feed(*bodies)))
-    assert_rows(loaded.select("_id", "updatedat", "state"), [("x1", NOON, state) for state in "abc"])
+    assert_rows(loaded.select("_id", "updatedat", "state"), [("x1", NOON, s) for s in "abc"])
 
 
 @pytest.mark.parametrize("one_per_file", [False, True])
@@ -149,9 +149,12 @@ def test_destinations_follow_the_winner_after_a_stop(
 
 def test_a_late_version_splits_a_stored_period(spark, source_dir, target):
     def load(deliveries):
-        return transaction_state_history(spark, source_dir(transaction_documents=deliveries), target)
+        folder = source_dir(transaction_documents=deliveries)
+        return transaction_state_history(spark, folder, target)
 
-    first = feed(*[document(updated=later(hours=n), state="pending") for n in (0, 2)], document("x2"))
+    first = feed(
+        *[document(updated=later(hours=n), state="pending") for n in (0, 2)], document("x2")
+    )
     other = ("x2", 1, None, NOON, None, True)
     assert_rows(load(first), [("x1", 1, "pending", NOON, None, True), other])
 

@@ -92,7 +92,8 @@ def test_the_version_picks_the_wallet_and_lists_keep_repeats(models):
 
 
 def test_every_entry_type(models):
-    credits = {"FEE": 10, "NETWORK_FEE": 5, "NETWORK_FEE_COVERAGE": 2, "TOPUP_EXTERNAL": 20, "FX": 7}
+    credits = {"FEE": 10, "NETWORK_FEE": 5, "NETWORK_FEE_COVERAGE": 2}
+    credits |= {"TOPUP_EXTERNAL": 20, "FX": 7}
     debits = {"FEE_REFUND": 1, "NETWORK_FEE_REFUND": 0.5, "TRANSFER_EXTERNAL": 4}
     debits |= {"NETWORK_INTERNAL": 3, "FX": 6}
     ledger = [

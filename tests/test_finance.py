@@ -26,8 +26,9 @@ def test_outflows_use_up_receipts_in_order(spark, source_dir):
             settlement("s3", amount="0.00000001", createdat=later(days=7)),
         ],
     )
+    allocations = settlement_allocation(spark, folder)
     assert_rows(
-        settlement_allocation(spark, folder).select("receipt_id", "outflow_id", "amount", "held_days"),
+        allocations.select("receipt_id", "outflow_id", "amount", "held_days"),
         [
             ("r1", "s1", 30, 2),
             ("r2", "s1", 20, -3),

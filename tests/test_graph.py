@@ -6,7 +6,17 @@ import numpy as np
 
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
-from tillbook.operators import graph
+from tillbook.operators import graph, page_rank
+
+
+def link_ends(spark, node_type, links):
+    """The inputs and the outputs of links that are given as pairs of node lists."""
+
+    def side(index: int):
+        rows = [(link, node) for link, ends in enumerate(links) for node in ends[index]]
+        return frame(spark, f"link int, node {node_type}", rows)
+
+    return side(0), side(1)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark):
@@ -34,34 +44,44 @@ def test_walks_of_any_length_and_into_loops(spark):
 
 def test_the_search_follows_directions_and_prefers_the_smaller_origin(spark, monkeypatch):
     monkeypatch.setattr(graph, "_LEVELS_PER_FOLD", 2)
-    links = {"1": ("ab", "cd"), "2": ("d", "ea"), "3": ("e", "f"), "4": ("f", "gd"), "5": ("z", "a")}
-    links["6"] = ("b", "h")
-
-    def side(index: int):
-        rows = [(link, node) for link, ends in links.items() for node in ends[index]]
-        return frame(spark, "link string, node string", rows)
-
+    links = [("ab", "cd"), ("d", "ea"), ("e", "f"), ("f", "gd"), ("z", "a"), ("b", "h")]
     origins = frame(spark, "node string", [("a",), ("b",), ("b",)])
     assert_rows(
-        graph.nearest_origins(origins, side(0), side(1)),
+        graph.nearest_origins(origins, *link_ends(spark, "string", links)),
         zip("abcdhefg", (0, 0, 1, 1, 1, 2, 3, 4), "abaabaaa"),
     )
 
 
-def test_page_rank_equals_the_power_method_when_hubs_are_sliced(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_EDGES_PER_SLICE", 4)
-    draw, size = random.Random(5), 30
-    pairs = {(0, n) for n in range(1, size)} | {tuple(draw.sample(range(20), 2)) for _ in range(40)}
+def test_page_rank_equals_the_power_method_over_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(page_rank, "_EDGES_PER_SLICE", 4)
+    draw, size = random.Random(5), 40
+    ends = [(draw.sample(range(20), 2), draw.sample(range(20), 2)) for _ in range(15)]
+    ends += [([0], range(1, 25))]
+    ends += [(range(25, 30), range(30, 36)), (range(36, 40), range(36, 40))] * 2
 
     links = np.zeros((size, size))
-    links[tuple(zip(*pairs))] = 1
+    for payers, payees in ends:
+        links[np.ix_(payers, payees)] = 1
+    np.fill_diagonal(links, 0)
     outgoing = links.sum(axis=1, keepdims=True)
     steps = np.where(outgoing > 0, links / np.maximum(outgoing, 1), 1 / size)
     scores = np.full(size, 1 / size)
     for _ in range(3):
         scores = 0.15 / size + 0.85 * scores @ steps
 
+    ends += [([90], [90]), ([91], []), ([], [92])]
     assert_rows(
-        graph.page_rank(frame(spark, "source int, target int", pairs), passes=3),
+        page_rank.page_rank(*link_ends(spark, "int", ends), passes=3),
         [(n, int(links[:, n].sum()), int(links[n].sum()), float(scores[n])) for n in range(size)],
     )
+
+
+def test_page_rank_does_not_expand_a_link_of_ten_billion_pairs(spark):
+    def nodes(first: int):
+        return spark.range(first, first + 100_000).selectExpr("0 AS link", "id AS node")
+
+    ranks = page_rank.page_rank(nodes(0), nodes(100_000), passes=1)
+    assert_rows(
+        ranks.groupBy("in_degree", "out_degree").sum("score"),
+        [(0, 100_000, 0.2875), (100_000, 0, 0.7125)],
+    )

@@ -49,7 +49,9 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure, fi
     assert "skew=true" in final_plan(joined)
 
 
-def test_the_ledger_is_filtered_at_the_scan_and_never_shuffled(spark, data_dir, configure, final_plan):
+def test_the_ledger_is_filtered_at_the_scan_and_never_shuffled(
+    spark, data_dir, configure, final_plan
+):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(Models.open(spark, data_dir / "sf0.001").detailed_entries)
     assert "Not(StringStartsWith(merchantid,xx))" in plan

@@ -45,7 +45,9 @@ def test_expiry_scores_separate_invoices(spark, data_dir, size, least):
         assert scored.probability.mean() == pytest.approx(scored.expired.mean(), abs=0.04)
 
 
-def test_expiry_scores_ignore_outcomes_and_need_no_known_values(spark, awkward_dir, source_dir, target):
+def test_expiry_scores_ignore_outcomes_and_need_no_known_values(
+    spark, awkward_dir, source_dir, target
+):
     scored = invoice_expiry_model(spark, awkward_dir, target)
     assert table_of(scored).probability.between(0, 1).all()
 
@@ -58,7 +60,9 @@ def test_expiry_scores_ignore_outcomes_and_need_no_known_values(spark, awkward_d
     assert_rows(invoice_expiry_model(spark, changed).drop("expired"), scored.drop("expired"))
 
     stranger = payment(merchantid="new", sourcecurrency=None, sourceamount="?", status="pending")
-    invoices = invoice_features(frame(spark, "payments", [stranger]), Models.open(spark, changed).rates)
+    invoices = invoice_features(
+        frame(spark, "payments", [stranger]), Models.open(spark, changed).rates
+    )
     stored = load_model(spark, f"{target}/invoice_expiry_model")
     assert 0 < stored.transform(invoices).select(probability()).first()[0] < 1
 

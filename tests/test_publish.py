@@ -7,7 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.tables import NOON, SHOP, arrow_table, entry, later, payment, settlement, transfer
+from tests.support.tables import (
+    NOON,
+    SHOP,
+    arrow_table,
+    entry,
+    later,
+    payment,
+    settlement,
+    transfer,
+)
 from tillbook import PublishedTable, Settings
 from tillbook.plans.publish import build_reporting_models, payment_fact
 from tillbook.plans.refresh import refresh_payment_fact, refresh_revenue_fact
@@ -29,7 +38,9 @@ def test_a_rerun_adds_no_rows(spark, source_dir, target):
     assert payment_fact(spark, folder, target).count() == 1
 
 
-def test_a_stopped_build_resumes_with_the_unfinished_fact(spark, source_dir, target, stop_at_commit):
+def test_a_stopped_build_resumes_with_the_unfinished_fact(
+    spark, source_dir, target, stop_at_commit
+):
     folder = source_dir()
     stop_at_commit("revenue_fact")
     with pytest.raises(OSError, match="stopped"):
@@ -63,7 +74,9 @@ def test_a_build_names_every_schema_fault_before_it_writes(spark, source_dir, ta
     assert not Path(target).exists()
 
 
-def test_a_payment_load_recomputes_only_the_ids_it_touches(spark, source_dir, target, stop_at_commit):
+def test_a_payment_load_recomputes_only_the_ids_it_touches(
+    spark, source_dir, target, stop_at_commit
+):
     old = {
         "payments": [payment("p1"), payment("p2")],
         "settlements": [settlement("s1", transactionid=None)],
@@ -108,5 +121,9 @@ def test_a_ledger_load_restates_old_transactions(spark, source_dir, target):
         fact = refresh_revenue_fact(spark, folder, target)
         assert_rows(
             fact.select("transactionid", "datetime", "net_revenue_in_gbp", "refreshed"),
-            [("p1", NOON, 8.0, True), ("p2", NOON, None, False), ("card", later(hours=-1), 16.0, True)],
+            [
+                ("p1", NOON, 8.0, True),
+                ("p2", NOON, None, False),
+                ("card", later(hours=-1), 16.0, True),
+            ],
         )

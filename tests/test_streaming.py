@@ -135,7 +135,9 @@ def test_the_live_payment_fact_equals_the_batch_one(spark, landing, lose_acknowl
     retries = [settlement(id, transactionid="t") for id in ("s1", "s2")]
     lose_acknowledgement("live_payment_fact")
     with pytest.raises(StreamingQueryException, match="lost contact"):
-        landing.run(stream_payment_fact, payments=[payment("p2", createdat=None)], settlements=retries)
+        landing.run(
+            stream_payment_fact, payments=[payment("p2", createdat=None)], settlements=retries
+        )
 
     live = landing.run(stream_payment_fact)
     assert live.count() == 4
@@ -164,9 +166,8 @@ def test_either_side_of_a_match_may_come_first(landing):
     matching = landing.run(stream_ledger_matching, payments=[payment()], ledger=[early])
     assert_rows(states(matching), [("p1", 1, 0, "movement_only"), ("t-s1", 0, 1, "ledger_only")])
 
-    matching = landing.run_with_failure(
-        stream_ledger_matching, "ledger_matching", settlements=[settlement()], ledger=[entry(), early]
-    )
+    rest = {"settlements": [settlement()], "ledger": [entry(), early]}
+    matching = landing.run_with_failure(stream_ledger_matching, "ledger_matching", **rest)
     assert_rows(states(matching), [("p1", 1, 1, "matched"), ("t-s1", 1, 1, "matched")])
 
 
@@ -212,8 +213,8 @@ def test_windows_take_payments_up_to_three_days_late(landing):
 
 def test_a_late_payment_joins_two_bursts(landing, lose_acknowledgement):
     def at(*minutes, **columns):
-        loaded = later(days=1)
-        return [payment(f"p{m}", createdat=later(minutes=m), loadedat=loaded, **columns) for m in minutes]
+        columns["loadedat"] = later(days=1)
+        return [payment(f"p{m}", createdat=later(minutes=m), **columns) for m in minutes]
 
     def burst(start, end, payments, payouts):
         return ("account", later(minutes=start), later(minutes=end), payments, payouts)

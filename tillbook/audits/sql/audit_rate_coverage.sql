@@ -12,6 +12,7 @@ SELECT currency, day,
         ELSE 'no_rate'
     END AS reason,
     count(*) FILTER (is_movement) AS movements, count(*) FILTER (NOT is_movement) AS entries
-FROM needs LEFT JOIN fx_rates ON basecurrency = 'GBP' AND targetcurrency = currency AND dateday = day
+FROM needs
+LEFT JOIN fx_rates ON basecurrency = 'GBP' AND targetcurrency = currency AND dateday = day
 WHERE rate IS NULL OR rawinverseamount IS NULL
 GROUP BY ALL

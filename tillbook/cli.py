@@ -89,6 +89,6 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if default is False:
             command.add_argument(flag, action="store_true")
         elif type(default) in _READERS:
-            reader, placeholder = _READERS[type(default)]
+            reader, shape = _READERS[type(default)]
             about = "business settings as JSON" if name == "settings" else f"default: {default}"
-            command.add_argument(flag, type=reader, default=default, metavar=placeholder, help=about)
+            command.add_argument(flag, type=reader, default=default, metavar=shape, help=about)

@@ -45,8 +45,8 @@ def running_balances(flows: DataFrame) -> DataFrame:
 def allocate_first_in_first_out(flows: DataFrame) -> DataFrame:
     """The amounts that receipts and outflows share, and the rest of either that stays open.
 
-    Laid end to end, an account's receipts cut a line into stretches, and so do its outflows. Between
-    two neighbouring cuts lies one allocation: of the receipt and of the outflow that end next.
+    Laid end to end, an account's receipts cut a line into stretches, and so do its outflows.
+    Between two neighbouring cuts lies one allocation: of the receipt and outflow that end next.
     """
     is_receipt, delta = F.col("kind") == "receipt", F.col("delta")
     queued = flows.where(F.when(is_receipt, delta > 0).otherwise(delta < 0))

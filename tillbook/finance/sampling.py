@@ -23,7 +23,7 @@ def revenue_in_pence(
     priced = with_daily_rate(entries, rates, "currency", ["exact_rate"])
     sized = priced.withColumn("amount", to_exact_amount("amount", DecimalType(36, 18)))
     pence = _rounded_pence(F.abs("amount"), F.abs("exact_rate"))
-    return each_entry_once(sized, "transactionid", pence.alias("pence"))
+    return each_entry_once(sized, "transactionid", pence.alias("pence")).dropna()
 
 
 def monetary_unit_sample(entries: DataFrame, interval: int, first_point: int) -> DataFrame:

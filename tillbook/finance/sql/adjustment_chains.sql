@@ -9,7 +9,8 @@ WITH RECURSIVE pointers AS (
     SELECT transactionid, target, 1 FROM pointers
     WHERE target NOT IN (SELECT transactionid FROM pointers)
     UNION ALL
-    SELECT p.transactionid, root_id, hops + 1 FROM pointers p JOIN rooted r ON target = r.transactionid
+    SELECT p.transactionid, root_id, hops + 1
+    FROM pointers p JOIN rooted r ON target = r.transactionid
 )
 SELECT transactionid, root_id, hops,
     CASE

@@ -7,7 +7,8 @@ WITH months AS (
     GROUP BY ALL
 ), priced AS (
     SELECT *, (
-        SELECT avg(rate) FROM gbp_rates WHERE code = currency AND date_diff('month', dateday, month) = 1
+        SELECT avg(rate) FROM gbp_rates
+        WHERE code = currency AND date_diff('month', dateday, month) = 1
     ) AS prior_rate
     FROM months
 )

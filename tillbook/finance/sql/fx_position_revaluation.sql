@@ -1,6 +1,7 @@
 -- uses: exact_entries, gbp_rates
 WITH flows AS (
-    SELECT currency, CAST(createdat AS DATE) AS day, sum(if(side = 'credit', amount, -amount)) AS flow
+    SELECT currency, CAST(createdat AS DATE) AS day,
+        sum(if(side = 'credit', amount, -amount)) AS flow
     FROM exact_entries
     WHERE verdict = 'kept' AND entry_type = 'FX' AND side IN ('credit', 'debit')
         AND currency IS NOT NULL AND createdat IS NOT NULL

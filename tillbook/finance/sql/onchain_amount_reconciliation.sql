@@ -8,7 +8,8 @@ WITH completed AS (
 ), real_transfers AS (
     SELECT _id, paymentid, currency AS token, repeat('0', 19) || amount AS digits,
         CASE WHEN regexp_full_match(amount, '\d+') AND decimals BETWEEN 0 AND 18 THEN TRY_CAST(
-            left(digits, len(digits) - decimals) || '.' || right(digits, decimals) AS DECIMAL(36, 18)
+            left(digits, len(digits) - decimals) || '.' || right(digits, decimals)
+            AS DECIMAL(36, 18)
         ) END AS worth
     FROM chain_transactions
     WHERE state = 'confirmed' AND istestnet IS NOT TRUE AND issandbox IS NOT TRUE

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import map_concurrently
 from tillbook.operators.joins import stack
 from tillbook.sources.documents import (
-    invalid_deliveries,
+    accepted,
     latest_versions,
+    parse_deliveries,
     read_document_files,
+    rejected,
     unnest_child_table,
     valid_documents,
 )
@@ -20,8 +23,9 @@ def load_deliveries(deliveries: DataFrame, target_dir: str | None = None) -> Dat
     """Publish valid deliveries as `documents` and the rest as `rejected_documents`."""
     spark = deliveries.sparkSession
     folder = output_folder(spark, target_dir)
-    PublishedTable(spark, f"{folder}/rejected_documents").publish(invalid_deliveries(deliveries))
-    documents = valid_documents(deliveries).drop("receivedat")
+    parsed = materialize(parse_deliveries(deliveries))
+    PublishedTable(spark, f"{folder}/rejected_documents").publish(rejected(parsed))
+    documents = accepted(parsed).drop("receivedat")
     return PublishedTable(spark, f"{folder}/documents").publish(documents).read()
 
 
@@ -57,4 +61,4 @@ def unnest_document_wallets(
             "_sdc_source_key__id", F.lit(side).alias("side"), "_sdc_level_0_id", "address"
         )
 
-    return stack([publish("source"), publish("destination")])
+    return stack(map_concurrently(spark, publish, ["source", "destination"]))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
 from tillbook.sources.documents import (
-    invalid_deliveries,
+    accepted,
     latest_versions,
+    parse_deliveries,
+    rejected,
     unnest_child_table,
     valid_documents,
 )
@@ -17,13 +19,13 @@ from tillbook.storage.workspace import materialize, output_folder
 _VERSION = ("updatedat", "__v")
 
 
-def winning_documents(deliveries: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
+def winning_documents(documents: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
     """The newest document of each transaction, where it beats the stored row; that wins a tie.
 
     Returns `_id`, the version, the given columns and `action`: "inserted" or "updated". A document
     counts as loaded when it was received. Of the stored rows only the versions are read.
     """
-    documents = valid_documents(deliveries).withColumnRenamed("receivedat", "loadedat")
+    documents = documents.withColumnRenamed("receivedat", "loadedat")
     versions = stored.select("_id", F.struct(*_VERSION).alias("stored"))
     is_new = F.isnull("stored")
     return (
@@ -34,25 +36,25 @@ def winning_documents(deliveries: DataFrame, stored: DataFrame, *columns: str) -
     )
 
 
-def merge_transactions(deliveries: DataFrame, transactions: PublishedTable) -> DataFrame:
+def merge_transactions(documents: DataFrame, transactions: PublishedTable) -> DataFrame:
     """Store the winning documents, and return their `_id` and `action`."""
     stored = transactions.read()
     details = [name for name in stored.columns if name not in ("_id", *_VERSION)]
-    winners = materialize(winning_documents(deliveries, stored, *details))
+    winners = materialize(winning_documents(documents, stored, *details))
     if not winners.isEmpty():
         transactions.upsert(winners.select(*stored.columns), key=["_id"])
     return winners.select("_id", "action")
 
 
 def merge_destinations(
-    deliveries: DataFrame, destinations: PublishedTable, versions: PublishedTable
+    documents: DataFrame, destinations: PublishedTable, versions: PublishedTable
 ) -> None:
     """Give each transaction the destinations of its winning document, and no others.
 
     `versions` records which version each parent's rows are from. It is written last, so a run that
     stopped in between finds the same winners again.
     """
-    winners = materialize(winning_documents(deliveries, versions.read(), "destinations"))
+    winners = materialize(winning_documents(documents, versions.read(), "destinations"))
     if winners.isEmpty():
         return
     parent = "_sdc_source_key__id"
@@ -70,11 +72,10 @@ def upsert_chain_transactions(
     deliveries to `rejected_deliveries`. Returns the table with this run's `action` on each row.
     """
     sources, folder = Sources(spark, source_dir), output_folder(spark, target_dir)
-    feed = sources.transaction_documents
     table = _stored_copy(sources.chain_transactions, f"{folder}/chain_transactions")
-    rejected = PublishedTable(spark, f"{folder}/rejected_deliveries")
-    rejected.upsert(invalid_deliveries(feed), key=["deliveryid"])
-    actions = merge_transactions(feed, table)
+    feed = materialize(parse_deliveries(sources.transaction_documents))
+    PublishedTable(spark, f"{folder}/rejected_deliveries").upsert(rejected(feed), ["deliveryid"])
+    actions = merge_transactions(accepted(feed), table)
     merged = lookup(table.read().drop("loadedat"), actions, ["_id"])
     return merged.fillna({"action": "unchanged"})
 
@@ -90,7 +91,7 @@ def sync_destinations(
     table = _stored_copy(sources.destinations, f"{folder}/destinations")
     parents = sources.chain_transactions.select("_id", *_VERSION)
     versions = _stored_copy(parents, f"{folder}/destination_versions")
-    merge_destinations(sources.transaction_documents, table, versions)
+    merge_destinations(valid_documents(sources.transaction_documents), table, versions)
     return table.read()
 
 

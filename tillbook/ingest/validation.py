@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import map_concurrently
 from tillbook.functions.amounts import is_numeric
+from tillbook.functions.columns import all_of
 from tillbook.operators.joins import lookup, stack
 from tillbook.sources.tables import Sources
 from tillbook.storage.published import PublishedTable
@@ -25,36 +27,44 @@ REQUIRED_COLUMNS = {
     "ledger": _BOOKING,
 }
 
+_MONEY_ENDINGS = ("amount", "currency")
+
 # A minus sign before a mantissa that is not all zeros.
 _BELOW_ZERO = r"\A *-[0.]*[1-9]"
 
 
 def check_money_rows(rows: DataFrame, required: Sequence[str], fx_rates: DataFrame) -> DataFrame:
-    """Add `verdict`, "sound" or "quarantined", and for the latter the row's `problems`.
+    """Add `problems`, with a field for each checked column, and `verdict`: sound or quarantined.
 
     Columns named like an amount must be numbers of 0 or more, and those named like a currency
     must be known to the rate table.
     """
     known = fx_rates.select(F.col("targetcurrency").alias("code")).distinct()
-    checked, problems = rows, {}
+    flagged = rows
     for name in rows.columns:
         if name.endswith("currency"):
             flags = known.withColumn(f"_known_{name}", F.lit(True))
-            checked = lookup(checked, flags, {"code": name})
-        if name in required or name.endswith(("amount", "currency")):
-            problems[name] = _problem(name, name in required)
+            flagged = lookup(flagged, flags, {"code": name})
+
+    checked = [name for name in rows.columns if name in required or name.endswith(_MONEY_ENDINGS)]
+    problems = F.struct(*[_problem(name, name in required).alias(name) for name in checked])
+    is_sound = all_of(F.isnull(f"problems.{name}") for name in checked)
+    verdict = F.when(is_sound, "sound").otherwise("quarantined")
+    return flagged.select(*rows.columns, problems.alias("problems")).withColumn("verdict", verdict)
+
 
+def list_faults(checked: DataFrame) -> DataFrame:
+    """One row per `id` and faulty column of the quarantined rows, with the value as it came."""
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),
-            problem.alias("problem"),
+            F.col(f"problems.{name}").alias("problem"),
             F.col(name).cast("string").alias("raw_value"),
         )
-        for name, problem in problems.items()
+        for name in checked.schema["problems"].dataType.names
     ]
-    found = F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
-    verdict = F.when(F.size("problems") > 0, "quarantined").otherwise("sound")
-    return checked.select(*rows.columns, found.alias("problems")).withColumn("verdict", verdict)
+    quarantined = checked.where(F.col("verdict") == "quarantined")
+    return quarantined.select("id", F.inline(F.array(*findings))).where(F.isnotnull("problem"))
 
 
 def validate_money_rows(
@@ -66,14 +76,13 @@ def validate_money_rows(
     pass writes both and they appear together, so they always add up to the source.
     """
     sources, folder = Sources(spark, source_dir), output_folder(spark, target_dir)
-    faults = []
-    for name, required in REQUIRED_COLUMNS.items():
-        checked = check_money_rows(sources.read(name), required, sources.fx_rates)
+
+    def validate(name: str) -> DataFrame:
+        checked = check_money_rows(sources.read(name), REQUIRED_COLUMNS[name], sources.fx_rates)
         table = PublishedTable(spark, f"{folder}/checked_{name}").publish(checked, ["verdict"])
-        quarantine = table.read().where(F.col("verdict") == "quarantined")
-        source_table = F.lit(name).alias("source_table")
-        faults.append(quarantine.select(source_table, "id", F.inline("problems")))
-    return stack(faults).distinct()
+        return list_faults(table.read()).select(F.lit(name).alias("source_table"), "*")
+
+    return stack(map_concurrently(spark, validate, REQUIRED_COLUMNS)).distinct()
 
 
 def _problem(name: str, required: bool) -> Column:

@@ -19,7 +19,7 @@ from tillbook.storage.workspace import materialize
 HISTORY_WEEKS = 26
 
 # The weight of a week relative to the week after it. The first is used where all do equally well.
-_FADING_RATES = (0.85, 0.7, 0.75, 0.8, 0.9)
+_RATES = (0.85, 0.7, 0.75, 0.8, 0.9)
 
 
 def weekly_counts(payments: DataFrame, origin: date) -> DataFrame:
@@ -36,11 +36,10 @@ def best_fading_rate(history: DataFrame, horizon: int) -> float:
     """The rate that would have forecast the last `horizon` weeks of the history best."""
     # For a level forecast, squared errors of the weeks rank as that of their mean does.
     outcome = total(F.when(F.col("week_no") >= -horizon, F.col("payments"))) / horizon
-    misses = history.groupBy("merchantid").agg(
-        *[(_level(rate, -horizon) - outcome).alias(f"miss_{i}") for i, rate in enumerate(_FADING_RATES)]
-    )
-    errors = misses.agg(*[total(F.col(name) ** 2) for name in misses.columns[1:]]).first()
-    return _FADING_RATES[errors.index(min(errors))]
+    squares = {str(i): (_level(rate, -horizon) - outcome) ** 2 for i, rate in enumerate(_RATES)}
+    merchants = history.groupBy("merchantid").agg(*[squares[name].alias(name) for name in squares])
+    errors = merchants.agg(*map(total, squares)).first()
+    return _RATES[errors.index(min(errors))]
 
 
 def forecast_weeks(payments: DataFrame, origin: date, horizon: int) -> DataFrame:

@@ -6,15 +6,12 @@ ever aggregated or joined, never gathered, so hubs do no harm.
 
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import total
 from tillbook.operators.joins import lookup, stack
 from tillbook.storage.workspace import materialize
 
-_EDGES_PER_SLICE = 10_000
 _LEVELS_PER_FOLD = 16
 
 
@@ -32,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("a") != F.col("b"))
     while not edges.isEmpty():
         merges.append(materialize(_merge_neighbours(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_edges_between_merged(edges, merges[-1]))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -102,53 +99,6 @@ def nearest_origins(origins: DataFrame, inputs: DataFrame, outputs: DataFrame) -
     return stack(levels)
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, passes: int = 10) -> DataFrame:
-    """For distinct edges (`source`, `target`): each `node` with its degrees and PageRank `score`.
-
-    A node without outgoing edges spreads its score over all nodes. The edges are shuffled once, in
-    slices of bounded size per source, and only the scores move in each pass.
-    """
-    edges = materialize(edges)
-    ends = edges.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"))
-    nodes = materialize(
-        ends.groupBy("node").agg(
-            F.count_if(F.col("is_source") == 0).alias("in_degree"),
-            F.count_if(F.col("is_source") == 1).alias("out_degree"),
-        )
-    )
-    size = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    if not size:
-        return scores
-
-    slices = F.ceil(F.col("out_degree") / _EDGES_PER_SLICE)
-    sliced = (
-        lookup(edges, nodes, {"node": "source"}, "inner")
-        .select("source", F.pmod(F.xxhash64("target"), slices).alias("slice"), "target")
-        .repartition("source", "slice")
-        .sortWithinPartitions("source", "slice")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        for _ in range(passes):
-            shares = scores.where(F.col("out_degree") > 0).select(
-                F.col("node").alias("source"),
-                F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-                (F.col("score") / F.col("out_degree")).alias("share"),
-            )
-            sent = sliced.join(shares, ["source", "slice"])
-            received = materialize(
-                stack([nodes, sent.select(F.col("target").alias("node"), "share")])
-                .groupBy("node")
-                .agg(*[total(name).alias(name) for name in ("in_degree", "out_degree", "share")])
-            )
-            evenly = (1 - damping * received.agg(F.sum("share")).first()[0]) / size
-            scores = received.withColumn("score", evenly + damping * F.col("share")).drop("share")
-    finally:
-        sliced.unpersist()
-    return scores
-
-
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with its first neighbour or that one's first, whichever hashes lower."""
     both_ways = edges.union(edges.select("b", "a"))
@@ -160,7 +110,7 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _edges_between_merged(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, labels, {"node": end}, "inner")
         edges = edges.drop(end).withColumnRenamed("component", end)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import ColumnOrName, all_present, as_column
+from tillbook.functions.columns import ColumnOrName, as_column
 
 JoinKeys = Sequence[str] | Mapping[str, ColumnOrName]
 
@@ -29,10 +29,10 @@ def lookup(
     stays splittable, instead of being fused with the aggregation around one hot partition.
     """
     keys = on if isinstance(on, Mapping) else {name: name for name in on}
-    if not nulls_match:
-        table = table.where(all_present(*keys))
     hidden = {name: f"_lookup_{name}" for name in keys}
     matches = [as_column(value).eqNullSafe(F.col(hidden[name])) for name, value in keys.items()]
+    if not nulls_match:
+        matches += [F.isnotnull(name) for name in hidden.values()]
     return rows.join(table.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
 
 

@@ -52,14 +52,15 @@ def running(
 ) -> DataFrame:
     """Add one column per figure, as a window over `keys` ordered by `order` would.
 
-    `order` must tell the rows of a group apart. Null is a key like any other, and sorts first.
-    The rows are computed and materialized when this is called.
+    `order` must tell the rows of a group apart; nulls sort first. Null is a key like any other, and
+    without keys all rows are one group. The rows are computed and materialized when this is called.
     """
     values = {name: as_column(figure.value) for name, figure in figures.items()}
-    rows = materialize(rows.withColumns(values)).withColumn("_side", F.lit(_OWN))
     if not keys:
-        parts = _in_blocks(rows, keys, order, figures)
-    elif (crowded := crowded_keys(rows.select(*keys))) is None:
+        keys, values["_group"] = ["_group"], F.lit(0)
+    rows = materialize(rows.withColumns(values)).withColumn("_side", F.lit(_OWN))
+    crowded = crowded_keys(rows.select(*keys))
+    if crowded is None:
         parts = [rows.withColumn("_block", F.lit(0))]
     else:
         small, large = split_off(rows, crowded, keys)
@@ -70,7 +71,8 @@ def running(
         name: figure.combine(name).over(_framed(in_block, ["_side", *order], figure.frame))
         for name, figure in figures.items()
     }
-    return stack(parts).withColumns(results).where(F.col("_side") == _OWN).drop("_block", "_side")
+    own_rows = stack(parts).withColumns(results).where(F.col("_side") == _OWN)
+    return own_rows.drop("_group", "_block", "_side")
 
 
 def _in_blocks(

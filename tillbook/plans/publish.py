@@ -58,10 +58,10 @@ class FactTable:
             return self.read()
         return self.publish(build(), {"inputs": inputs})
 
-    def restate(self, ids: DataFrame, rows: DataFrame, notes: Notes) -> None:
+    def restate(self, ids: DataFrame, rows: DataFrame) -> None:
         """Let `rows` take the place of all published rows with one of the `ids`."""
         key = [self.fact.id_column]
-        self.stored.upsert(self._with_month(rows), key, ids, {**notes, "inputs": None})
+        self.stored.upsert(self._with_month(rows), key, ids, notes={"inputs": None})
 
     def control_totals(self) -> DataFrame:
         """Per month: rows, distinct ids, the total value and the rows that have none."""

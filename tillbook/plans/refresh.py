@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import map_concurrently
 from tillbook.functions.columns import is_true
 from tillbook.functions.times import instant
 from tillbook.operators.joins import having, lookup, stack
@@ -50,22 +51,27 @@ def merge_payment_load(table: FactTable, models: Models, loaded_from: datetime)
     subsets["destinations"] = having(
         sources.destinations, transactions, {"_id": "_sdc_source_key__id"}
     )
-    table.restate(touched, models.with_tables(**subsets).payment_fact, _notes(loaded_from))
+    table.restate(touched, models.with_tables(**subsets).payment_fact)
     return touched
 
 
-def merge_ledger_load(
-    table: FactTable, payment_fact: DataFrame, models: Models, loaded_from: datetime
+def newly_booked_ids(models: Models, loaded_from: datetime) -> DataFrame:
+    """The `transactionid` of each entry of the load that is in scope."""
+    return models.entries.where(_is_new(loaded_from)).select("transactionid")
+
+
+def restate_revenue(
+    table: FactTable, payment_fact: DataFrame, models: Models, ids: DataFrame
 ) -> DataFrame:
-    """Merge a load into the published revenue fact, and return the `transactionid`s it touched."""
-    new_entries = models.entries.where(_is_new(loaded_from))
-    touched = materialize(new_entries.select("transactionid").distinct())
+    """Recompute the published revenue of these `transactionid`s, and return them once each."""
+    touched = materialize(ids.distinct())
     entries = lookup(models.entries, touched, ["transactionid"], "left_semi")
-    payments = lookup(payment_fact, touched, {"transactionid": "paymentid"}, "left_semi")
-    restated = reconcile_revenue(
-        materialize(payments), detail_entries(materialize(entries), models.sources.merchants)
+    payments = lookup(
+        payment_fact, touched, {"transactionid": "paymentid"}, "left_semi", nulls_match=True
     )
-    table.restate(touched, restated, _notes(loaded_from))
+    payments, entries = map_concurrently(ids.sparkSession, materialize, [payments, entries])
+    restated = reconcile_revenue(payments, detail_entries(entries, models.sources.merchants))
+    table.restate(touched, restated)
     return touched
 
 
@@ -108,7 +114,34 @@ def refresh_revenue_fact(
     if not table.stored.exists():
         earlier = _before(models, loaded_from, "ledger")
         table.publish(reconcile_revenue(payment_fact, earlier.detailed_entries))
-    return _mark_refreshed(table, merge_ledger_load(table, payment_fact, models, loaded_from))
+    booked = newly_booked_ids(models, loaded_from)
+    return _mark_refreshed(table, restate_revenue(table, payment_fact, models, booked))
+
+
+def refresh_reporting_models(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    loaded_from: datetime = LATEST_LOAD_START,
+) -> DataFrame:
+    """Merge a load of all four replicated sources into both facts, and return control totals.
+
+    Revenue is restated where the ledger grew and also where the payment fact changed, so both
+    facts end as a full build would leave them. Unpublished facts are first built without the load.
+    """
+    models, folder = Models.open(spark, source_dir, settings), output_folder(spark, target_dir)
+    payments, revenue = (FactTable(spark, folder, fact) for fact in (PAYMENT_FACT, REVENUE_FACT))
+    earlier = _before(models, loaded_from, *_PAYMENT_ID_COLUMNS, "ledger")
+    if not payments.stored.exists():
+        payments.publish(earlier.payment_fact)
+    if not revenue.stored.exists():
+        revenue.publish(reconcile_revenue(payments.read(), earlier.detailed_entries))
+
+    moved = merge_payment_load(payments, models, loaded_from)
+    touched = newly_booked_ids(models, loaded_from).union(moved)
+    restate_revenue(revenue, payments.read(), models, touched)
+    return stack([payments.control_totals(), revenue.control_totals()])
 
 
 def _is_new(loaded_from: datetime) -> Column:
@@ -120,10 +153,6 @@ def _before(models: Models, loaded_from: datetime, *tables: str) -> Models:
     return models.with_tables(**earlier)
 
 
-def _notes(loaded_from: datetime) -> dict[str, str]:
-    return {"last_load_from": loaded_from.isoformat()}
-
-
 def _mark_refreshed(table: FactTable, touched: DataFrame) -> DataFrame:
     marks = touched.withColumn("refreshed", F.lit(True))
     marked = lookup(table.read(), marks, touched.columns, nulls_match=True)

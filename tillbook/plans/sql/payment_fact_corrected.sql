@@ -10,7 +10,8 @@ WITH per_payment AS (
         coalesce((
             SELECT min(registered_company_name) FROM name_mappings WHERE manual_name = merchantname
         ), merchantname) AS client,
-        (SELECT min(entityname) FROM legal_entities WHERE entityid = issuerentityid) AS legal_entity,
+        (SELECT min(entityname) FROM legal_entities WHERE entityid = issuerentityid)
+            AS legal_entity,
         (
             SELECT string_agg(DISTINCT vendor, ', ' ORDER BY vendor)
             FROM merchant_routes WHERE _sdc_source_key_id = id

@@ -51,8 +51,8 @@ def cube_of(revenue: DataFrame) -> DataFrame:
 def rank_clients(revenue: DataFrame, places: int) -> DataFrame:
     """The most profitable clients per legal entity and quarter, and their share of its profit."""
     net, pence = F.col("net_gbp"), F.round("net_gbp", 2)
-    league = Window.partitionBy("legal_entity", "quarter").orderBy(pence.desc(), "client")
-    whole = F.sum(net).over(league.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rivals = Window.partitionBy("legal_entity", "quarter")
+    league, whole = rivals.orderBy(pence.desc(), "client"), F.sum(net).over(rivals)
     return (
         revenue.where(all_present("datetime", "client"))
         .groupBy("legal_entity", quarter_of("datetime").alias("quarter"), "client")

@@ -110,7 +110,7 @@ def restatements_of(entries: DataFrame) -> DataFrame:
 def revenue_bridge(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Explain each month's change in gross revenue by new, returning, changed and lost merchants."""
+    """Explain monthly changes in gross revenue by new, returning, changed and lost merchants."""
     return bridge_of(merchant_months(Models.open(spark, source_dir, settings).entries))
 
 

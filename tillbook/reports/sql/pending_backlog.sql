@@ -5,7 +5,8 @@ WITH waits AS (
 ), counted AS (
     SELECT *, (
         SELECT count(*) FROM waits o
-        WHERE o.maincurrency = w.maincurrency AND o.createdat <= w.createdat AND o.ends > w.createdat
+        WHERE o.maincurrency = w.maincurrency
+            AND o.createdat <= w.createdat AND o.ends > w.createdat
     ) AS waiting
     FROM waits w
 )

@@ -38,7 +38,8 @@ def payment_traits(valued_payments: DataFrame, transactions: DataFrame) -> DataF
     """
     payments = valued_payments.where(F.col("merchantid").isNotNull())
     payers = paying_wallets(transactions.where(is_incoming()), F.col("paymentid").alias("id"))
-    payers = materialize(lookup(payers, payments.select("id", "merchantid"), ["id"], "inner").distinct())
+    payees = payments.select("id", "merchantid")
+    payers = materialize(lookup(payers, payees, ["id"], "inner").distinct())
     uses = payers.groupBy("merchantid", "wallet").count()
     familiarity = (
         lookup(payers, uses, ["merchantid", "wallet"], "inner")

@@ -2,15 +2,15 @@
 
 This is the proportional ("haircut") rule. Whatever a rejected wallet sends is wholly tainted. Any
 other wallet sends a token in the mix in which it had received that token until then, so taint moves
-only forward in time and thins out where it meets clean funds. The tables hold no amounts per wallet,
-so a transfer's payers are taken to give equal parts and its destinations to get equal parts.
+only forward in time and thins out where it meets clean funds. The tables hold no amounts per
+wallet, so a transfer's payers are taken to give equal parts, and its destinations to get them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import token_value
-from tillbook.functions.columns import all_present, is_true, or_zero
+from tillbook.functions.columns import all_present, or_zero
 from tillbook.functions.statuses import is_confirmed, is_test_chain
 from tillbook.operators.joins import having, lacking, lookup, stack
 from tillbook.operators.ordered import Running, running
@@ -27,18 +27,15 @@ _EVENT_ORDER = ("sent_at", "is_receipt", "_id")
 
 def real_transfers(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Confirmed transfers of real tokens, with their time, their `tokens` and their `payers`."""
-    return (
-        transactions.where(is_confirmed(settings) & ~is_test_chain())
-        .select(
-            "_id",
-            "paymentid",
-            "merchantid",
-            "direction",
-            F.upper("currency").alias("currency"),
-            F.coalesce("minedtimestamp", "createdat").alias("sent_at"),
-            token_value("amount", "decimals").cast("double").alias("tokens"),
-            distinct_sources().alias("payers"),
-        )
+    return transactions.where(is_confirmed(settings) & ~is_test_chain()).select(
+        "_id",
+        "paymentid",
+        "merchantid",
+        "direction",
+        F.upper("currency").alias("currency"),
+        F.coalesce("minedtimestamp", "createdat").alias("sent_at"),
+        token_value("amount", "decimals").cast("double").alias("tokens"),
+        distinct_sources().alias("payers"),
     )
 
 
@@ -58,7 +55,7 @@ def trace_taint(
         F.lit(False).alias("is_receipt"),
         (1 / F.size("payers")).alias("part"),
     )
-    receipts = materialize(_receipts(transfers, destinations))
+    receipts = materialize(_receipts(transfers, destinations, spends))
     draws = materialize(_draws(lacking(spends, rejected, ["wallet"]), receipts))
 
     found = having(spends, rejected, ["wallet"]).groupBy("_id").agg(F.sum("part").alias("share"))
@@ -68,7 +65,8 @@ def trace_taint(
     return (
         stack(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
         .groupBy("_id")
-        .agg(F.least(F.sum("share"), F.lit(1.0)).alias("tainted_share"), F.min("hops").alias("hops"))
+        .agg(F.least(F.sum("share"), F.lit(1.0)), F.min("hops"))
+        .toDF("_id", "tainted_share", "hops")
     )
 
 
@@ -77,7 +75,7 @@ def tainted_value_tracing(
 ) -> DataFrame:
     """Estimate the share and the GBP value of each outgoing transfer that is tainted.
 
-    `hops` counts the wallets between the nearest rejected one and the transfer; null if it is clean.
+    `hops` counts the wallets between the nearest rejected one and the transfer; null if clean.
     """
     models = Models.open(spark, source_dir, settings)
     transactions = models.sources.chain_transactions
@@ -86,8 +84,9 @@ def tainted_value_tracing(
     taint = trace_taint(transfers, models.sources.destinations, rejected, tolerance)
 
     payouts = transfers.where(F.col("direction") == "outgoing")
+    payouts = with_latest_rate(lookup(payouts, taint, ["_id"]), models.rates, "currency", "sent_at")
     value, share = F.col("tokens") * F.col("rate"), or_zero("tainted_share")
-    return with_latest_rate(lookup(payouts, taint, ["_id"]), models.rates, "currency", "sent_at").select(
+    return payouts.select(
         "_id",
         "paymentid",
         "merchantid",
@@ -100,7 +99,7 @@ def tainted_value_tracing(
     )
 
 
-def _receipts(transfers: DataFrame, destinations: DataFrame) -> DataFrame:
+def _receipts(transfers: DataFrame, destinations: DataFrame, spends: DataFrame) -> DataFrame:
     """The `tokens` that each wallet got from each transfer. Change to a payer is no new money."""
     slots = receiving_wallets(destinations).groupBy("_id", "wallet").count()
     widths = destinations.groupBy(F.col("_sdc_source_key__id").alias("_id")).agg(
@@ -109,7 +108,7 @@ def _receipts(transfers: DataFrame, destinations: DataFrame) -> DataFrame:
     dated = transfers.where(all_present("sent_at", "currency") & (F.col("tokens") > 0))
     return (
         lookup(slots, dated.join(widths, "_id"), ["_id"], "inner")
-        .where(~is_true(F.array_contains("payers", F.col("wallet"))))
+        .transform(lookup, spends, ["_id", "wallet"], "left_anti")
         .select(
             "_id",
             *_POOL,
@@ -135,5 +134,6 @@ def _pass_on(found: DataFrame, receipts: DataFrame, draws: DataFrame) -> DataFra
 
 def _received_before(spends: DataFrame, receipts: DataFrame) -> DataFrame:
     """The spends whose pool had received something by then, with the sum of those `tokens`."""
-    events = running(stack([spends, receipts]), _POOL, _EVENT_ORDER, tokens=Running(F.sum, "tokens"))
+    received = Running(F.sum, "tokens")
+    events = running(stack([spends, receipts]), _POOL, _EVENT_ORDER, tokens=received)
     return events.where(~F.col("is_receipt") & (F.col("tokens") > 0))

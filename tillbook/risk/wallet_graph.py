@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.graph import connected_components, nearest_origins, page_rank
-from tillbook.operators.joins import lookup
+from tillbook.operators.graph import connected_components, nearest_origins
+from tillbook.operators.joins import having, lookup
+from tillbook.operators.page_rank import page_rank
 from tillbook.operators.transactions import filter_confirmed_transactions
 from tillbook.operators.wallets import paying_wallets, receiving_wallets, rejected_wallets
 from tillbook.settings import DEFAULTS, Settings
@@ -46,10 +47,11 @@ def flow_centrality(
 ) -> DataFrame:
     """Degrees and PageRank of each wallet in the graph of who has paid whom at least once."""
     confirmed = filter_confirmed_transactions(transactions, settings)
-    payers = paying_wallets(confirmed, "_id").withColumnRenamed("wallet", "source")
-    payees = receiving_wallets(destinations).withColumnRenamed("wallet", "target")
-    edges = payers.join(payees, "_id").where(F.col("source") != F.col("target"))
-    return page_rank(edges.drop("_id").distinct()).withColumnRenamed("node", "wallet")
+    ranks = page_rank(
+        inputs=paying_wallets(confirmed, "_id").toDF("link", "node"),
+        outputs=having(receiving_wallets(destinations), confirmed, ["_id"]).toDF("link", "node"),
+    )
+    return ranks.withColumnRenamed("node", "wallet")
 
 
 def wallet_clusters(

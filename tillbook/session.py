@@ -1,23 +1,19 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark session that the command line runs jobs in."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied wherever the cluster or `spark-submit` has not decided otherwise.
-RECOMMENDED = {
-    # Split a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep streaming state on disk, and upload only what a batch changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Set those of the settings that the cluster, `spark-submit` and the user have left open."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def build_session(name: str = "tillbook") -> SparkSession:
-    """The running session, or a new one that serves no web page, with `RECOMMENDED` filled in."""
+    """A session without a web page, which splits hot join keys even at the cost of a shuffle."""
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
-    for key, value in RECOMMENDED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    apply_defaults(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
     return spark

@@ -1,10 +1,10 @@
 """Pairs of merchants that are paid by largely the same wallets.
 
 An exchange wallet pays nearly every merchant, so pairing merchants through every shared wallet
-would pair them all. Prefix filtering avoids that without losing a pair: with each merchant's wallets
-ordered from rare to common, a similar pair must already meet at a wallet after which both still
+would pair them all. Prefix filtering avoids that without losing a pair: with each merchant's
+wallets ordered from rare to common, a similar pair must meet at a wallet after which both still
 have enough wallets left to reach the required overlap. Common wallets come last and fail that test.
-The pairs that pass are scored with theta sketches, at a cost that does not grow with the merchants.
+The pairs that pass are scored with theta sketches, at a cost that does not grow with their wallets.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,7 +58,7 @@ def approx_merchant_overlap(
     threshold: float = 0.25,
     min_wallets: int = 3,
 ) -> DataFrame:
-    """Pairs of merchants paid by largely the same wallets, which hints at one client behind both."""
+    """Pairs of merchants paid by largely the same wallets, which hints at a common client."""
     paid_in = deposits(Sources(spark, source_dir).chain_transactions, settings)
     return similar_merchants(paid_in, threshold, min_wallets)
 

@@ -28,7 +28,7 @@ def volume_quantiles(valued_movements: DataFrame) -> DataFrame:
         .select(
             "sourcecurrency",
             "movements",
-            *[F.col("quantiles")[i].alias(f"p{percent}_gbp") for i, percent in enumerate(_PERCENTS)],
+            *[F.col("quantiles")[i].alias(f"p{p}_gbp") for i, p in enumerate(_PERCENTS)],
         )
     )
 

@@ -41,6 +41,7 @@ _FIELDS = {
     "updatedAt": _DATE,
 }
 
+_REJECT_COLUMNS = ("deliveryid", "receivedat", "body", "reason")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
@@ -63,15 +64,36 @@ def read_document_files(spark: SparkSession, path: str, one_per_file: bool = Fal
     )
 
 
-def valid_documents(deliveries: DataFrame) -> DataFrame:
-    """`deliveryid`, `receivedat` and the typed fields of each valid delivery. Works on streams."""
-    valid = _parse(deliveries).where(F.col("reason").isNull())
-    return valid.select("deliveryid", "receivedat", *_typed_fields(F.col("document")))
+def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Every delivery with its typed fields or, if it is invalid, its `body` and a `reason`."""
+    document = F.col("document")
+    reason = (
+        F.when(F.isnull("body"), "no_body")
+        .when(document.isNull(), "not_a_json_object")
+        .when(~is_true(_object_id(document["_id"]) != ""), "no_id")
+        .when(_date(document["updatedAt"]).isNull(), "no_update_time")
+    )
+    return (
+        _with_document(deliveries)
+        .withColumn("reason", reason)
+        .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+        .select(*_REJECT_COLUMNS, *_typed_fields(document))
+    )
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """`deliveryid`, `receivedat` and the typed fields of the parsed deliveries that are valid."""
+    return parsed.where(F.isnull("reason")).drop("body", "reason")
 
 
-def invalid_deliveries(deliveries: DataFrame) -> DataFrame:
-    """All other deliveries, whole, each with the `reason` why it cannot be loaded."""
-    return _parse(deliveries).where(F.col("reason").isNotNull()).drop("document")
+def rejected(parsed: DataFrame) -> DataFrame:
+    """All other parsed deliveries, whole, each with its `reason`."""
+    return parsed.where(F.isnotnull("reason")).select(*_REJECT_COLUMNS)
+
+
+def valid_documents(deliveries: DataFrame) -> DataFrame:
+    """The valid deliveries of a table or a stream as typed rows."""
+    return accepted(parse_deliveries(deliveries))
 
 
 def latest_versions(documents: DataFrame, *columns: str) -> DataFrame:
@@ -88,8 +110,8 @@ def unnest_child_table(parents: DataFrame, array: ColumnOrName, key: str, value:
     )
 
 
-def _parse(deliveries: DataFrame) -> DataFrame:
-    """Add `document` and, where it cannot be loaded, a `reason`."""
+def _with_document(deliveries: DataFrame) -> DataFrame:
+    """Add `document`: the body as a struct; null unless it is exactly one JSON object."""
     # `from_json` ignores what follows a complete value. As the first element of an array, a body
     # is whole exactly if the marker that we append comes second and last.
     framed = F.concat(F.lit("["), "body", F.lit(',{"_end_of_body":true}]'))
@@ -97,16 +119,8 @@ def _parse(deliveries: DataFrame) -> DataFrame:
     elements = F.from_json(framed, f"array<struct<{fields}, _end_of_body: boolean>>", _STRICT_JSON)
     # Behind a generator, the parse is not repeated in each filter that Spark pushes down.
     parsed = deliveries.withColumn("_elements", F.explode(F.array(elements)))
-
-    document, marker = F.get("_elements", 0), F.get("_elements", 1)["_end_of_body"]
-    is_object = (F.size("_elements") == 2) & marker & document.isNotNull()
-    reason = (
-        F.when(F.isnull("body"), "no_body")
-        .when(~is_true(is_object), "not_a_json_object")
-        .when(~is_true(_object_id(document["_id"]) != ""), "no_id")
-        .when(_date(document["updatedAt"]).isNull(), "no_update_time")
-    )
-    return parsed.withColumns({"document": document, "reason": reason}).drop("_elements")
+    is_whole = (F.size("_elements") == 2) & F.get("_elements", 1)["_end_of_body"]
+    return parsed.withColumn("document", F.when(is_whole, F.get("_elements", 0))).drop("_elements")
 
 
 def _typed_fields(document: Column) -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import is_true
 from tillbook.functions.times import duration, instant
 from tillbook.operators.joins import lacking
-from tillbook.sources.documents import VERSION_ORDER, invalid_deliveries, valid_documents
+from tillbook.sources.documents import VERSION_ORDER, parse_deliveries, rejected, valid_documents
 from tillbook.sources.tables import Sources
 from tillbook.storage.published import PublishedTable
 from tillbook.streaming.sinks import (
@@ -44,7 +44,7 @@ def stream_transaction_state(sources: Sources, target_dir: str, pace: Pace = CAT
     rejects = PublishedTable(sources.spark, f"{target_dir}/transaction_state_rejects")
     queries = [
         upsert_batches(states, table, ["_id"], pace),
-        append_batches(feed, rejects, pace, invalid_deliveries),
+        append_batches(rejected(parse_deliveries(feed)), rejects, pace),
     ]
     return LiveTable(queries, table.read)
 

@@ -1,12 +1,13 @@
 """The payment fact, daily revenue and the ledger reconciliation, kept live.
 
 An entry may be delivered again, or meet its payment, after any length of time. These jobs therefore
-set no watermark, and their state grows by one small row per id: run them on RocksDB.
+set no watermark, and their state on disk grows by one small row per id.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import map_concurrently
 from tillbook.functions.columns import total
 from tillbook.functions.times import day_of
 from tillbook.operators.joins import having, stack
@@ -30,10 +31,8 @@ def stream_payment_fact(
     All other tables are taken as they stand at the start, and are prepared only once.
     """
     models = Models(sources, settings)
-    rollup, dimension, rates = (
-        materialize(rows)
-        for rows in (models.transaction_rollup, models.merchant_dimension, models.rates)
-    )
+    fixed = (models.transaction_rollup, models.merchant_dimension, models.rates)
+    rollup, dimension, rates = map_concurrently(sources.spark, materialize, fixed)
 
     def enrich(batch: DataFrame) -> DataFrame:
         needed = having(rollup, batch, {"id": "paymentid"})

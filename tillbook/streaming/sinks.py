@@ -6,8 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.session import apply_defaults
 from tillbook.storage.published import Notes, PublishedTable
 
+# Unless the session says otherwise, state is kept on disk and only its changes are uploaded.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -59,6 +68,7 @@ def for_each_batch(
 
     The stream's checkpoint lies in the table's folder, so the two are only ever moved together.
     """
+    apply_defaults(stream.sparkSession, _STATE_SETTINGS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
