@@ -184,6 +184,7 @@ def write_awkward_sources(folder: Path, seed: int = 1) -> str:
     issuers = ["uk", "eu", "us", "gone", None]
     return write_sources(
         folder,
+        files=3,
         payments=[draw.payment(number) for number in range(300)],
         settlements=settlements + [{**row, "id": f"retry-{row['id']}"} for row in settlements[:10]],
         chain_transactions=[draw.transfer(number) for number in range(300)],

@@ -172,10 +172,15 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Record | tuple]) -> D
     return spark.createDataFrame(arrow_table(schema, records), declared)
 
 
-def write_sources(folder: Path, **tables: Iterable[Record]) -> str:
-    """Write all source tables: the given ones, else the `ORDINARY` ones, else empty ones."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_sources(folder: Path, files: int = 1, **tables: Iterable[Record]) -> str:
+    """Write all source tables: the given ones, else the `ORDINARY` ones, else empty ones.
+
+    Each is a single file, or a folder of `files` between which its rows are dealt out.
+    """
     for name in SCHEMAS:
-        rows = tables.get(name, ORDINARY.get(name, []))
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        rows, table = list(tables.get(name, ORDINARY.get(name, []))), folder / f"{name}.parquet"
+        paths = [table] if files == 1 else [table / f"{n}.parquet" for n in range(files)]
+        for first, path in enumerate(paths):
+            path.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(name, rows[first::files]), path)
     return str(folder)

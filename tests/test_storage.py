@@ -9,6 +9,7 @@ from tests.support.compare import assert_rows
 from tests.support.tables import frame
 from tillbook import PublishedTable
 from tillbook.storage import files
+from tillbook.storage.versions import commit_manifest, latest_version
 from tillbook.storage.workspace import materialize, shared_folder
 
 
@@ -85,6 +86,12 @@ def test_a_file_is_never_overwritten(spark, target):
     assert files.list_names(spark, target) == ["note"]
 
 
+def test_the_latest_version_is_found_whatever_their_number(spark, target):
+    for version in range(20):
+        assert latest_version(spark, target) == version
+        commit_manifest(spark, target, version + 1, {})
+
+
 def test_intermediate_rows_go_to_the_sessions_shared_folder(spark, rows):
     written = materialize(rows(("a", 1))).inputFiles()
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)

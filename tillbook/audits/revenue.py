@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import total
 from tillbook.functions.statuses import is_confirmed, is_test_chain
 from tillbook.functions.times import month_of
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, stack
 from tillbook.operators.merchants import is_demo_client
+from tillbook.operators.revenue_fact import reconcile_revenue
 from tillbook.plans.models import Models
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.storage.workspace import materialize
@@ -65,6 +66,21 @@ def double_counted(payment_fact: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def compare_figures(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Per month and `figure`: its two totals and their difference. Both inputs have a `gbp`."""
+    before, after = total("published"), total("corrected")
+    sides = {"published": published, "corrected": corrected}
+    return (
+        stack(rows.withColumnRenamed("gbp", side) for side, rows in sides.items())
+        .groupBy("month", "figure")
+        .agg(
+            before.alias("published_gbp"),
+            after.alias("corrected_gbp"),
+            (before - after).alias("overstated_gbp"),
+        )
+    )
+
+
 def stray_revenue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue that reaches the revenue fact from other products, demo clients and test networks."""
     models = Models.open(spark, source_dir, settings)
@@ -80,6 +96,33 @@ def revenue_double_counting(
     return double_counted(models.lean_payment_fact, models.entries)
 
 
+def correction_impact(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far each month's published volume, exit value, gross revenue and cost are off."""
+    models = Models.open(spark, source_dir, settings)
+    fact = materialize(models.payment_fact)
+    revenue = reconcile_revenue(fact, models.detailed_entries)
+    corrected_fact = Models(models.sources, settings.corrected()).lean_payment_fact
+
+    flows = {"volume": "volume_gbp", "exit": "exit_amount_gbp"}
+    published = [
+        _monthly(fact, "createdat", **flows),
+        _monthly(revenue, "datetime", gross="gross_revenue_in_gbp", cost="cost_in_gbp"),
+    ]
+    corrected = [
+        _monthly(corrected_fact, "createdat", **flows),
+        _monthly(models.transaction_revenue, "datetime", gross="gross_gbp", cost="cost_gbp"),
+    ]
+    return compare_figures(stack(published), stack(corrected))
+
+
+def _monthly(rows: DataFrame, time: str, **figures: str) -> DataFrame:
+    sums = [F.sum(column).alias(figure) for figure, column in figures.items()]
+    months = rows.groupBy(month_of(time).alias("month")).agg(*sums)
+    return months.unpivot("month", list(figures), "figure", "gbp")
+
+
 def _flagged(rows: DataFrame, key: str, flag: str) -> DataFrame:
     """The distinct keys, measured first so that the ledger is not shuffled while they are few."""
     return materialize(rows.select(key, F.lit(True).alias(flag)).distinct())

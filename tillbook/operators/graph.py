@@ -77,7 +77,8 @@ def nearest_origins(origins: DataFrame, inputs: DataFrame, outputs: DataFrame) -
     """Breadth-first search: each reachable `node`, its `hops`, and the smallest nearest `origin`.
 
     A link leads from each of its `inputs` to each of its `outputs`, both given as (`link`, `node`).
-    The search goes through the link itself, so these pairs are never formed.
+    The search goes through the link itself, so these pairs are never formed, and while it is
+    narrow both sides are only scanned, not shuffled.
     """
     start = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
     frontier = materialize(start.distinct())
@@ -88,7 +89,7 @@ def nearest_origins(origins: DataFrame, inputs: DataFrame, outputs: DataFrame) -
         if len(levels) > _LEVELS_PER_FOLD:
             levels = [materialize(stack(levels))]
         entered = lookup(inputs, frontier, ["node"], "inner")
-        links = entered.groupBy("link").agg(F.min("origin").alias("origin"))
+        links = materialize(entered.groupBy("link").agg(F.min("origin").alias("origin")))
         reached = lookup(outputs, links, ["link"], "inner")
         frontier = materialize(
             lookup(reached, stack(levels), ["node"], "left_anti")

@@ -1,19 +1,24 @@
-"""The Spark session that the command line runs jobs in."""
+"""Spark sessions and their settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Set those of the settings that the cluster, `spark-submit` and the user have left open."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def build_session(name: str = "tillbook") -> SparkSession:
+    """A session for the command line. It serves no web page; `spark-submit` decides the rest."""
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
 
 
-def build_session(name: str = "tillbook") -> SparkSession:
-    """A session without a web page, which splits hot join keys even at the cost of a shuffle."""
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
-    apply_defaults(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
-    return spark
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has left open."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

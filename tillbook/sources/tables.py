@@ -99,7 +99,7 @@ class Sources:
             if self.file_format in ("json", "csv"):
                 stored = self._scan(name)
             else:
-                stored = self.spark.read.format(self.file_format).load(self.path(name))
+                stored = self.spark.read.load(self.path(name), self.file_format, mergeSchema=True)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
         types = {column.lower(): kind for column, kind in stored.dtypes}

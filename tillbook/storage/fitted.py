@@ -5,21 +5,20 @@ from uuid import uuid4
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from tillbook.storage import files
+from tillbook.storage.versions import commit_manifest, latest_version, read_manifest
 
 
 def publish_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store the model as the newest version under `path`. Earlier versions stay."""
-    version = f"{len(files.list_names(spark, f'{path}/versions')) + 1:010d}"
-    folder = f"{version}-{uuid4().hex}"
+    version = latest_version(spark, path) + 1
+    folder = f"{version:010d}-{uuid4().hex}"
     model.save(f"{path}/data/{folder}")
-    files.create_text(spark, f"{path}/versions/{version}", folder)
+    commit_manifest(spark, path, version, {"model": folder})
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """The newest model under `path`."""
-    versions = files.list_names(spark, f"{path}/versions")
-    if not versions:
+    manifest = read_manifest(spark, path)
+    if not manifest:
         raise FileNotFoundError(f"no model is published at {path}")
-    folder = files.read_text(spark, f"{path}/versions/{versions[-1]}")
-    return PipelineModel.load(f"{path}/data/{folder}")
+    return PipelineModel.load(f"{path}/data/{manifest['model']}")

@@ -6,7 +6,6 @@ appears under `versions/`. A stop at any point therefore leaves the old table or
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -18,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import lookup
 from tillbook.storage import files
+from tillbook.storage.versions import commit_manifest, latest_version, read_manifest
 
 Notes = Mapping[str, Any]
 
@@ -41,14 +41,14 @@ class PublishedTable:
     them how far they have got. Nothing is ever deleted here: see `unused_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_changes: int = 64) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_changes: int = 500) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.max_changes = max_changes
 
     def version(self) -> int:
         """How many writes have taken effect."""
-        return self._current().version
+        return latest_version(self.spark, self.path)
 
     def exists(self) -> bool:
         """Whether anything has been published yet."""
@@ -152,11 +152,7 @@ class PublishedTable:
             raise ValueError(f"{self.path} holds the columns {stored}, not {offered}")
 
     def _current(self) -> _Manifest:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        if not names:
-            return _Manifest()
-        text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
-        return _Manifest(**json.loads(text))
+        return _Manifest(**read_manifest(self.spark, self.path))
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
@@ -168,6 +164,5 @@ class PublishedTable:
         return folder
 
     def _commit(self, manifest: _Manifest) -> PublishedTable:
-        path = f"{self.path}/versions/{manifest.version:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(manifest)))
+        commit_manifest(self.spark, self.path, manifest.version, asdict(manifest))
         return self

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import apply_defaults
+from tillbook.session import with_defaults
 from tillbook.storage.published import Notes, PublishedTable
 
 # Unless the session says otherwise, state is kept on disk and only its changes are uploaded.
@@ -68,15 +68,15 @@ def for_each_batch(
 
     The stream's checkpoint lies in the table's folder, so the two are only ever moved together.
     """
-    apply_defaults(stream.sparkSession, _STATE_SETTINGS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{table.path}/checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(write)
-        .start()
-    )
+    with with_defaults(stream.sparkSession, _STATE_SETTINGS):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{table.path}/checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(write)
+            .start()
+        )
 
 
 def once_per_batch(table: PublishedTable, number: int, write: Callable[[Notes], object]) -> None:
