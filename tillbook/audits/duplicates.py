@@ -6,32 +6,30 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import all_present, is_true
 from tillbook.functions.statuses import is_confirmed, is_incoming
 from tillbook.functions.times import seconds_between
+from tillbook.operators.joins import lookup
 from tillbook.operators.ledger import each_entry_once
 from tillbook.operators.ordered import Frame, Running, running
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.tables import Sources
+from tillbook.storage.workspace import materialize
 
 _ALIKE = ("transactionid", "transactiontype", "amount", "currency", "debitcredit", "merchantid")
 
 
 def repeated_postings(ledger: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Entries that follow an alike one within the gap, each with the first entry of its run."""
-    dated = ledger.where(all_present("transactionid", "createdat"))
-    neighbours = running(
-        each_entry_once(dated, "createdat", *_ALIKE),
+    suspects = _with_lookalikes(ledger.where(all_present("transactionid", "createdat")))
+    ordered = running(
+        each_entry_once(suspects, "createdat", *_ALIKE),
         _ALIKE,
         ["createdat", "id"],
         position=Running(F.sum, F.lit(1)),
         previous=Running(F.max, "createdat", Frame.BEFORE),
-        following=Running(F.min, "createdat", Frame.AFTER),
     )
     repeats = is_true(seconds_between("previous", "createdat") <= max_gap_seconds)
-    is_repeated = seconds_between("createdat", "following") <= max_gap_seconds
-    in_runs = neighbours.where(repeats | is_repeated)
-
     original = Running(F.max, F.when(~repeats, F.struct("position", "id")))
     return (
-        running(in_runs, _ALIKE, ["position"], original=original)
+        running(ordered, _ALIKE, ["position"], original=original)
         .where(repeats)
         .select(
             "id",
@@ -70,3 +68,14 @@ def reused_transaction_hashes(
 ) -> DataFrame:
     """Incoming blockchain transfers that were credited more than once."""
     return reused_hashes(Sources(spark, source_dir).chain_transactions, settings)
+
+
+def _with_lookalikes(entries: DataFrame) -> DataFrame:
+    """The few entries that may be alike with one of another id. They are found by digest."""
+    likeness, identity = F.xxhash64(*_ALIKE), F.xxhash64("id")
+    shared = (
+        entries.groupBy(likeness.alias("likeness"))
+        .agg((F.min(identity) != F.max(identity)).alias("is_shared"))
+        .where("is_shared")
+    )
+    return lookup(entries, materialize(shared), {"likeness": likeness}, "left_semi")

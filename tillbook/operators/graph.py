@@ -46,11 +46,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Both are null for a walk that runs into a loop. Every pass doubles the distance covered. Depths
     have no gaps, so once a pass finishes no walk, all that are left are loops.
     """
-    walks = materialize(
-        pointers.select("node", "target", F.lit(1).cast("long").alias("hops")).withColumn(
-            "ended", F.lit(False)
-        )
-    )
+    unwalked = {"hops": F.lit(1).cast("long"), "ended": F.lit(False)}
+    walks = materialize(pointers.select("node", "target").withColumns(unwalked))
     ended, finished = F.col("ended"), []
     while True:
         ahead = stack([walks, *finished]).select("node", F.struct("*").alias("ahead"))

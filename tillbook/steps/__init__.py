@@ -1,4 +1,4 @@
-"""Each step of the two facts run on its own over a folder of sources.
+"""Each step of the two facts run on its own over a folder of sources, with the default settings.
 
 A step shows what it adds beside the columns that identify a row, so that a surprising figure can be
 traced to the rule that produced it. The rules themselves are in `tillbook.operators`.

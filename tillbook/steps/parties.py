@@ -40,7 +40,7 @@ def join_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exclude_demo_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same without demo clients."""
+    """The movements with their merchant details, without those of demo clients."""
     return merchants.exclude_demo_clients(join_merchants(spark, source_dir))
 
 

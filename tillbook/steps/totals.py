@@ -33,7 +33,7 @@ def reconcile_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rollup_reconciled(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same with the totals counted once per copy, including the unpublished buckets."""
+    """Reconciled rows with ledger totals counted once per fact row, unpublished buckets too."""
     return revenue_fact.rollup_reconciled(reconcile_ledger(spark, source_dir))
 
 
