@@ -13,6 +13,12 @@ from tests.support.tables import write_sources
 from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillbook.storage import files
 
+# Makes a key with a handful of rows count as crowded, and keeps its blocks apart.
+CROWDING = {
+    MAX_GROUP_ROWS_SETTING: "4",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -79,10 +85,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def crowding(configure) -> None:
-    """Makes a key with a handful of rows count as crowded, and keeps its blocks apart."""
-    configure(
-        {MAX_GROUP_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    configure(CROWDING)
 
 
 @pytest.fixture

@@ -1,12 +1,13 @@
 """Graph algorithms on the shapes that are hard for them: long chains, loops and hubs."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
-from tillbook.operators import graph, page_rank
+from tillbook.operators import graph, page_rank, search
 
 
 def link_ends(spark, node_type, links):
@@ -42,16 +43,40 @@ def test_walks_of_any_length_and_into_loops(spark):
     )
 
 
-def test_the_search_follows_directions_and_prefers_the_smaller_origin(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_LEVELS_PER_FOLD", 2)
+def test_the_search_follows_directions_and_prefers_the_smaller_origin(spark):
     links = [("ab", "cd"), ("d", "ea"), ("e", "f"), ("f", "gd"), ("z", "a"), ("b", "h")]
     origins = frame(spark, "node string", [("a",), ("b",), ("b",)])
     assert_rows(
-        graph.nearest_origins(origins, *link_ends(spark, "string", links)),
+        search.nearest_origins(origins, *link_ends(spark, "string", links)),
         zip("abcdhefg", (0, 0, 1, 1, 1, 2, 3, 4), "abaabaaa"),
     )
 
 
+def test_a_deep_search_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(search, "_BREADTH_FIRST_HOPS", 1)
+
+    def chain(*nodes: str):
+        return [([payer], [payee]) for payer, payee in pairwise(nodes)]
+
+    def fresh(name: str, length: int):
+        return [f"{name}:{n}" for n in range(length)]
+
+    links = chain("a", *fresh("long", 1500), "meet", *fresh("tail", 300), "a")
+    links += chain("b", *fresh("short", 40), "fork") + chain("a", *fresh("tied", 40), "fork")
+    links += [(["fork", "unreached"], ["meet", ""]), *chain("x", "y", "z", "x", "meet")]
+
+    expected, level, hops = {}, {"a": "a", "b": "b"}, 0
+    while level:
+        expected |= {node: (node, hops, origin) for node, origin in level.items()}
+        offers = [(level[p], q) for ins, outs in links for p in ins if p in level for q in outs]
+        level = {q: origin for origin, q in sorted(offers, reverse=True) if q not in expected}
+        hops += 1
+
+    origins = frame(spark, "node string", [("a",), ("b",)])
+    found = search.nearest_origins(origins, *link_ends(spark, "string", links))
+    assert_rows(found, expected.values())
+
+
 def test_page_rank_equals_the_power_method_over_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(page_rank, "_EDGES_PER_SLICE", 4)
     draw, size = random.Random(5), 40

@@ -1,30 +1,48 @@
-"""Every job whose result can be stated exactly, against its SQL statement."""
+"""Every job whose result can be stated exactly, against its SQL statement.
+
+A job on small tables mostly waits, so the selected comparisons run ahead in a few threads and each
+test collects the outcome of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.conftest import CROWDING
 from tests.support.compare import assert_matches_sql
 from tillbook.jobs import all_jobs, jobs_of
 from tillbook.specs import spec_files, spec_sql
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in spec_files()]
+CASES = [(name, "awkward") for name in STATED]
+CASES += [(name, "sf0.01") for name in STATED if name not in jobs_of("steps")]
 
 # Ways of running a query that cannot scale, as they are named in a plan.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_on_awkward_rows_with_crowded_keys(spark, awkward_dir, crowding, name):
-    rows = assert_matches_sql(JOBS[name](spark, awkward_dir), spec_sql(name), awkward_dir)
-    assert rows > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, data_dir):
+    crowded = spark.newSession()
+    for key, value in CROWDING.items():
+        crowded.conf.set(key, value)
+    inputs = {"awkward": (crowded, awkward_dir), "sf0.01": (spark, str(data_dir / "sf0.01"))}
+
+    def compare(name: str, tables: str) -> None:
+        session, folder = inputs[tables]
+        result = JOBS[name](session, folder)
+        assert assert_matches_sql(result, spec_sql(name), folder) > 0
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in UNSCALABLE if operator in plan]
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in jobs_of("steps")])
-def test_matches_on_sample_tables_with_a_scalable_plan(spark, data_dir, capsys, name):
-    folder = data_dir / "sf0.01"
-    result = JOBS[name](spark, str(folder))
-    assert assert_matches_sql(result, spec_sql(name), folder) > 0
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_matches_its_sql_with_a_scalable_plan(comparisons, case):
+    comparisons[case].result()

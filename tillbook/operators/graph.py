@@ -4,16 +4,12 @@ Each pass is materialized, so a lost executor costs at most one pass. A node's n
 ever aggregated or joined, never gathered, so hubs do no harm.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, stack
 from tillbook.storage.workspace import materialize
 
-_LEVELS_PER_FOLD = 16
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (`a`, `b`): each `node` and a `component` label shared by linked nodes.
@@ -70,33 +66,6 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
 
 
-def nearest_origins(origins: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Breadth-first search: each reachable `node`, its `hops`, and the smallest nearest `origin`.
-
-    A link leads from each of its `inputs` to each of its `outputs`, both given as (`link`, `node`).
-    The search goes through the link itself, so these pairs are never formed, and while it is
-    narrow both sides are only scanned, not shuffled.
-    """
-    start = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    frontier = materialize(start.distinct())
-    levels = [frontier]
-    for hops in count(1):
-        if frontier.isEmpty():
-            break
-        if len(levels) > _LEVELS_PER_FOLD:
-            levels = [materialize(stack(levels))]
-        entered = lookup(inputs, frontier, ["node"], "inner")
-        links = materialize(entered.groupBy("link").agg(F.min("origin").alias("origin")))
-        reached = lookup(outputs, links, ["link"], "inner")
-        frontier = materialize(
-            lookup(reached, stack(levels), ["node"], "left_anti")
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-        )
-        levels.append(frontier)
-    return stack(levels)
-
-
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with its first neighbour or that one's first, whichever hashes lower."""
     both_ways = edges.union(edges.select("b", "a"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.graph import connected_components, nearest_origins
+from tillbook.operators.graph import connected_components
 from tillbook.operators.joins import having, lookup
 from tillbook.operators.page_rank import page_rank
+from tillbook.operators.search import nearest_origins
 from tillbook.operators.transactions import filter_confirmed_transactions
 from tillbook.operators.wallets import paying_wallets, receiving_wallets, rejected_wallets
 from tillbook.settings import DEFAULTS, Settings
