@@ -8,17 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.awkward import write_awkward_sources
+from tests.support.awkward import CROWDING, write_awkward_sources
 from tests.support.tables import write_sources
-from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillbook.storage import files
 
-# Makes a key with a handful of rows count as crowded, and keeps its blocks apart.
-CROWDING = {
-    MAX_GROUP_ROWS_SETTING: "4",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:

@@ -19,6 +19,10 @@ from tests.support.tables import (
     routes_of,
     write_sources,
 )
+from tillbook.operators.skew import MAX_GROUP_ROWS_SETTING
+
+# Session settings under which a key with a handful of rows is crowded and its blocks stay apart.
+CROWDING = {MAX_GROUP_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 MERCHANTS = ["PM-00CR1"] * 6 + [f"PM-00CR{n}" for n in range(2, 9)]
 MERCHANTS += ["pm-00cr1", "PM-00FI1", "xx-1", "XX-1", "", None]

@@ -23,6 +23,7 @@ from tests.support.tables import (
     transfer,
 )
 from tillbook import Models, Settings
+from tillbook.operators.entry_types import BUCKETS
 
 GROSS = "gross_revenue_in_gbp"
 REFUND_OF_P1 = f"ops#{SHOP}#refund#note#p1"
@@ -240,3 +241,14 @@ def test_corrected_revenue_counts_everything_once(models):
         revenue,
         [("p1", NOON, "payment", SHOP, "Shop", "Till UK", "a, b", 1, 2, 80.0, 4.0, 0.0, 4.0)],
     )
+
+
+def test_without_fan_out_the_fact_totals_what_the_ledger_does(spark, awkward_dir):
+    whole = Models.open(spark, awkward_dir, Settings().corrected())
+    models = whole.with_tables(settlements=whole.sources.settlements.limit(0))
+    fact, entries = models.revenue_fact, models.detailed_entries
+    buckets = [name for name in BUCKETS if name in fact.columns]
+    assert_rows(fact.groupBy().sum(*buckets), entries.groupBy().sum(*buckets))
+    assert_rows(
+        whole.transaction_revenue.groupBy().sum("gross_gbp"), entries.groupBy().sum("gross_gbp")
+    )

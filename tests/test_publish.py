@@ -65,6 +65,14 @@ def test_a_build_follows_changed_sources_and_settings(spark, source_dir, target)
     assert versions(spark, target) == [2, 3]
 
 
+def test_a_republished_payment_fact_makes_the_revenue_fact_stale(spark, source_dir, target):
+    folder = source_dir()
+    build_reporting_models(spark, folder, target)
+    payment_fact(spark, source_dir(payments=[]), target)
+    assert_rows(build_reporting_models(spark, folder, target), TOTALS)
+    assert versions(spark, target) == [3, 2]
+
+
 def test_a_build_names_every_schema_fault_before_it_writes(spark, source_dir, target):
     folder = source_dir()
     pq.write_table(arrow_table("ID string, type int", []), Path(folder, "addresses.parquet"))

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.conftest import CROWDING
+from tests.support.awkward import CROWDING
 from tests.support.compare import assert_matches_sql
 from tillbook.jobs import all_jobs, jobs_of
 from tillbook.specs import spec_files, spec_sql

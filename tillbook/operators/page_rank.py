@@ -27,26 +27,30 @@ def page_rank(
     """
     sides = [inputs.withColumn("pays", F.lit(True)), outputs.withColumn("pays", F.lit(False))]
     ends = materialize(stack(sides).distinct())
-    members = materialize(_assign_roles(ends))
-    edges = materialize(_edges_between_roles(ends, members))
-    scores = _iterate(edges, materialize(_describe_roles(edges)), damping, passes)
-    return lookup(members, scores, ["role"], "inner").select(
-        "node", "in_degree", "out_degree", "score"
+    members = materialize(_digest_ends(ends))
+    roles = materialize(
+        members.groupBy("digest")
+        .agg(F.min("node").alias("example"), F.count("*").alias("nodes"))
+        .withColumn("role", F.monotonically_increasing_id())
     )
+    edges = materialize(_edges_between_roles(ends, roles))
+    scores = _iterate(edges, materialize(_describe_roles(edges)), damping, passes)
+    scored = lookup(members, roles.drop("nodes").join(scores, "role"), ["digest"], "inner")
+    return scored.select("node", "in_degree", "out_degree", "score")
 
 
-def _assign_roles(ends: DataFrame) -> DataFrame:
-    """Each node's `role`: a 128-bit digest of its set of link ends."""
+def _digest_ends(ends: DataFrame) -> DataFrame:
+    """A 128-bit `digest` of each node's set of link ends."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "link", "pays")) for half in (0, 1)]
-    return ends.groupBy("node").agg(F.format_string("%016x%016x", *halves).alias("role"))
+    return ends.groupBy("node").agg(F.concat_ws("-", *map(F.hex, halves)).alias("digest"))
 
 
-def _edges_between_roles(ends: DataFrame, members: DataFrame) -> DataFrame:
+def _edges_between_roles(ends: DataFrame, roles: DataFrame) -> DataFrame:
     """Linked roles: each source node has `payees` there, and each target node has `payers`."""
-    roles = members.groupBy("role").agg(F.min("node").alias("node"), F.count("*").alias("nodes"))
-    role_ends = materialize(lookup(ends, roles, ["node"], "inner"))
+    examples = lookup(ends, roles, {"example": "node"}, "inner")
+    role_ends = materialize(examples.select("link", "role", "nodes", "pays"))
     sources, targets = (
-        role_ends.where(side).select("link", "role", "nodes").toDF("link", name, f"{name}_nodes")
+        role_ends.where(side).drop("pays").toDF("link", name, f"{name}_nodes")
         for name, side in (("source", F.col("pays")), ("target", ~F.col("pays")))
     )
     itself = (F.col("source") == F.col("target")).cast("int")

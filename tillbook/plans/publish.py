@@ -1,7 +1,7 @@
 """Jobs that build the facts and publish them under `<target_dir>/<name of the fact>`."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,8 +117,8 @@ def build_reporting_models(
 ) -> DataFrame:
     """Check the sources, publish both facts in order, and return their monthly control totals.
 
-    Each fact records the source files and settings that it was built from. A rerun, after a stop
-    or otherwise, rebuilds only a fact for which these differ.
+    Each fact records the source files, settings and upstream fact that it was built from. A rerun,
+    after a stop or otherwise, rebuilds only a fact for which these differ.
     """
     models = Models.open(spark, source_dir, settings)
     models.sources.check(MODEL_SOURCES)
@@ -127,9 +127,8 @@ def build_reporting_models(
     payment_table = FactTable(spark, folder, PAYMENT_FACT)
     revenue_table = FactTable(spark, folder, REVENUE_FACT)
     payments = _current_payment_fact(models, payment_table)
-    revenue_table.publish_once(
-        _inputs(models, MODEL_SOURCES), lambda: reconcile_revenue(payments, models.detailed_entries)
-    )
+    inputs = f"{payment_table.stored.version()} {_inputs(models, ['ledger'])}"
+    revenue_table.publish_once(inputs, lambda: reconcile_revenue(payments, models.detailed_entries))
     return stack(table.control_totals() for table in (payment_table, revenue_table))
 
 
@@ -159,6 +158,6 @@ def _current_payment_fact(models: Models, table: FactTable) -> DataFrame:
     return table.publish_once(_inputs(models, PAYMENT_SOURCES), lambda: models.payment_fact)
 
 
-def _inputs(models: Models, tables: tuple[str, ...]) -> str:
+def _inputs(models: Models, tables: Sequence[str]) -> str:
     described = f"{models.sources.fingerprint(tables)} {models.settings!r}"
     return hashlib.sha256(described.encode()).hexdigest()

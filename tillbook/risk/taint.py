@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import token_value
-from tillbook.functions.columns import all_present, or_zero
+from tillbook.functions.columns import all_present, or_zero, ratio
 from tillbook.functions.statuses import is_confirmed, is_test_chain
 from tillbook.operators.joins import having, lacking, lookup, stack
 from tillbook.operators.ordered import Running, running
@@ -47,14 +47,7 @@ def trace_taint(
     Every pass moves the taint that the last one found through one more wallet. It ends when no
     transfer's share grows by more than `tolerance`; with 0 it follows every path to its end.
     """
-    spends = transfers.select(
-        "_id",
-        F.explode("payers").alias("wallet"),
-        "currency",
-        "sent_at",
-        F.lit(False).alias("is_receipt"),
-        (1 / F.size("payers")).alias("part"),
-    )
+    spends = _spends(transfers)
     receipts = materialize(_receipts(transfers, destinations, spends))
     draws = materialize(_draws(lacking(spends, rejected, ["wallet"]), receipts))
 
@@ -99,6 +92,18 @@ def tainted_value_tracing(
     )
 
 
+def _spends(transfers: DataFrame) -> DataFrame:
+    """Each transfer's paying wallets, with the `part` of it that each gave."""
+    return transfers.withColumn("part", ratio(F.lit(1), F.size("payers"))).select(
+        "_id",
+        F.explode("payers").alias("wallet"),
+        "currency",
+        "sent_at",
+        F.lit(False).alias("is_receipt"),
+        "part",
+    )
+
+
 def _receipts(transfers: DataFrame, destinations: DataFrame, spends: DataFrame) -> DataFrame:
     """The `tokens` that each wallet got from each transfer. Change to a payer is no new money."""
     slots = receiving_wallets(destinations).groupBy("_id", "wallet").count()
@@ -126,6 +131,7 @@ def _draws(spends: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def _pass_on(found: DataFrame, receipts: DataFrame, draws: DataFrame) -> DataFrame:
+    """The `share` that the found taint adds to the later transfers of the wallets that got it."""
     tainted = lookup(receipts, found, ["_id"], "inner")
     tainted = materialize(tainted.withColumn("tokens", F.col("tokens") * F.col("share")))
     exposed = _received_before(having(draws, tainted, _POOL), tainted)
