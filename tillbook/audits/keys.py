@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_present
-from tillbook.operators.joins import lacking, lookup, stack
+from tillbook.operators.joins import stack
 from tillbook.operators.merchants import (
     join_client_names,
     join_legal_entities,
@@ -62,16 +62,24 @@ def key_faults(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def orphans(values: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """The non-null values that no parent holds, with their counts. Both have one column."""
-    counts = values.toDF("orphan_value").dropna().groupBy("orphan_value").count()
-    unmatched = lacking(counts, parent_keys.toDF("orphan_value"), ["orphan_value"])
-    return unmatched.withColumnRenamed("count", "row_count")
+    sides = [
+        rows.toDF("orphan_value").withColumn("is_parent", F.lit(is_parent))
+        for rows, is_parent in ((values, False), (parent_keys, True))
+    ]
+    return (
+        stack(sides)
+        .groupBy("orphan_value")
+        .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
+        .where(F.isnotnull("orphan_value") & ~F.col("has_parent"))
+        .drop("has_parent")
+    )
 
 
 def fanout(movement_keys: DataFrame, lookup_keys: DataFrame) -> DataFrame:
     """The keys that movements hold and a lookup holds twice or more. Both have one column."""
     matches = lookup_keys.toDF("key_value").groupBy("key_value").agg(F.count("*").alias("matches"))
     held = movement_keys.toDF("key_value").groupBy("key_value").agg(F.count("*").alias("movements"))
-    multiplied = lookup(matches.where(F.col("matches") > 1), held, ["key_value"], "inner")
+    multiplied = matches.where(F.col("matches") > 1).join(held, "key_value")
     return multiplied.withColumn("extra_rows", F.col("movements") * (F.col("matches") - 1))
 
 

@@ -51,7 +51,7 @@ def wallet_lookup_faults(
     """The rolled-up transactions whose reported wallet is missing or not their first one."""
     counted = filter_linked_transactions(filter_confirmed_transactions(transactions, settings))
     reported = destinations.withColumnRenamed("address", "reported_wallet")
-    per_parent = destinations.groupBy("_sdc_source_key__id").agg(
+    per_parent = destinations.groupBy(F.col("_sdc_source_key__id").alias("_id")).agg(
         F.count("*").alias("destination_count"),
         F.max(F.when(F.col("_sdc_level_0_id") == 0, F.col("address"))).alias("first_wallet"),
     )
@@ -63,7 +63,7 @@ def wallet_lookup_faults(
     )
     return (
         join_destinations(counted, reported.withColumn("has_position", F.lit(True)))
-        .transform(lookup, per_parent, {"_sdc_source_key__id": "_id"})
+        .join(per_parent, "_id", "left")
         .fillna({"destination_count": 0})
         .select(
             "_id",

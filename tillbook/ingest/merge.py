@@ -29,7 +29,8 @@ def winning_documents(documents: DataFrame, stored: DataFrame, *columns: str) ->
     versions = stored.select("_id", F.struct(*_VERSION).alias("stored"))
     is_new = F.isnull("stored")
     return (
-        lookup(latest_versions(documents, *_VERSION, *columns), versions, ["_id"])
+        latest_versions(documents, *_VERSION, *columns)
+        .join(versions, "_id", "left")
         .where(is_new | (F.struct(*_VERSION) > F.col("stored")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
         .drop("stored")

@@ -26,7 +26,8 @@ def lookup(
 
     The keys are always compared null-safely. That is a different partitioning from the one that an
     aggregation on the same key leaves behind or needs, so the join gets shuffles of its own and
-    stays splittable, instead of being fused with the aggregation around one hot partition.
+    stays splittable, instead of being fused with the aggregation around one hot partition. Where
+    neither side can repeat a key much, a plain `join` saves those shuffles.
     """
     keys = on if isinstance(on, Mapping) else {name: name for name in on}
     hidden = {name: f"_lookup_{name}" for name in keys}

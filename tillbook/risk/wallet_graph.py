@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.graph import connected_components
-from tillbook.operators.joins import having, lookup
+from tillbook.operators.joins import lookup
 from tillbook.operators.page_rank import page_rank
 from tillbook.operators.search import nearest_origins
 from tillbook.operators.transactions import filter_confirmed_transactions
@@ -48,9 +48,10 @@ def flow_centrality(
 ) -> DataFrame:
     """Degrees and PageRank of each wallet in the graph of who has paid whom at least once."""
     confirmed = filter_confirmed_transactions(transactions, settings)
+    payees = receiving_wallets(destinations).join(confirmed, "_id", "left_semi")
     ranks = page_rank(
         inputs=paying_wallets(confirmed, "_id").toDF("link", "node"),
-        outputs=having(receiving_wallets(destinations), confirmed, ["_id"]).toDF("link", "node"),
+        outputs=payees.toDF("link", "node"),
     )
     return ranks.withColumnRenamed("node", "wallet")
 
