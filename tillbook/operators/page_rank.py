@@ -86,10 +86,13 @@ def _iterate(edges: DataFrame, roles: DataFrame, damping: float, passes: int) ->
     if not size:
         return scores
 
+    # Adaptive execution does not shrink the partitioning of a cached table, so it is sized here.
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, 1 + edges.count() // _EDGES_PER_SLICE)
     sliced = (
         lookup(edges, roles, {"role": "source"}, "inner")
         .select("source", F.pmod(F.xxhash64("target"), "slices").alias("slice"), "target", "payers")
-        .repartition("source", "slice")
+        .repartition(partitions, "source", "slice")
         .sortWithinPartitions("source", "slice")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

@@ -4,6 +4,10 @@ An entry may be delivered again, or meet its payment, after any length of time.
 set no watermark, and their state on disk grows by one small row per id.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +56,7 @@ def stream_daily_revenue(
     days = (
         classify_entries(sources.stream("ledger", pace.files_per_batch), rates, settings)
         .select("id", "merchantid", "createdat", "amount_gbp", "gross_gbp", "cost_gbp")
-        .dropDuplicates(["id"])
+        .transform(_first_deliveries)
         .groupBy("merchantid", day_of("createdat").alias("day"))
         .agg(
             F.count("*").alias("entries"),
@@ -79,7 +83,7 @@ def stream_ledger_matching(
     entries = (
         keep_in_scope(sources.stream("ledger", pace.files_per_batch), settings)
         .select("id", "transactionid", "createdat")
-        .dropDuplicates(["id"])
+        .transform(_first_deliveries)
         .select("transactionid", F.lit(1), "createdat")
         .toDF("transactionid", "entries", "ledger_at")
     )
@@ -104,3 +108,17 @@ def stream_ledger_matching(
 def _movements(sources: Sources, pace: Pace, settings: Settings) -> DataFrame:
     streams = (sources.stream(name, pace.files_per_batch) for name in ("settlements", "payments"))
     return union_movements(*streams, settings)
+
+
+def _first_deliveries(entries: DataFrame) -> DataFrame:
+    """Each entry `id` of a stream once.
+
+    A stream's `dropDuplicates` shuffles every row, so all copies of an entry would meet in one
+    task. Those that are read together are dropped before the shuffle.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["id"]), batch["id"]))
+
+    return entries.mapInArrow(without_copies, entries.schema).dropDuplicates(["id"])
