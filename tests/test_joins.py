@@ -66,6 +66,19 @@ def test_one_rate_join_prices_the_whole_payment_fact(spark, data_dir, configure,
     assert plan.count("fx_rates.parquet") == 1
 
 
+def test_movements_are_never_planned_to_be_shuffled_by_merchant(spark, data_dir, capsys):
+    Models.open(spark, data_dir / "sf0.001").transaction_revenue.explain()
+    assert "hashpartitioning(coalesce(merchantid" not in capsys.readouterr().out
+
+
+def test_entries_that_name_no_merchant_are_spread_if_shuffled(spark, data_dir, crowding, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = Models.open(spark, data_dir / "sf0.01").detailed_entries
+    tasks = entries.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("merchantname"))
+    sizes = [row[1] for row in tasks.collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, data_dir, configure, final_plan):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "Broadcast" not in final_plan(Models.open(spark, data_dir / "sf0.001").revenue_fact)

@@ -122,16 +122,16 @@ def lookup_adjustment_merchant(ledger: DataFrame, merchants: DataFrame) -> DataF
 
     A repeated merchant id stops the job if an adjustment needs it, instead of multiplying money.
     """
-    names = merchants.groupBy("id", F.lit(0).alias("salt")).agg(
+    names = merchants.groupBy("id").agg(
         F.max("merchantname").alias("merchantname"), F.count("*").alias("_merchants")
     )
-    named = F.when(remarks.is_adjustment(), remarks.named_merchant())
-    # Most entries name nobody. Should the join need a shuffle, the salt keeps them apart.
-    salt = F.when(remarks.is_adjustment(), 0).otherwise(F.hash("id"))
+    is_adjustment, named = remarks.is_adjustment(), remarks.named_merchant()
+    # Most entries name nobody. Should the join need a shuffle, their own ids keep them apart.
+    found = lookup(ledger, names, {"id": F.when(is_adjustment, named).otherwise(F.col("id"))})
+
     ambiguous = F.raise_error(F.concat(F.lit("more than one merchant with the id "), named))
     name = F.when(F.col("_merchants") > 1, ambiguous).otherwise(F.col("merchantname"))
-    found = lookup(ledger, names, {"id": named, "salt": salt})
-    return found.withColumn("merchantname", name).drop("_merchants")
+    return found.withColumn("merchantname", F.when(is_adjustment, name)).drop("_merchants")
 
 
 def bucket_ledger_amounts(entries: DataFrame) -> DataFrame:

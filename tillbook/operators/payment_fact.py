@@ -30,9 +30,8 @@ def enrich_movements(
 ) -> DataFrame:
     """The payment fact: one row per movement, per roll-up row and per dimension row that it meets.
 
-    The roll-up is joined first. It is the only side that grows with the movements, and by the time
-    it is shuffled Spark has measured the merchant dimension and can broadcast it. A roll-up of
-    marks alone gives the same rows without hashes and wallets.
+    The roll-up is the only side that needs a shuffle, so it is joined before the merchant's routes
+    multiply the rows. A roll-up of marks alone gives the same rows without hashes and wallets.
     """
     return (
         movements.transform(join_transaction_rollup, rollup)

@@ -15,6 +15,7 @@ from tillbook.operators.revenue_fact import reconcile_revenue, revenue_per_trans
 from tillbook.operators.transactions import rollup_marks, rollup_transactions
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.tables import Sources
+from tillbook.storage.workspace import materialize
 
 
 class Models:
@@ -102,5 +103,7 @@ class Models:
         return revenue_per_transaction(corrected.lean_payment_fact, corrected.entries)
 
     def _enriched(self, rollup: DataFrame) -> DataFrame:
-        dimension = self.merchant_dimension
+        # Spark overestimates a chain of joins. Measured, the dimension is broadcast from the start,
+        # and the movements are not shuffled by merchant while Spark finds that out.
+        dimension = materialize(self.merchant_dimension)
         return enrich_movements(self.movements, rollup, dimension, self.rates, self.settings)

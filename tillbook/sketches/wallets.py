@@ -61,6 +61,7 @@ def frequent_wallets(paid_in: DataFrame, share: float) -> DataFrame:
     sketch = F.call_function("approx_top_k_accumulate", "wallet", F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
     leaders = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
+    # Grouped by a constant, so that no wallets give no row instead of a merge of no sketches.
     return (
         in_lanes(paying_wallets(paid_in))
         .groupBy("lane")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import merchants
 from tillbook.plans.models import Models
+from tillbook.storage.workspace import materialize
 
 
 def join_routes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,6 +46,6 @@ def exclude_demo_clients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _per_movement(models: Models, details: DataFrame, *columns: str) -> DataFrame:
-    dimension = details.withColumnRenamed("id", "merchantid")
+    dimension = materialize(details.withColumnRenamed("id", "merchantid"))
     joined = merchants.join_merchants(models.movements, dimension)
     return joined.select("id", "merchantid", *columns)
