@@ -74,7 +74,8 @@ def test_words_that_are_used_alike_get_alike_vectors(spark):
 def test_the_network_learns_what_no_line_separates():
     inputs = np.random.default_rng(11).normal(size=(3000, 2))
     labels = (inputs[:, 0] * inputs[:, 1] > 0).astype(int)
-    predicted = fit_network(inputs[:2500], labels[:2500]).probabilities(inputs[2500:]) > 0.5
+    network = fit_network(inputs[:2500], labels[:2500], parts=[1, 1])
+    predicted = network.probabilities(inputs[2500:]) > 0.5
     assert (predicted == labels[2500:]).mean() > 0.9
 
 

@@ -1,14 +1,15 @@
 """A two-layer network for a yes-or-no label, calibrated by temperature (Guo and others, 2017)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 _STEPS = 1500
 _BATCH = 128
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.1
 _MOMENTUM = 0.9
-_PENALTY = 10.0
+_PENALTY = 1.0
 _CALIBRATION_SHARE = 5
 _TEMPERATURES = np.geomspace(0.25, 8, 201)
 
@@ -31,14 +32,17 @@ class Network:
         return _sigmoid(self.logits(inputs) / self.temperature)
 
 
-def fit_network(inputs: np.ndarray, labels: np.ndarray, hidden: int = 24, seed: int = 0) -> Network:
+def fit_network(
+    inputs: np.ndarray, labels: np.ndarray, parts: Sequence[int], hidden: int = 24, seed: int = 0
+) -> Network:
     """Train on four fifths of each label's rows, and choose the temperature on the others.
 
-    With no rows the network says 0.5 to everything.
+    The inputs come in `parts` of so many columns. Each part is scaled to the same total variance,
+    so that a long one does not drown the others. With no rows the network says 0.5 to everything.
     """
     width = inputs.shape[1]
     random = np.random.default_rng(seed)
-    first_layer = random.normal(scale=0.3 / np.sqrt(width), size=(width, hidden))
+    first_layer = random.normal(scale=1 / np.sqrt(width), size=(width, hidden))
     weights = (first_layer, np.zeros(hidden), np.zeros(hidden), np.zeros(1))
     if not len(labels):
         return Network(np.zeros(width), np.ones(width), weights)
@@ -47,7 +51,8 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray, hidden: int = 24, seed:
     for label in (0, 1):
         aside[np.flatnonzero(labels == label)[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
     taught = inputs[~aside]
-    network = Network(taught.mean(axis=0), np.maximum(taught.std(axis=0), 1e-3), weights)
+    spread = np.maximum(taught.std(axis=0), 1e-3) * np.sqrt(np.repeat(parts, parts))
+    network = Network(taught.mean(axis=0), spread, weights)
     _descend(weights, (taught - network.centre) / network.spread, labels[~aside], random)
     temperature = best_temperature(network.logits(inputs[aside]), labels[aside])
     return replace(network, temperature=temperature)
@@ -78,7 +83,7 @@ def _descend(
 ) -> None:
     """Lower the log loss in place, by minibatch descent with momentum and a weight penalty."""
     first_layer, _, second_layer, _ = weights
-    decay = _PENALTY / (len(labels) + 200)
+    decay = _PENALTY / (len(labels) + _BATCH)
     speeds = [np.zeros_like(part) for part in weights]
     for step in range(_STEPS):
         rows = random.integers(len(labels), size=_BATCH)
@@ -94,4 +99,4 @@ def _descend(
         for part, speed, gradient in zip(weights, speeds, gradients):
             speed *= _MOMENTUM
             speed += gradient
-            part -= _LEARNING_RATE * 2 * (1 - step / _STEPS) * speed
+            part -= _LEARNING_RATE * (1 - step / _STEPS) * speed

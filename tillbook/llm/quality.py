@@ -69,5 +69,6 @@ def train_quality_model(
 
     pooled = annotate(texts, "text", pool, "pool array<double>", ["doc_id", "quality"])
     examples = pooled.toArrow().sort_by("doc_id")
-    inputs = flat_values(examples["pool"]).reshape(-1, words.pooled_size)
-    return QualityModel(words, fit_network(inputs, examples["quality"].to_numpy()))
+    inputs = flat_values(examples["pool"]).reshape(-1, sum(words.pool_parts))
+    network = fit_network(inputs, examples["quality"].to_numpy(), words.pool_parts)
+    return QualityModel(words, network)

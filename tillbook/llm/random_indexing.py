@@ -23,6 +23,8 @@ _KIND_COUNT = len(_BYTE_KINDS) + 2
 _LENGTH_STEPS = (3, 6, 10, 16, 32)
 _SHAPES = _KIND_COUNT**2 * (len(_LENGTH_STEPS) + 1)
 _WORDS_AT_ONCE = 4096
+_LAGS = (1, 2)
+_ALIKE = 0.99
 
 
 def _byte_kinds() -> np.ndarray:
@@ -44,29 +46,36 @@ class WordVectors:
     vectors: np.ndarray
 
     @property
-    def pooled_size(self) -> int:
-        """How many numbers `pool` gives for a text."""
-        return 2 * self.vectors.shape[1] + 2
+    def pool_parts(self) -> list[int]:
+        """How many numbers each part of a pool has."""
+        return [self.vectors.shape[1]] * 2 + [1] * (1 + 2 * len(_LAGS))
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """For each text: the mean and the deviation of all its words' vectors, the length of that
-        mean, and the mean cosine of neighbouring words. All are zero if it has no words."""
+        """A row for each text that sums up all its words' vectors; zeros if it has no words.
+
+        The parts are their mean, their deviation, the length of the mean, and for each lag the mean
+        cosine of words that far apart and the share of those that are all but equal.
+        """
         words = Words.of(texts, AS_WRITTEN)
         entries = _entries(words, self.vocabulary)
         sums = np.zeros((2, len(texts), self.vectors.shape[1]))
-        likeness = np.zeros((len(texts), 1))
+        cosines = np.zeros((len(_LAGS), len(entries)), np.float32)
         for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
             for at in range(start, end, _WORDS_AT_ONCE):
-                with_next = self.vectors.take(entries[at : min(at + _WORDS_AT_ONCE + 1, end)], 0)
-                vectors = with_next[:_WORDS_AT_ONCE]
+                ahead = self.vectors.take(entries[at:end][: _WORDS_AT_ONCE + max(_LAGS)], axis=0)
+                vectors = ahead[:_WORDS_AT_ONCE]
                 sums[0, text] += np.einsum("wd->d", vectors)
                 sums[1, text] += np.einsum("wd,wd->d", vectors, vectors)
-                likeness[text] += np.einsum("wd,wd->", with_next[1:], with_next[:-1])
-        counts = np.maximum(np.diff(words.bounds), 1)[:, None]
-        means, squares = sums / counts
+                for row, lag in zip(cosines, _LAGS):
+                    products = np.einsum("wd,wd->w", ahead[lag:], ahead[:-lag])
+                    row[at : at + len(products)] = products
+
+        counts, owners = np.maximum(np.diff(words.bounds), 1), owners_of(words.bounds)
+        means, squares = sums / counts[:, None]
         deviations = np.sqrt(np.maximum(squares - means**2, 0))
-        lengths = np.linalg.norm(means, axis=1, keepdims=True)
-        return np.hstack([means, deviations, lengths, likeness / counts])
+        pair_figures = np.vstack([cosines, cosines > _ALIKE])
+        likeness = [np.bincount(owners, row, len(texts)) / counts for row in pair_figures]
+        return np.column_stack([means, deviations, np.linalg.norm(means, axis=1), *likeness])
 
 
 def learn_word_vectors(
