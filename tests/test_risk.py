@@ -1,14 +1,15 @@
-"""Account velocity by hand, taint against a replay in Python, and planted unusual payments."""
+"""Account velocity by hand, taint by hand and by its laws, and planted unusual payments."""
 
 import random
-from collections import defaultdict
+from collections import Counter
+from fractions import Fraction
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.tables import destinations_of, later, payment, transfer
+from tests.support.tables import destinations_of, entry, later, payment, transfer
 from tillbook.risk.anomalies import unusual_payments
+from tillbook.risk.fees import fee_outliers
 from tillbook.risk.taint import tainted_value_tracing
 from tillbook.risk.velocity import account_velocity
 
@@ -34,80 +35,89 @@ def test_the_window_leaves_out_what_is_exactly_a_day_old(spark, source_dir):
     )
 
 
-def test_taint_moves_forward_in_time_and_thins_out(spark, source_dir):
+def test_fees_exactly_at_the_limits_are_no_outliers(spark, source_dir):
+    fees = {"none": None, "half": "8", "low": "12", "high": "20", "half again": "24", "double": "32"}
+    payments = [payment(id, sourceamount="128") for id in fees] + [payment("alone", merchantid="new")]
+    ledger = [entry(id, amount=fee, transactionid=id) for id, fee in fees.items() if fee] * 2
+    found = fee_outliers(spark, source_dir(payments=payments, ledger=ledger))
+    expected = [("none", 0.125, -16.0, "under"), ("double", 0.125, 16.0, "over")]
+    assert_rows(found.select("id", "usual_rate", "gap", "verdict"), expected)
+
+
+def traced(spark, source_dir, moves, **options):
+    """Trace (payers, payees, tokens) by name, in this order. The wallet "bad" is rejected."""
+    transfers = [transfer("refused", state="rejected", sources=["bad"])]
+    for minute, (id, (payers, _, tokens, *token)) in enumerate(moves.items()):
+        when = {"minedtimestamp": later(minutes=minute), "direction": "outgoing"}
+        amount = {"amount": str(tokens), "decimals": 0, "currency": token[0] if token else "USD"}
+        transfers.append(transfer(id, sources=payers, **amount, **when))
+    wallets = [row for id, move in moves.items() for row in destinations_of(id, *move[1])]
+    folder = source_dir(chain_transactions=transfers, destinations=wallets)
+    found = tainted_value_tracing(spark, folder, **options)
+    return found.select("_id", "tainted_share", "tainted_gbp", "hops")
+
+
+def test_taint_moves_forward_thins_out_and_leaves_with_the_tokens(spark, source_dir):
     moves = {
         "too early": (["mixer"], ["out"], 10),
         "dirty": (["bad"], ["mixer", "bad"], 50),
         "clean": (["good"], ["mixer"], 75),
         "mixed": (["mixer"], ["next"], 40),
-        "halved": (["next", "good", None, "next"], ["mixer"], 100),
-        "looped": (["mixer"], ["out"], 10),
+        "beyond the pool": (["next", "good", None, "next"], ["mixer"], 100),
+        "looped": (["mixer"], ["out"], 16),
+        "other token": (["mixer"], ["out"], 10, "EUR"),
+        "clean first": (["good"], ["a"], 9900),
+        "clean spent": (["a"], ["out"], 9900),
+        "dirty second": (["bad"], ["a", "b"], 200),
+        "all dirty": (["a", "b"], ["out"], 200),
+        "clean second": (["good"], ["b"], 100),
+        "all clean": (["b"], ["out"], 100),
+        "a drop": (["bad"], ["sea"], 50_000),
+        "the sea": (["good"], ["sea"], 10**9),
+        "once": (["sea"], ["bay"], 10**9),
+        "twice": (["bay"], ["out"], 10**9),
     }
-    transfers = [transfer("refused", state="rejected", sources=["bad"])]
-    for minute, (id, (payers, _, tokens)) in enumerate(moves.items()):
-        when = {"minedtimestamp": later(minutes=minute), "direction": "outgoing"}
-        transfers.append(transfer(id, sources=payers, amount=str(tokens), decimals=0, **when))
-    transfers.append({**transfers[-1], "_id": "other token", "currency": "EUR"})
-    wallets = [row for id, (_, payees, _) in moves.items() for row in destinations_of(id, *payees)]
-
-    folder = source_dir(chain_transactions=transfers, destinations=wallets)
-    assert_rows(
-        tainted_value_tracing(spark, folder).select("_id", "tainted_share", "tainted_gbp", "hops"),
-        [
-            ("too early", 0.0, 0.0, None),
-            ("dirty", 1.0, 40.0, 0),
-            ("clean", 0.0, 0.0, None),
-            ("mixed", 0.25, 8.0, 1),
-            ("halved", 0.125, 10.0, 2),
-            ("looped", 0.1875, 1.5, 1),
-            ("other token", 0.0, 0.0, None),
-        ],
-    )
+    diluted = 50_000 / (10**9 + 50_000)
+    tainted = {
+        "dirty": (1.0, 40.0, 0),
+        "mixed": (0.25, 8.0, 1),
+        "beyond the pool": (0.1, 8.0, 2),
+        "looped": (25 / 160, 2.0, 1),
+        "dirty second": (1.0, 160.0, 0),
+        "all dirty": (1.0, 160.0, 1),
+        "a drop": (1.0, 40_000.0, 0),
+        "once": (diluted, 8e8 * diluted, 1),
+        "twice": (diluted, 8e8 * diluted, 2),
+    }
+    expected = [(id, *tainted.get(id, (0.0, 0.0, None))) for id in moves]
+    assert_rows(traced(spark, source_dir, moves), expected)
 
 
-def replay_taint(folder) -> dict[str, float]:
-    """The tainted share of each outgoing transfer, from one walk through them all in time order."""
-    transfers = pq.read_table(f"{folder}/chain_transactions.parquet").to_pylist()
-    payees, instants, rejected = defaultdict(list), defaultdict(list), set()
-    for row in pq.read_table(f"{folder}/destinations.parquet").to_pylist():
-        payees[row["_sdc_source_key__id"]].append(row["address"])
-    for row in transfers:
-        row["payers"] = set(row["sources"] or ()) - {None}
-        row["token"] = None if row["currency"] is None else row["currency"].upper()
-        if (row["state"], row["direction"]) == ("rejected", "incoming"):
-            rejected |= row["payers"]
-        if row["state"] == "confirmed" and not (row["istestnet"] or row["issandbox"]):
-            instants[str(row["minedtimestamp"] or row["createdat"] or "")].append(row)
-
-    received, tainted, shares = defaultdict(float), defaultdict(float), {}
-    for instant, rows in sorted(instants.items()):
-        for row in rows:
-            pools = [(wallet, row["token"]) for wallet in row["payers"]]
-            mixes = [1 if p[0] in rejected else tainted[p] / (received[p] or 1) for p in pools]
-            shares[row["_id"]] = sum(mixes) / (len(mixes) or 1)
-        for row in rows:
-            readable = (row["amount"] or "").isdigit() and row["decimals"] in range(19)
-            tokens = int(row["amount"]) / 10 ** row["decimals"] if readable else 0
-            if instant and row["token"] is not None and tokens < 1e18:
-                part = tokens / (len(payees[row["_id"]]) or 1)
-                for wallet in payees[row["_id"]]:
-                    if wallet not in row["payers"]:
-                        received[wallet, row["token"]] += part
-                        tainted[wallet, row["token"]] += part * shares[row["_id"]]
-    outgoing = {row["_id"] for row in transfers if row["direction"] == "outgoing"}
-    return {id: share for id, share in shares.items() if id in outgoing}
-
-
-def test_taint_followed_to_its_end_equals_the_replay(spark, awkward_dir, crowding):
-    traced = tainted_value_tracing(spark, awkward_dir, tolerance=0.0)
-    assert_rows(traced.select("_id", "tainted_share"), replay_taint(awkward_dir).items())
-
-
-def test_the_default_tolerance_loses_next_to_nothing(spark, data_dir):
-    exact = replay_taint(data_dir / "sf0.01")
-    traced = tainted_value_tracing(spark, data_dir / "sf0.01").select("_id", "tainted_share")
-    assert max(exact.values()) > 0.01
-    assert dict(traced.collect()) == pytest.approx(exact, abs=1e-3)
+def test_taint_is_exact_and_conserved_across_time_slices(spark, source_dir, crowding):
+    draw, wallets = random.Random(3), ["bad", "hub", "hub", *"abcdefgh"]
+    moves = {
+        f"x{number}": ([draw.choice(wallets)], draw.choices(wallets, k=2), draw.randint(1, 100))
+        for number in range(200)
+    }
+    shares = {row[0]: row[1] for row in traced(spark, source_dir, moves, slice_legs=120).collect()}
+
+    held, dirty, kept_taint = Counter(), Counter(), Counter()
+    for id, ([payer], payees, tokens) in moves.items():
+        taken = min(tokens, held[payer])
+        sent = tokens if payer == "bad" else dirty[payer] * taken / (held[payer] or 1)
+        assert shares[id] == pytest.approx(sent / tokens, abs=1e-12)
+        held[payer], dirty[payer] = held[payer] - taken, dirty[payer] - sent
+        kept_taint[payer] -= shares[id] * tokens
+        assert payer == "bad" or kept_taint[payer] > -1e-9
+        for payee in payees:
+            held[payee] += Fraction(tokens, 2)
+            dirty[payee] += Fraction(sent) / 2
+            kept_taint[payee] += shares[id] * tokens / 2
+    assert sum(0 < share < 1 for share in shares.values()) > 100
+
+
+def test_without_a_rejected_payer_everything_is_clean(spark, source_dir):
+    assert_rows(traced(spark, source_dir, {"x": (["a"], ["b"], 1)}), [("x", 0.0, 0.0, None)])
 
 
 def test_planted_oddities_lead_the_review_queue(spark, source_dir):

@@ -1,28 +1,78 @@
 """How much of each payout's value traces back to wallets whose deposits were rejected.
 
 This is the proportional ("haircut") rule. Whatever a rejected wallet sends is wholly tainted. Any
-other wallet sends a token in the mix in which it had received that token until then, so taint moves
-only forward in time and thins out where it meets clean funds. The tables hold no amounts per
-wallet, so a transfer's payers are taken to give equal parts, and its destinations to get them.
+other wallet keeps a pool of each token, and a spend takes its part of both the tainted and the clean
+tokens in it, so taint moves only forward in time and never grows. What a wallet spends beyond its
+pool came from outside and is clean. A transfer's payers give equal parts and its destinations get
+them. Transfers of one instant go in the order of their ids.
+
+Pools that no transfer connects are independent networks, and only those that a rejected wallet pays
+into are replayed. A network's history is cut into time slices that fit a task. The slices are swept
+in order, all networks side by side, and each hands its pools on to the next.
 """
 
+from collections import defaultdict
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.functions.amounts import token_value
 from tillbook.functions.columns import all_present, or_zero, ratio
 from tillbook.functions.statuses import is_confirmed, is_test_chain
-from tillbook.operators.joins import having, lacking, lookup, stack
+from tillbook.operators.graph import connected_components
+from tillbook.operators.joins import having, lookup, stack
 from tillbook.operators.ordered import Running, running
 from tillbook.operators.rates import with_latest_rate
 from tillbook.operators.wallets import distinct_sources, receiving_wallets, rejected_wallets
 from tillbook.plans.models import Models
 from tillbook.settings import DEFAULTS, Settings
+from tillbook.storage.shipping import ship_code
 from tillbook.storage.workspace import materialize
 
-_POOL = ("wallet", "currency")
-# At one instant a wallet spends before it receives, so no transfer can fund itself.
-_EVENT_ORDER = ("sent_at", "is_receipt", "_id")
+# A replayed slice gives a row for each tainted transfer, and one for each pool that is not empty.
+_REPLAYED = pa.schema(
+    {
+        "_id": pa.string(),
+        "tainted_share": pa.float64(),
+        "network": pa.string(),
+        "pool": pa.string(),
+        "tokens": pa.float64(),
+        "tainted": pa.float64(),
+        "hops": pa.int32(),
+    }
+)
+
+
+@dataclass(slots=True)
+class _Pool:
+    """A wallet's holding of one token. `hops` is None while none of it is tainted."""
+
+    tokens: float = 0.0
+    tainted: float = 0.0
+    hops: int | None = None
+
+    def spend(self, tokens: float) -> tuple[float, int | None]:
+        """Take the tokens out, and return their tainted share and its hops."""
+        drawn_from = max(self.tokens, tokens)
+        spent = (self.tainted / drawn_from if drawn_from else 0.0), self.hops
+        if tokens >= self.tokens:
+            self.tokens, self.tainted, self.hops = 0.0, 0.0, None
+        else:
+            self.tainted *= (self.tokens - tokens) / self.tokens
+            self.tokens -= tokens
+        return spent
+
+    def receive(self, tokens: float, share: float, hops: int | None) -> None:
+        """Add tokens from a transfer with that tainted share."""
+        self.tokens += tokens
+        if tokens * share:
+            self.tainted += tokens * share
+            self.hops = min(hops + 1, self.hops or hops + 1)
 
 
 def real_transfers(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,31 +90,25 @@ def real_transfers(transactions: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 
 def trace_taint(
-    transfers: DataFrame, destinations: DataFrame, rejected: DataFrame, tolerance: float
+    transfers: DataFrame, destinations: DataFrame, rejected: DataFrame, slice_legs: int
 ) -> DataFrame:
     """Each tainted transfer's `tainted_share`, and its fewest `hops` from a rejected wallet.
 
-    Every pass moves the taint that the last one found through one more wallet. It ends when no
-    transfer's share grows by more than `tolerance`; with 0 it follows every path to its end.
+    A slice has about `slice_legs` spends and receipts. The result does not depend on that.
     """
-    spends = _spends(transfers)
-    receipts = materialize(_receipts(transfers, destinations, spends))
-    draws = materialize(_draws(lacking(spends, rejected, ["wallet"]), receipts))
-
-    found = having(spends, rejected, ["wallet"]).groupBy("_id").agg(F.sum("part").alias("share"))
-    layers = [materialize(found)]
-    while not layers[-1].where(F.col("share") > tolerance).isEmpty():
-        layers.append(materialize(_pass_on(layers[-1], receipts, draws)))
-    return (
-        stack(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
-        .groupBy("_id")
-        .agg(F.least(F.sum("share"), F.lit(1.0)), F.min("hops"))
-        .toDF("_id", "tainted_share", "hops")
-    )
+    ship_code(transfers.sparkSession)
+    legs = _in_slices(materialize(_legs(transfers, destinations, rejected)), slice_legs)
+    schema = from_arrow_schema(_REPLAYED)
+    replayed = [transfers.sparkSession.createDataFrame(_REPLAYED.empty_table())]
+    for number in range((legs.agg(F.max("slice")).first()[0] or 0) + 1):
+        pools = replayed[-1].where(F.isnotnull("pool")).groupBy("network")
+        current = legs.where(F.col("slice") == number).groupBy("network")
+        replayed.append(materialize(current.cogroup(pools).applyInArrow(_replay, schema)))
+    return stack(replayed).where(F.isnotnull("_id")).select("_id", "tainted_share", "hops")
 
 
 def tainted_value_tracing(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, tolerance: float = 1e-4
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, slice_legs: int = 500_000
 ) -> DataFrame:
     """Estimate the share and the GBP value of each outgoing transfer that is tainted.
 
@@ -74,7 +118,7 @@ def tainted_value_tracing(
     transactions = models.sources.chain_transactions
     transfers = materialize(real_transfers(transactions, settings))
     rejected = materialize(rejected_wallets(transactions))
-    taint = trace_taint(transfers, models.sources.destinations, rejected, tolerance)
+    taint = trace_taint(transfers, models.sources.destinations, rejected, slice_legs)
 
     payouts = transfers.where(F.col("direction") == "outgoing")
     payouts = with_latest_rate(lookup(payouts, taint, ["_id"]), models.rates, "currency", "sent_at")
@@ -92,54 +136,76 @@ def tainted_value_tracing(
     )
 
 
-def _spends(transfers: DataFrame) -> DataFrame:
-    """Each transfer's paying wallets, with the `part` of it that each gave."""
-    return transfers.withColumn("part", ratio(F.lit(1), F.size("payers"))).select(
-        "_id",
-        F.explode("payers").alias("wallet"),
-        "currency",
-        "sent_at",
-        F.lit(False).alias("is_receipt"),
-        "part",
-    )
+def _legs(transfers: DataFrame, destinations: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Each transfer's spends and receipts: their `pool`, their `part` of it and their `tokens`.
 
-
-def _receipts(transfers: DataFrame, destinations: DataFrame, spends: DataFrame) -> DataFrame:
-    """The `tokens` that each wallet got from each transfer. Change to a payer is no new money."""
+    A rejected wallet has no pool. A transfer without a time, token or amount moves nothing.
+    """
     slots = receiving_wallets(destinations).groupBy("_id", "wallet").count()
     widths = destinations.groupBy(F.col("_sdc_source_key__id").alias("_id")).agg(
         F.count("*").alias("width")
     )
-    dated = transfers.where(all_present("sent_at", "currency") & (F.col("tokens") > 0))
-    return (
-        lookup(slots, dated.join(widths, "_id"), ["_id"], "inner")
-        .transform(lookup, spends, ["_id", "wallet"], "left_anti")
-        .select(
-            "_id",
-            *_POOL,
-            "sent_at",
-            F.lit(True).alias("is_receipt"),
-            (F.col("tokens") * F.col("count") / F.col("width")).alias("tokens"),
-        )
+    receipts = lookup(slots, transfers.drop("payers").join(widths, "_id"), ["_id"], "inner")
+    receipts = receipts.withColumn("part", F.col("count") / F.col("width"))
+    spends = transfers.withColumn("part", ratio(F.lit(1), F.size("payers")))
+    spends = spends.withColumn("wallet", F.explode("payers")).drop("payers")
+
+    marks = rejected.withColumn("is_rejected", F.lit(True))
+    moved = F.when(all_present("sent_at", "currency"), F.col("tokens") * F.col("part"))
+    legs = lookup(stack([spends, receipts]), marks, ["wallet"]).select(
+        "_id",
+        "sent_at",
+        F.isnotnull("width").alias("is_receipt"),
+        F.when(F.isnull("is_rejected"), F.to_json(F.array("currency", "wallet"))).alias("pool"),
+        "part",
+        or_zero(moved).alias("tokens"),
     )
+    return legs.where(F.isnotnull("pool") | ~F.col("is_receipt"))
 
 
-def _draws(spends: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Spends, with the `weight` that one tainted token in their pool adds to their transfer."""
-    funded = _received_before(spends, receipts)
-    return funded.select(*_POOL, *_EVENT_ORDER, (F.col("part") / F.col("tokens")).alias("weight"))
-
-
-def _pass_on(found: DataFrame, receipts: DataFrame, draws: DataFrame) -> DataFrame:
-    """The `share` that the found taint adds to the later transfers of the wallets that got it."""
-    tainted = lookup(receipts, found, ["_id"], "inner")
-    tainted = materialize(tainted.withColumn("tokens", F.col("tokens") * F.col("share")))
-    exposed = _received_before(having(draws, tainted, _POOL), tainted)
-    return exposed.groupBy("_id").agg(F.sum(F.col("tokens") * F.col("weight")).alias("share"))
-
-
-def _received_before(spends: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The spends whose pool had received something by then, with the sum of those `tokens`."""
-    received = Running(F.sum, "tokens")
-    events = running(stack([spends, receipts]), _POOL, _EVENT_ORDER, tokens=received)
-    return events.where(~F.col("is_receipt") & (F.col("tokens") > 0))
+def _in_slices(legs: DataFrame, slice_legs: int) -> DataFrame:
+    """The legs of the networks that hold taint, each with its `network` and its `slice` in time."""
+    transfer_node = F.concat(F.lit("transfer "), "_id")
+    edges = legs.select(transfer_node.alias("a"), F.coalesce("pool", transfer_node).alias("b"))
+    sizes = legs.groupBy("_id", "sent_at").agg(
+        F.count("*").alias("legs"), F.bool_or(F.isnull("pool")).alias("is_origin")
+    )
+    transfers = materialize(lookup(sizes, connected_components(edges), {"node": transfer_node}))
+    exposed = having(transfers, transfers.where("is_origin"), ["component"])
+    counted = running(exposed, ["component"], ["sent_at", "_id"], so_far=Running(F.sum, "legs"))
+    number = F.floor((F.col("so_far") - F.col("legs")) / slice_legs)
+    slices = counted.select("_id", F.col("component").alias("network"), number.alias("slice"))
+    return materialize(lookup(legs, slices, ["_id"], "inner").hint("rebalance", "slice"))
+
+
+def _replay(legs: pa.Table, opening: pa.Table) -> pa.Table:
+    """Walk through one slice of one network, starting from the pools that the last one left."""
+    if not len(legs):
+        return _REPLAYED.empty_table()
+    pools = defaultdict(_Pool)
+    for pool in opening.to_pylist():
+        pools[pool["pool"]] = _Pool(pool["tokens"], pool["tainted"], pool["hops"])
+
+    order = [(name, "ascending") for name in ("sent_at", "_id", "is_receipt", "pool")]
+    ordered = legs.sort_by(order, null_placement="at_start")
+    columns = (ordered[name].to_pylist() for name in ("_id", "is_receipt", "pool", "part", "tokens"))
+    rows = []
+    for transfer, own_legs in groupby(zip(*columns), key=itemgetter(0)):
+        share, hops = 0.0, None
+        for _, is_receipt, pool, part, tokens in own_legs:
+            if is_receipt:
+                pools[pool].receive(tokens, share, hops)
+                continue
+            spent_share, spent_hops = pools[pool].spend(tokens) if pool else (1.0, 0)
+            if spent_share:
+                share = min(share + part * spent_share, 1.0)
+                hops = spent_hops if hops is None else min(hops, spent_hops)
+        if share:
+            rows.append({"_id": transfer, "tainted_share": share, "hops": hops})
+
+    network = legs["network"][0].as_py()
+    for name, pool in pools.items():
+        if pool.tokens:
+            held = {"tokens": pool.tokens, "tainted": pool.tainted, "hops": pool.hops}
+            rows.append({"network": network, "pool": name, **held})
+    return pa.Table.from_pylist(rows, _REPLAYED)
