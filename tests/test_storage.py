@@ -56,6 +56,20 @@ def test_changes_are_folded_in_without_altering_rows_notes_or_partitions(spark,
     assert len(table.unused_folders()) == 3
 
 
+@pytest.mark.parametrize("by_key", [False, True])
+def test_small_changes_are_folded_without_rewriting_the_snapshot(spark, target, rows, by_key):
+    stored = [(str(number), number) for number in range(5000)]
+    table = PublishedTable(spark, target, max_changes=2).publish(rows(*stored))
+    snapshot = set(table.read().inputFiles())
+    if by_key:
+        table.upsert(rows(("a", 0)), ["key"], remove=rows(stored.pop()))
+        table.upsert(rows(("a", 1), ("a", 2)), ["key"])
+    else:
+        table.append(rows(("a", 1))).append(rows(("a", 2)))
+    assert_rows(table.read(), [*stored, ("a", 1), ("a", 2)])
+    assert snapshot < set(table.read().inputFiles()) and len(table.unused_folders()) == 2
+
+
 def test_a_stopped_write_leaves_the_old_table(table, rows, stop_at_commit):
     table.append(rows(("a", 1)))
     stop_at_commit("table", version=2)

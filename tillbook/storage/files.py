@@ -1,11 +1,21 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class ParquetFile(NamedTuple):
+    """What the listing and the footer of a Parquet file say about it."""
+
+    path: str
+    modified: int
+    rows: int
+    schema: str
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -26,6 +36,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under the folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def parquet_files(spark: SparkSession, path: str) -> list[ParquetFile]:
+    """The file at the path, or all under it but hidden ones. Only their footers are read."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isDirectory():
+        names = list_names(spark, path)
+        return [found for name in names for found in parquet_files(spark, f"{path}/{name}")]
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(
+        status, spark._jsc.hadoopConfiguration()
+    )
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+    try:
+        rows, schema = reader.getRecordCount(), reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+    return [ParquetFile(status.getPath().toString(), status.getModificationTime(), rows, schema)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

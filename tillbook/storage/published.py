@@ -6,6 +6,7 @@ appears under `versions/`. A stop at any point therefore leaves the old table or
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -21,6 +22,10 @@ from tillbook.storage.versions import commit_manifest, latest_version, read_mani
 
 Notes = Mapping[str, Any]
 
+# Changes smaller than this cost readers next to nothing, whatever their share of the table.
+_NEGLIGIBLE_BYTES = 64 << 20
+_VIEWS_SETTING = "spark.tillbook.views"
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -31,6 +36,7 @@ class _Manifest:
     snapshot: str = ""
     changes: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
 
 class PublishedTable:
@@ -54,13 +60,13 @@ class PublishedTable:
         """Whether anything has been published yet."""
         return self.version() > 0
 
-    def notes(self) -> Notes:
-        """What the writers of the current rows recorded about them."""
-        return self._current().notes
+    def notes(self, version: int | None = None) -> Notes:
+        """What the writers of the current rows, or of an earlier version, recorded about them."""
+        return self._manifest(version).notes
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not alter the returned DataFrame."""
-        manifest = self._current()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or an earlier version. Later writes do not alter the DataFrame."""
+        manifest = self._manifest(version)
         if not manifest.version:
             raise FileNotFoundError(f"nothing is published at {self.path}")
         schema = StructType.fromJson(manifest.schema)
@@ -71,15 +77,15 @@ class PublishedTable:
         if not manifest.key:
             return snapshot.unionByName(self._scan(schema, manifest.changes))
 
-        marked = StructType(list(schema)).add("_version", "integer").add("_removed", "boolean")
-        changes = self._scan(marked, manifest.changes)
-        latest = changes.groupBy(*manifest.key).agg(F.max("_version").alias("_latest"))
+        changes = self._scan(_with_marks(schema), manifest.changes)
         rows = snapshot.unionByName(changes.where(~F.col("_removed")), allowMissingColumns=True)
-        return (
-            lookup(rows, latest, manifest.key, nulls_match=True)
-            .where(F.col("_version").eqNullSafe(F.col("_latest")))
-            .select(*columns)
-        )
+        return _not_replaced(rows, changes, manifest.key).select(*columns)
+
+    def expose(self, name: str, without: Sequence[str] = ()) -> None:
+        """Make the table a temporary view, which follows every write made in this session."""
+        views = {**self._views(), name: [files.qualified(self.spark, self.path), list(without)]}
+        self.spark.conf.set(_VIEWS_SETTING, json.dumps(views))
+        self._update_views()
 
     def publish(
         self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None
@@ -116,8 +122,12 @@ class PublishedTable:
         return self._change(change, key, notes)
 
     def compact(self) -> PublishedTable:
-        """Fold the changes into a new snapshot. Happens by itself after `max_changes` changes."""
-        manifest = self._current()
+        """Fold the changes into a new snapshot.
+
+        This happens by itself once changes by key have half the snapshot's size, so its cost is in
+        proportion to what was written. Until then `max_changes` changes are folded among themselves.
+        """
+        manifest = self._manifest()
         if not manifest.changes:
             return self
         rows = self.read().hint("rebalance", *manifest.partition_by)
@@ -134,14 +144,36 @@ class PublishedTable:
         ]
 
     def _change(self, rows: DataFrame, key: Sequence[str], notes: Notes | None) -> PublishedTable:
-        current = self._current()
+        current = self._manifest()
         self._check_fit(rows, key, current)
         version = current.version + 1
         folder = self._write(rows.withColumn("_version", F.lit(version)), version)
         changes = [*current.changes, folder]
         notes = {**current.notes, **(notes or {})}
         self._commit(replace(current, version=version, key=key, changes=changes, notes=notes))
-        return self.compact() if len(changes) >= self.max_changes else self
+        return self._tidy()
+
+    def _tidy(self) -> PublishedTable:
+        manifest = self._manifest()
+        changed = sum(manifest.sizes[folder] for folder in manifest.changes)
+        is_cluttered = len(manifest.changes) >= self.max_changes
+        is_outgrown = manifest.key and 2 * changed >= manifest.sizes[manifest.snapshot]
+        if is_outgrown and (is_cluttered or changed > _NEGLIGIBLE_BYTES):
+            return self.compact()
+        return self._fold_changes(manifest) if is_cluttered else self
+
+    def _fold_changes(self, manifest: _Manifest) -> PublishedTable:
+        """Make one change of the recent ones. An earlier one that outweighs them is left alone."""
+        sizes = [manifest.sizes[folder] for folder in manifest.changes]
+        first = 0
+        while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        rows = self._scan(_with_marks(StructType.fromJson(manifest.schema)), manifest.changes[first:])
+        if manifest.key:
+            rows = _not_replaced(rows, rows, manifest.key)
+        version = manifest.version + 1
+        changes = [*manifest.changes[:first], self._write(rows.hint("rebalance"), version)]
+        return self._commit(replace(manifest, version=version, changes=changes))
 
     def _check_fit(self, rows: DataFrame, key: Sequence[str], current: _Manifest) -> None:
         if current.changes and list(key) != list(current.key):
@@ -151,8 +183,8 @@ class PublishedTable:
         if offered != stored:
             raise ValueError(f"{self.path} holds the columns {stored}, not {offered}")
 
-    def _current(self) -> _Manifest:
-        return _Manifest(**read_manifest(self.spark, self.path))
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        return _Manifest(**read_manifest(self.spark, self.path, version))
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
@@ -164,5 +196,31 @@ class PublishedTable:
         return folder
 
     def _commit(self, manifest: _Manifest) -> PublishedTable:
-        commit_manifest(self.spark, self.path, manifest.version, asdict(manifest))
+        sizes = {
+            folder: manifest.sizes.get(folder)
+            or files.folder_bytes(self.spark, f"{self.path}/data/{folder}")
+            for folder in (manifest.snapshot, *manifest.changes)
+        }
+        measured = replace(manifest, sizes=sizes)
+        commit_manifest(self.spark, self.path, manifest.version, asdict(measured))
+        self._update_views()
         return self
+
+    def _views(self) -> dict[str, list]:
+        return json.loads(self.spark.conf.get(_VIEWS_SETTING, "{}"))
+
+    def _update_views(self) -> None:
+        for name, (path, without) in self._views().items():
+            if path == files.qualified(self.spark, self.path):
+                self.read().drop(*without).createOrReplaceTempView(name)
+
+
+def _with_marks(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("_version", "integer").add("_removed", "boolean")
+
+
+def _not_replaced(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that are of the last change to their key, or whose key was never changed."""
+    latest = changes.groupBy(*key).agg(F.max("_version").alias("_latest"))
+    marked = lookup(rows, latest, key, nulls_match=True)
+    return marked.where(F.col("_version").eqNullSafe(F.col("_latest"))).drop("_latest")

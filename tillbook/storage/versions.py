@@ -25,9 +25,9 @@ def latest_version(spark: SparkSession, path: str) -> int:
     return known
 
 
-def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The last manifest; empty if there is none."""
-    version = latest_version(spark, path)
+def read_manifest(spark: SparkSession, path: str, version: int | None = None) -> dict[str, Any]:
+    """The manifest of that number, or else the last; empty if there is none."""
+    version = version or latest_version(spark, path)
     return json.loads(files.read_text(spark, _manifest_path(path, version))) if version else {}
 
 
