@@ -46,6 +46,26 @@ def test_text_and_times_survive_an_export(spark, exports):
     assert_rows(loaded.drop("copies"), frame(spark, "ledger", entries))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_hand_written_files_keep_every_text_with_either_record_end(spark, exports, tmp_path, ending):
+    texts = [*HARD_TEXTS, chr(0xFFFF)]
+    cells = ["" if text is None else '"' + text.replace('"', '""') + '"' for text in texts]
+    expected = [(str(number), text) for number, text in enumerate(texts)]
+
+    def write(path: Path, header: str, record: str) -> None:
+        lines = [header, *(record.format(*pair) for pair in enumerate(cells)), ""]
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(ending.join(lines).encode())
+
+    write(exports / "q1.csv", ",".join(frame(spark, "ledger", []).columns), "{},,,,,,,,,,{},")
+    assert_rows(load_ledger_exports(spark, str(exports)).select("id", "remarks"), expected)
+
+    write(tmp_path / "legal_entities.csv", "entityid,entityname", "{},{}")
+    write(tmp_path / "client_names.csv", "manual_name,registered_company_name,sourcename", "{},{},")
+    sheets = load_reference_sheets(spark, str(tmp_path))
+    assert_rows(sheets.select("lookup_key", "lookup_value"), expected * 2)
+
+
 def test_each_export_counts_once_across_stops(spark, exports, target, stop_at_commit):
     export(spark, exports / "q1", entry("a"), entry("a"), entry("b"))
     export(spark, exports / "q2", entry("a"), entry("c"))

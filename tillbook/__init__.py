@@ -2,7 +2,7 @@
 
 from tillbook.plans.models import Models
 from tillbook.settings import Settings
-from tillbook.sources.tables import Sources
+from tillbook.sources.tables import Location, Sources
 from tillbook.storage.published import PublishedTable
 
-__all__ = ["Models", "PublishedTable", "Settings", "Sources"]
+__all__ = ["Location", "Models", "PublishedTable", "Settings", "Sources"]

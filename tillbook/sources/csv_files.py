@@ -3,6 +3,8 @@
 It is RFC 4180 with a header. Null is written as nothing and the empty string as `""`.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -17,9 +19,11 @@ _DIALECT = {
 CSV_READ_OPTIONS = {
     **_DIALECT,
     "multiLine": "true",
+    # Unset, this is the NUL character, which the parser would then drop from values.
+    "charToEscapeQuoteEscaping": '"',
     # Spark reads a quoted empty string as null too, unless null has a spelling of its own. This one
-    # is a Unicode noncharacter, so it is never a value.
-    "nullValue": chr(0xFFFF),
+    # is drawn after the files were written, so it is never a value.
+    "nullValue": uuid4().hex,
     "mode": "FAILFAST",
     "enforceSchema": "false",
     "unescapedQuoteHandling": "RAISE_ERROR",
@@ -31,7 +35,18 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     A value can hold line breaks, so a file is not split: large inputs should come as many files.
     """
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+    return reader.csv(path, lineSep=record_end(spark, path))
+
+
+def record_end(spark: SparkSession, path: str) -> str | None:
+    """What ends the header of the files at the path, and so all their records; None without files.
+
+    Left to find this out itself, Spark turns the same characters within a value into a line feed.
+    """
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    header = lines.head()
+    return header and ("\r\n" if header.value.endswith("\r") else "\n")
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

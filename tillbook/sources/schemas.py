@@ -5,6 +5,11 @@ warehouse. A child table names its parent in `_sdc_source_key_<key>` and its pos
 `_sdc_level_0_id`.
 """
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql.types import StructType
+
 SCHEMAS = {
     "payments": """
         id string, createdat timestamp_ntz, type string, subtype string, status string,
@@ -43,3 +48,41 @@ SCHEMAS = {
 
 # The tables behind the two facts: everything but the raw document feed.
 MODEL_SOURCES = tuple(name for name in SCHEMAS if name != "transaction_documents")
+
+# The tables that are edited in place, and carry no time of loading.
+LOOKUP_SOURCES = ("merchants", "merchant_routes", "legal_entities", "client_names", "fx_rates")
+
+# The column in which each loaded table of the payment fact names the payment that a row belongs to.
+PAYMENT_ID_COLUMNS = {
+    "payments": "id",
+    "settlements": "transactionid",
+    "chain_transactions": "paymentid",
+}
+
+# The tables that grow load by load.
+REPLICATED_SOURCES = (*PAYMENT_ID_COLUMNS, "ledger")
+
+
+class Drift(NamedTuple):
+    """The columns, lower-cased and sorted, in which stored rows depart from their schema."""
+
+    missing: list[str]
+    mistyped: list[str]
+    extra: list[str]
+
+    @classmethod
+    def of_all(cls, drifts: Iterable["Drift"]) -> "Drift":
+        """What any of one or more drifts has."""
+        return cls(*(sorted(set().union(*names)) for names in zip(*drifts)))
+
+
+def drift_of(table: str, columns: Iterable[tuple[str, str]]) -> Drift:
+    """Compare names and types with the table's. The case and order of names do not matter."""
+    fields = StructType.fromDDL(SCHEMAS[table])
+    declared = {field.name: field.dataType.simpleString() for field in fields}
+    found = {name.lower(): kind for name, kind in columns}
+    return Drift(
+        missing=sorted(declared.keys() - found.keys()),
+        mistyped=sorted(name for name in declared.keys() & found if declared[name] != found[name]),
+        extra=sorted(found.keys() - declared.keys()),
+    )

@@ -1,17 +1,20 @@
-"""The source tables of one folder, as DataFrames."""
+"""The source tables, from one folder or by name, as DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from copy import copy
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.csv_files import CSV_READ_OPTIONS
-from tillbook.sources.schemas import SCHEMAS
+from tillbook.concurrency import map_concurrently
+from tillbook.sources.csv_files import CSV_READ_OPTIONS, record_end
+from tillbook.sources.schemas import SCHEMAS, drift_of
 
 _READ_OPTIONS = {"parquet": {}, "orc": {}, "json": {"mode": "FAILFAST"}, "csv": CSV_READ_OPTIONS}
 FILE_FORMATS = tuple(_READ_OPTIONS)
@@ -21,6 +24,13 @@ class SchemaMismatch(ValueError):
     """A source is absent, or lacks a declared column, or holds it under another type."""
 
 
+class Location(NamedTuple):
+    """A file or a folder of files that holds one table."""
+
+    path: str
+    file_format: str = "parquet"
+
+
 class Sources:
     """Reads `<folder>/<table>.<format>`, a file or a folder of files, with its declared schema.
 
@@ -34,6 +44,17 @@ class Sources:
         self.folder = str(folder).rstrip("/")
         self.file_format = file_format
         self._tables: dict[str, DataFrame] = {}
+        self._origins: dict[str, Location | str | DataFrame] = {
+            name: Location(self.path(name), file_format) for name in SCHEMAS
+        }
+
+    @classmethod
+    def named(cls, spark: SparkSession, tables: Mapping[str, str | Location]) -> Sources:
+        """Just these sources, each the name of a table or view, or a `Location` in any format."""
+        _check_names(tables)
+        sources = cls(spark, "")
+        sources._origins = dict(tables)
+        return sources
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -57,57 +78,82 @@ class Sources:
         """
         if name in self._tables and self._tables[name].isStreaming:
             return self._tables[name]
-        reader = self.spark.readStream.format(self.file_format).schema(SCHEMAS[name])
+        reader, origin = self.spark.readStream, self._origins[name]
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.options(**_READ_OPTIONS[self.file_format]).load(self.path(name))
+        if isinstance(origin, str):
+            return reader.table(origin)
+        if isinstance(origin, DataFrame):
+            raise ValueError(f"{name} was swapped for rows that are not a stream")
+        return reader.load(*origin, SCHEMAS[name], **self._options(*origin))
 
     def with_tables(self, **tables: DataFrame) -> Sources:
         """These sources with some tables swapped, say for a subset or for a catalog table."""
-        if unknown := sorted(set(tables) - set(SCHEMAS)):
-            raise ValueError(f"unknown source tables: {', '.join(unknown)}")
+        _check_names(tables)
         swapped = copy(self)
+        swapped._origins = {**self._origins, **tables}
         swapped._tables = {**self._tables, **tables}
         return swapped
 
-    def check(self, names: Iterable[str]) -> None:
-        """Raise `SchemaMismatch`, naming every fault, unless the stored schemas fit.
+    def check(self, names: Iterable[str]) -> Sources:
+        """These sources, if the stored schemas fit; else `SchemaMismatch`, naming every fault.
 
         Reading alone would not notice: Spark fills a column that a file lacks with nulls. JSON
         and CSV store no types, so their records are checked as they are read instead.
         """
-        if faults := [fault for name in names for fault in self._faults(name)]:
+        if faults := sum(map_concurrently(self.spark, self._faults, names), []):
             raise SchemaMismatch("; ".join(faults))
+        return self
 
     def fingerprint(self, names: Iterable[str]) -> str:
-        """A value that changes when a file of these tables is added, removed or rewritten."""
+        """A value that changes when a file of these tables is added, removed or rewritten.
+
+        Of a table that is not plain files nothing is known, so with one it changes every time.
+        """
+        origins = [self._origins[name] for name in names]
+        if not all(isinstance(origin, tuple) for origin in origins):
+            return uuid4().hex
         files = (
             self.spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
-            .load([self.path(name) for name in names])
+            .load([path for path, _ in origins])
         )
         identity = F.xxhash64("path", "length", "modificationTime")
         count, digest = files.agg(F.count("*"), F.bit_xor(identity)).first()
         return f"{count}:{digest}"
 
+    def _options(self, path: str, file_format: str) -> dict[str, str]:
+        ending = record_end(self.spark, path) if file_format == "csv" else None
+        return _READ_OPTIONS.get(file_format, {}) | ({"lineSep": ending} if ending else {})
+
     def _scan(self, name: str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(SCHEMAS[name])
-        return reader.options(**_READ_OPTIONS[self.file_format]).load(self.path(name))
+        origin = self._origins[name]
+        if isinstance(origin, str):
+            return self.spark.table(origin).select(*StructType.fromDDL(SCHEMAS[name]).names)
+        return self.spark.read.load(*origin, SCHEMAS[name], **self._options(*origin))
+
+    def _as_stored(self, name: str) -> DataFrame:
+        match self._origins[name]:
+            case str(table):
+                return self.spark.table(table)
+            case (path, file_format) if file_format not in ("json", "csv"):
+                return self.spark.read.load(path, file_format, mergeSchema=True)
+        return self.read(name)
 
     def _faults(self, name: str) -> list[str]:
+        if name not in self._origins:
+            return [f"{name} is not given"]
         try:
-            if self.file_format in ("json", "csv"):
-                stored = self._scan(name)
-            else:
-                stored = self.spark.read.load(self.path(name), self.file_format, mergeSchema=True)
+            found = {column.lower(): kind for column, kind in self._as_stored(name).dtypes}
         except AnalysisException as error:
-            return [f"{name} cannot be read ({error.getCondition()})"]
-        types = {column.lower(): kind for column, kind in stored.dtypes}
-        faults = []
-        for field in StructType.fromDDL(SCHEMAS[name]):
-            declared, found = field.dataType.simpleString(), types.get(field.name)
-            if found is None:
-                faults.append(f"{name}.{field.name} is missing")
-            elif found != declared:
-                faults.append(f"{name}.{field.name} is {found}, not {declared}")
-        return faults
+            return [f"{name} cannot be read from {self._origins[name]} ({error.getCondition()})"]
+        drift, declared = drift_of(name, found.items()), StructType.fromDDL(SCHEMAS[name])
+        return [f"{name}.{column} is missing" for column in drift.missing] + [
+            f"{name}.{column} is {found[column]}, not {declared[column].dataType.simpleString()}"
+            for column in drift.mistyped
+        ]
+
+
+def _check_names(tables: Iterable[str]) -> None:
+    if unknown := sorted(set(tables) - set(SCHEMAS)):
+        raise ValueError(f"unknown source tables: {', '.join(unknown)}")
