@@ -1,74 +1,45 @@
-"""A census of the fields in the raw documents, to show when the sender's schema changed."""
+"""A census of the fields in the raw documents, to show when the sender's schema changed.
 
-import json
-from collections.abc import Iterator
-from typing import Any
+A document's shape is its JSON tokens with each value reduced to a letter for its type. There are
+few shapes, so documents are counted by shape first, and only shapes are checked and unpacked.
+Nothing here recurses: a document can be of any depth.
+"""
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.sources.tables import Sources
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+# JSON's tokens, as RFC 8259 defines them. A name comes with its colon, and a stray character is a
+# token of its own.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_TOKEN = rf"{_STRING}(?:[ \t\r\n]*+:)?|{_NUMBER}|true|false|null|[^ \t\r\n]"
 
+_JSON_TYPES = {"{": "object", "[": "array", "s": "string", "d": "number", "b": "boolean", "n": "null"}
+_FLAT_CONTAINER = r"\[(?:[sdbnc](?:,[sdbnc])*+)?\]|\{(?:k[sdbnc](?:,k[sdbnc])*+)?\}"
 
-def field_census(deliveries: DataFrame) -> DataFrame:
-    """Per path and JSON type: how many well-formed documents have it, since and until when.
-
-    No built-in function walks JSON of unknown depth, so Python reduces each document to its shape.
-    There are few shapes, and they are counted before the shuffle and before they are unpacked.
-    """
 
-    def walk(value: Any, path: str, found: set[tuple[str, str]]) -> None:
-        found.add((path, _JSON_TYPES[type(value)]))
-        if type(value) is dict:
-            for name, member in value.items():
-                walk(member, f"{path}.{name}", found)
-        elif type(value) is list:
-            for element in value:
-                walk(element, f"{path}[]", found)
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def fields_of(body: str, decoder: json.JSONDecoder) -> frozenset[tuple[str, str]]:
-        found: set[tuple[str, str]] = set()
-        try:
-            document = decoder.decode(body)
-            for name, member in document.items() if type(document) is dict else ():
-                walk(member, name, found)
-        except (ValueError, RecursionError):
-            return frozenset()
-        return frozenset(found)
-
-    def count_shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        for batch in batches:
-            shapes = batch["body"].map(lambda body: fields_of(body, decoder))
-            seen = batch["receivedat"].groupby(shapes, sort=False).agg(["size", "min", "max"])
-            yield seen.assign(fields=[json.dumps(sorted(shape)) for shape in seen.index])
-
-    shapes = (
-        deliveries.select("body", "receivedat")
-        .where(F.col("body").isNotNull())
-        .mapInPandas(count_shapes, "size long, min timestamp_ntz, max timestamp_ntz, fields string")
+def field_census(deliveries: DataFrame) -> DataFrame:
+    """Per path and JSON type: how many well-formed documents have it, since and until when."""
+    shape = F.transform(F.regexp_extract_all("body", F.lit(_TOKEN), 0), _reduced)
+    shapes = deliveries.groupBy(shape.alias("shape")).agg(
+        F.count("*").alias("documents"),
+        F.min("receivedat").alias("first_seen"),
+        F.max("receivedat").alias("last_seen"),
     )
-    field = F.col("field")
+    fields = F.when(_is_one_object(F.col("shape")), _typed_paths(F.col("shape")))
+    type_names = F.create_map(*[F.lit(part) for pair in _JSON_TYPES.items() for part in pair])
     return (
-        shapes.withColumn("field", F.explode(F.from_json("fields", "array<array<string>>")))
-        .groupBy(field[0].alias("path"), field[1].alias("json_type"))
+        shapes.withColumn("field", F.explode(fields))
+        .groupBy(
+            F.substr("field", F.lit(2)).alias("path"),
+            type_names[F.left("field", F.lit(1))].alias("json_type"),
+        )
         .agg(
-            F.sum("size").alias("documents"),
-            F.min("min").alias("first_seen"),
-            F.max("max").alias("last_seen"),
+            F.sum("documents").alias("documents"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
@@ -76,3 +47,56 @@ def field_census(deliveries: DataFrame) -> DataFrame:
 def document_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every field and type found in the raw documents, with when it was first and last seen."""
     return field_census(Sources(spark, source_dir).transaction_documents)
+
+
+def _reduced(token: Column) -> Column:
+    """Names and punctuation stay, a value becomes its type's letter, and anything else "?"."""
+    lone = F.when(token.isin(*"{}[],"), token).when(token.between("0", "9"), "d").otherwise("?")
+    return (
+        F.when(F.length(token) == 1, lone)
+        .when(token.endswith(":"), token)
+        .when(token.startswith('"'), "s")
+        .when(token.isin("true", "false"), "b")
+        .when(token == "null", "n")
+        .otherwise("d")
+    )
+
+
+def _is_one_object(shape: Column) -> Column:
+    """Fold the innermost containers into a letter, as often as there are any, until one is left."""
+    letters = F.transform(shape, lambda token: F.when(token.endswith(":"), "k").otherwise(token))
+    folded = F.aggregate(
+        F.filter(shape, lambda token: token.isin("{", "[")),
+        F.array_join(letters, ""),
+        lambda rest, _: F.regexp_replace(rest, _FLAT_CONTAINER, "c"),
+    )
+    return (F.get(shape, 0) == "{") & (folded == "c")
+
+
+def _typed_paths(shape: Column) -> Column:
+    """Each distinct type letter and path of a well-formed object.
+
+    The walk keeps the `path` of the next value, and for each open container, innermost first, what
+    its members' paths start with.
+    """
+
+    def state(path: Column, stems: Column, found: Column) -> Column:
+        return F.struct(path.alias("path"), stems.alias("stems"), found.alias("found"))
+
+    def step(walk: Column, token: Column) -> Column:
+        path, stems, found = walk["path"], walk["stems"], walk["found"]
+        name = F.get_json_object(F.left(token, F.length(token) - 1), "$")
+        field = F.concat(token, path)
+        noted = F.when(F.array_contains(found, field), found).otherwise(F.array_append(found, field))
+        stem = F.concat(path, F.when(token == "{", ".").otherwise("[]"))
+        return (
+            F.when(token == ",", walk)
+            .when(token.endswith(":"), state(F.concat(stems[0], name), stems, found))
+            .when(token.isin("{", "["), state(stem, F.array_prepend(stems, stem), noted))
+            .when(token.isin("}", "]"), state(stems[1], F.slice(stems, 2, F.size(stems)), found))
+            .otherwise(state(path, stems, noted))
+        )
+
+    start = state(F.lit(""), F.lit([""]), F.array().cast("array<string>"))
+    members = F.slice(shape, 2, F.size(shape) - 2)
+    return F.aggregate(members, start, step)["found"]

@@ -42,7 +42,20 @@ _FIELDS = {
 }
 
 _REJECT_COLUMNS = ("deliveryid", "receivedat", "body", "reason")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Strict JSON, without the parser's own limits on what an unknown field may hold.
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+
+# The parser's limit on a name cannot be lifted, so longer names are emptied. Every other string is
+# matched too, and put back, so that the search never starts within one.
+_LONGEST_NAME = 10_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_NAME = rf'("){_CHARACTER}{{{_LONGEST_NAME},}}+(")(?=\s*:)|("{_CHARACTER}*+")'
+
 _UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 # Of two deliveries of a transaction, the greater in these columns is the newer; null is lowest.
@@ -113,13 +126,16 @@ def unnest_child_table(parents: DataFrame, array: ColumnOrName, key: str, value:
 def _with_document(deliveries: DataFrame) -> DataFrame:
     """Add `document`: the body as a struct; null unless it is exactly one JSON object."""
     # `from_json` ignores what follows a complete value. As the first element of an array, a body
-    # is whole exactly if the marker that we append comes second and last.
-    framed = F.concat(F.lit("["), "body", F.lit(',{"_end_of_body":true}]'))
+    # is whole exactly if the marker that we append comes second and last. The marker holds the
+    # body's digest, which the body itself cannot.
+    is_long, digest = F.octet_length("body") > _LONGEST_NAME, F.sha2("body", 256)
+    body = F.when(is_long, F.regexp_replace("body", _LONG_NAME, "$1$2$3")).otherwise(F.col("body"))
+    framed = F.concat(F.lit("["), body, F.lit(',{"_end_of_body":"'), digest, F.lit('"}]'))
     fields = ", ".join(f"`{name}`: {kind}" for name, kind in _FIELDS.items())
-    elements = F.from_json(framed, f"array<struct<{fields}, _end_of_body: boolean>>", _STRICT_JSON)
+    elements = F.from_json(framed, f"array<struct<{fields}, _end_of_body: string>>", _JSON_OPTIONS)
     # Behind a generator, the parse is not repeated in each filter that Spark pushes down.
     parsed = deliveries.withColumn("_elements", F.explode(F.array(elements)))
-    is_whole = (F.size("_elements") == 2) & F.get("_elements", 1)["_end_of_body"]
+    is_whole = (F.size("_elements") == 2) & (F.get("_elements", 1)["_end_of_body"] == digest)
     return parsed.withColumn("document", F.when(is_whole, F.get("_elements", 0))).drop("_elements")
 
 
