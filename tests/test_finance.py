@@ -1,18 +1,29 @@
 """Bookkeeping cases worked out by hand."""
 
 import csv
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from tests.support.compare import assert_rows
-from tests.support.tables import entry, later, payment, rate, settlement, transfer
-from tillbook.finance.balances import settlement_allocation
+from tests.support.tables import NOON, SHOP, entry, later, payment, rate, settlement, transfer
+from tillbook.finance.adjustments import manual_adjustments
+from tillbook.finance.balances import merchant_running_balance, settlement_allocation
+from tillbook.finance.exchange import (
+    constant_currency_revenue,
+    corridor_margins,
+    fx_position_revaluation,
+    ledger_at_latest_rate,
+)
 from tillbook.finance.reconciliation import onchain_amount_reconciliation
 from tillbook.finance.refunds import refund_matching
 from tillbook.finance.sampling import ledger_audit_sample
 from tillbook.finance.trial_balance import export_trial_balance
 
+JUNE = date(2020, 6, 1)
+
 
 def test_outflows_use_up_receipts_in_order(spark, source_dir):
     folder = source_dir(
@@ -95,3 +106,119 @@ def test_a_rerun_replaces_each_months_export(spark, source_dir, target):
         ("period=2020-06", "2020-06-01", "0.00000000", "10.00000000"),
         ("period=2020-08", "2020-08-01", "10.00000000", "6.00000000"),
     ]
+
+
+def test_vast_sums_on_chain_are_exact_or_null_and_still_judged(spark, source_dir):
+    nines = "9" * 18
+    counts = {"eleven": 11, "just over": 101, "far over": 150}
+    chains = [
+        transfer(f"{id} {number}", paymentid=id, amount=f"{nines}5", decimals=1)
+        for id, count in counts.items()
+        for number in range(count)
+    ]
+    payments = [payment(id, paidamount=f"{nines}.75") for id in counts]
+    found = onchain_amount_reconciliation(spark, source_dir(payments=payments, chain_transactions=chains))
+    assert_rows(
+        found.select("paymentid", "onchain", "difference", "verdict"),
+        [
+            ("eleven", Decimal("10999999999999999994.5"), Decimal("9999999999999999994.75"), "over"),
+            ("just over", None, Decimal("99999999999999999949.75"), "over"),
+            ("far over", None, None, "over"),
+        ],
+    )
+
+
+def test_a_vast_amount_at_a_tiny_rate_is_drawn(spark, source_dir):
+    amounts = {"a": "9e17", "b": "1e18", "c": "-1234567890123456789012.5"}
+    ledger = [entry(id, amount=amount) for id, amount in amounts.items()]
+    ledger.append(entry("unpriced", amount="1e40", currency="?"))
+    folder = source_dir(ledger=ledger, fx_rates=[rate("USD", "1e-10", "1")])
+    expected = [("a", 9 * 10**9), ("b", 10**10), ("c", 12_345_678_901_235)]
+    assert_rows(ledger_audit_sample(spark, folder).select("id", "pence"), expected)
+
+
+@pytest.mark.parametrize("job", [ledger_audit_sample, export_trial_balance])
+def test_an_amount_too_wide_to_keep_stops_the_job(spark, source_dir, job):
+    with pytest.raises(Exception, match="the amount 1e30 does not fit"):
+        job(spark, source_dir(ledger=[entry(amount="1e30")])).collect()
+
+
+def test_a_balance_orders_one_instant_by_kind_and_rounds_half_up(spark, source_dir):
+    payments = [
+        payment("a", targetamount="90.000000005"),
+        payment("z", type="PAYOUT", sourcecurrency="EUR"),
+        payment("unpaid", status="expired"),
+        payment("unreadable", targetamount="12,50"),
+    ]
+    found = merchant_running_balance(spark, source_dir(payments=payments, settlements=[settlement()]))
+    balances = {"payout": "-100", "receipt": "-9.99999999", "settlement": "-59.99999999"}
+    assert_rows(found.select("kind", "balance"), [(k, Decimal(v)) for k, v in balances.items()])
+
+
+def test_what_each_adjustment_names(spark, source_dir):
+    remarks = {
+        "own": f"ops#{SHOP}#refund#note#p1#more",
+        "foreign": "ops#other#refund##p1",
+        "settled": "####t-s1",
+        "chained": "####own",
+        "lost": "#### p1",
+        "short": "#",
+        "plain": "no mark",
+    }
+    ledger = [entry(id, transactionid=id, remarks=text) for id, text in remarks.items()]
+    ledger[1]["paymentmethod"] = "CARD"
+    found = manual_adjustments(spark, source_dir(ledger=ledger + ledger[:1], settlements=[settlement()]))
+    assert_rows(
+        found.select("id", "merchantname", "target", "merchant_agrees", "in_scope"),
+        [
+            ("own", "Shop", "payment", True, True),
+            ("foreign", None, "payment", False, False),
+            ("settled", None, "settlement", None, True),
+            ("chained", None, "ledger", None, True),
+            ("lost", None, "unknown", None, True),
+            ("short", None, "none", None, True),
+        ],
+    )
+
+
+def test_the_latest_usable_rate_is_never_a_later_one(spark, source_dir):
+    rates = [rate("USD", "0.5", "1"), rate("USD", "9", None, date(2020, 6, 2)), rate("USD", "2", "1", date(2020, 6, 4))]
+    ledger = [entry(str(days), createdat=later(days=days)) for days in (-1, 0, 2, 400)]
+    found = ledger_at_latest_rate(spark, source_dir(ledger=ledger, fx_rates=rates))
+    assert_rows(
+        found.select("id", "rate_age_days", "amount_gbp"),
+        [("-1", None, None), ("0", 0, 5.0), ("2", 2, 5.0), ("400", 397, 20.0)],
+    )
+
+
+def test_revenue_at_last_months_mean_rate(spark, source_dir):
+    may = [rate("USD", value, raw, date(2020, 5, day)) for day, value, raw in [(1, "0.4", "1"), (2, "9", None), (31, "0.6", "1")]]
+    rates = [*may, rate("USD", "0.8", "1"), rate("EUR", "0.9", "1"), rate("GBP", "1", "1")]
+    ledger = [entry(code, currency=code) for code in ("USD", "EUR", "GBP")]
+    ledger += [entry("refund", "FEE_REFUND", "4"), entry("cost", "NETWORK_INTERNAL")]
+    assert_rows(
+        constant_currency_revenue(spark, source_dir(ledger=ledger, fx_rates=rates)),
+        [("USD", JUNE, 6.0, 4.8, 0.5, 3.0, 1.8), ("EUR", JUNE, 10.0, 9.0, None, None, None)],
+    )
+
+
+def test_a_corridor_prices_each_side_in_its_own_currency(spark, source_dir):
+    left_out = [{"status": "expired"}, {"targetcurrency": "USD"}, {"targetcurrency": "BTC"}]
+    payments = [payment(), *(payment(f"x{at}", **odd) for at, odd in enumerate(left_out))]
+    found = corridor_margins(spark, source_dir(payments=payments))
+    assert_rows(found, [("USD", "EUR", JUNE, 1, 80.0, 81.0, -1.0, -0.0125, 67.5)])
+
+
+def test_yesterdays_holding_is_revalued_through_idle_days(spark, source_dir):
+    bought = entry("bought", "FX", "100")
+    sold = entry("sold", "fx", "30", debitcredit="debit", createdat=later(days=2))
+    rates = [rate("USD", "0.5", "1"), rate("USD", "0.75", "1", date(2020, 6, 3))]
+    found = fx_position_revaluation(spark, source_dir(ledger=[bought, bought, sold], fx_rates=rates))
+    assert_rows(
+        found.drop("currency"),
+        [
+            (NOON.date(), 100, 100, 0.5, 50.0, None),
+            (date(2020, 6, 2), 0, 100, 0.5, 50.0, 0.0),
+            (date(2020, 6, 3), -30, 70, 0.75, 52.5, 25.0),
+        ],
+    )

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillbook.functions.amounts import to_exact_amount, token_value
-from tillbook.functions.columns import or_zero, total
+from tillbook.functions.amounts import token_value, try_exact_amount
+from tillbook.functions.columns import total
 from tillbook.functions.statuses import (
     COMPLETED,
     has_status,
@@ -69,35 +69,43 @@ def ledger_breaks(movements: DataFrame, entries: DataFrame, as_of: date) -> Data
 def onchain_differences(
     payments: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per completed payment: the amount it records against the exact sum of its real transfers."""
+    """Per completed payment: the amount it records against the exact sum of its real transfers.
+
+    Whole tokens and fractions are summed apart, so no sum overflows. A figure of 10^20 or more is
+    shown as null, and the verdict is still exact.
+    """
     recorded = F.when(is_payout(), F.col("targetamount")).otherwise(F.col("paidamount"))
     currency = F.when(is_payout(), F.col("targetcurrency")).otherwise(F.col("sourcecurrency"))
     expectations = payments.where(has_status(*COMPLETED)).select(
         F.col("id").alias("paymentid"),
         currency.alias("currency"),
-        to_exact_amount(recorded, DecimalType(36, 18)).alias("expected"),
+        try_exact_amount(recorded, DecimalType(36, 18)).alias("expected"),
     )
-    value = token_value("amount", "decimals")
     per_token = (
         transactions.where(is_confirmed(settings) & ~is_test_chain())
+        .withColumn("value", token_value("amount", "decimals"))
         .groupBy("paymentid", F.col("currency").alias("token"))
-        .agg(F.count("*").alias("seen"), F.count(value).alias("usable"), F.sum(value).alias("sum"))
+        .agg(
+            F.count("*").alias("seen"),
+            F.count("value").alias("usable"),
+            F.sum(F.floor("value")).alias("whole"),
+            F.sum(_fraction("value")).alias("fraction"),
+        )
     )
-    in_currency = F.col("token") == F.col("currency")
+    in_currency, summed = F.col("token") == F.col("currency"), ("usable", "whole", "fraction")
     totals = (
         expectations.join(per_token, "paymentid", "left")
         .groupBy("paymentid", "currency", "expected")
         .agg(
             total("seen").alias("transfers"),
-            total(F.when(in_currency, F.col("usable"))).alias("usable"),
-            or_zero(F.sum(F.when(in_currency, F.col("sum")))).alias("onchain"),
+            *[total(F.when(in_currency, F.col(name))).alias(name) for name in summed],
         )
     )
-    # One digit narrower, the subtraction keeps all 18 decimal places.
-    difference = F.col("onchain").cast(DecimalType(37, 18)) - F.col("expected")
+    whole_over = F.col("whole") - F.floor("expected")
+    difference = _tokens(whole_over, F.col("fraction") - _fraction("expected"))
     verdict = (
         F.when(F.isnull("expected") | (F.col("usable") < F.col("transfers")), "unknown")
-        .when(difference > 0, "over")
+        .when((whole_over > 0) | (difference > 0), "over")
         .when(difference < 0, "short")
         .otherwise("match")
     )
@@ -106,7 +114,7 @@ def onchain_differences(
         "currency",
         F.col("expected").cast(DecimalType(38, 18)),
         "transfers",
-        "onchain",
+        _tokens(F.col("whole"), F.col("fraction")).alias("onchain"),
         difference.alias("difference"),
         verdict.alias("verdict"),
     )
@@ -129,3 +137,16 @@ def onchain_amount_reconciliation(
     """Check to the smallest token unit that each completed payment's transfers add up to it."""
     sources = Sources(spark, source_dir)
     return onchain_differences(sources.payments, sources.chain_transactions, settings)
+
+
+def _fraction(tokens: str) -> Column:
+    return (F.col(tokens) - F.floor(tokens)).cast(DecimalType(18, 18))
+
+
+def _tokens(whole: Column, fraction: Column) -> Column:
+    """The sum of both as decimal(38,18), or null. It is taken in smallest units to stay exact."""
+    units_per_token = F.lit(10**18).cast(DecimalType(19, 0))
+    carry = F.floor(fraction)
+    rest = ((fraction - carry).cast(DecimalType(18, 18)) * units_per_token).cast(DecimalType(18, 0))
+    units = F.try_add(F.try_multiply(whole + carry, units_per_token), rest)
+    return F.concat(units.cast("string"), F.lit("e-18")).cast(DecimalType(38, 18))

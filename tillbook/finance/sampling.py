@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillbook.functions.amounts import to_exact_amount
+from tillbook.functions.amounts import to_exact_amount, try_exact_amount
 from tillbook.operators.entry_types import ENTRY_TYPES
 from tillbook.operators.ledger import each_entry_once
 from tillbook.operators.ledger_scope import keep_in_scope
@@ -17,12 +17,18 @@ from tillbook.settings import DEFAULTS, Settings
 def revenue_in_pence(
     ledger: DataFrame, rates: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each entry that moves gross revenue, once, with its size in whole `pence`."""
+    """Each entry that moves gross revenue, once, with its size in whole `pence`.
+
+    One whose pence do not fit 64 bits stops the job.
+    """
     is_revenue = F.upper("transactiontype").isin([k.name for k in ENTRY_TYPES if k.gross_sign])
     entries = keep_in_scope(ledger, settings).where(is_revenue)
     priced = with_daily_rate(entries, rates, "currency", ["exact_rate"])
-    sized = priced.withColumn("amount", to_exact_amount("amount", DecimalType(36, 18)))
-    pence = _rounded_pence(F.abs("amount"), F.abs("exact_rate"))
+    rate, ordinary = F.abs("exact_rate"), F.abs(try_exact_amount("amount", DecimalType(36, 18)))
+    pence = F.coalesce(
+        _rounded_pence(F.col("ordinary"), rate), F.when(rate.isNotNull(), _vast_pence(rate))
+    )
+    sized = priced.withColumn("ordinary", ordinary)
     return each_entry_once(sized, "transactionid", pence.alias("pence")).dropna()
 
 
@@ -65,3 +71,11 @@ def _rounded_pence(amount: Column, rate: Column) -> Column:
     fraction = (amount - whole).cast(DecimalType(18, 18))
     pounds = whole * rate + F.floor(fraction * rate, F.lit(10))
     return (F.round(pounds, 2) * 100).cast("bigint")
+
+
+def _vast_pence(rate: Column) -> Column:
+    """The same for an `amount` of 10^18 or more, whose tens of billions come to whole pounds."""
+    amount = F.abs(to_exact_amount("amount", DecimalType(37, 10)))
+    rest = amount % F.lit(10**10).cast(DecimalType(11, 0))
+    pounds = (amount - rest).cast(DecimalType(27, 0)) * rate
+    return pounds.cast("bigint") * 100 + _rounded_pence(rest, rate)

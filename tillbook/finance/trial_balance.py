@@ -48,7 +48,7 @@ def export_trial_balance(
 
     A rerun replaces the folders of the months that it writes, and nothing else.
     """
-    balances = materialize(trial_balance(Sources(spark, source_dir).ledger))
+    balances = materialize(trial_balance(Sources(spark, source_dir).check(["ledger"]).ledger))
     by_period = (
         balances.withColumn("period", F.date_format("month", "yyyy-MM"))
         .hint("rebalance", "period")

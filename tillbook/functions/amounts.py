@@ -26,6 +26,18 @@ def to_amount(text: ColumnOrName) -> Column:
 
 
 def to_exact_amount(text: ColumnOrName, exact_type: DecimalType = MONEY) -> Column:
+    """The text as a decimal, rounded half-up; null if it is not numeric.
+
+    A number that does not fit stops the job, for it would be the largest amount to go missing.
+    """
+    too_wide = F.format_string(f"the amount %s does not fit {exact_type.simpleString()}", text)
+    exact = F.coalesce(as_column(text).try_cast(exact_type), F.raise_error(too_wide))
+    # The cast refuses a large exponent even where the number is zero or next to it.
+    vanishes = F.abs(as_column(text).try_cast("double")) < 1e-40
+    return F.when(is_numeric(text), F.when(vanishes, F.lit(0).cast(exact_type)).otherwise(exact))
+
+
+def try_exact_amount(text: ColumnOrName, exact_type: DecimalType) -> Column:
     """The text as a decimal, rounded half-up; null if it is not numeric or does not fit."""
     return F.when(is_numeric(text), as_column(text).try_cast(exact_type))
 
