@@ -8,6 +8,7 @@ from tests.support.compare import assert_rows
 from tests.support.tables import frame
 from tillbook import Models
 from tillbook.operators.joins import full_outer_join, having, lacking, lookup
+from tillbook.operators.skew import pairs_within
 
 
 @pytest.fixture
@@ -82,3 +83,11 @@ def test_entries_that_name_no_merchant_are_spread_if_shuffled(spark, data_dir, c
 def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, data_dir, configure, final_plan):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "Broadcast" not in final_plan(Models.open(spark, data_dir / "sf0.001").revenue_fact)
+
+
+def test_the_pairs_of_one_wide_key_are_all_formed_once_and_spread_over_the_tasks(spark):
+    left, right = (spark.range(400).selectExpr("id div 399 AS key", f"id AS {side}") for side in "ab")
+    pairs = pairs_within(left, right, ["key"], tile=20)
+    loads = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == pairs.distinct().count() == 399**2 + 1
+    assert max(loads) < sum(loads) / 4

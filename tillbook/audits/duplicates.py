@@ -44,17 +44,19 @@ def repeated_postings(ledger: DataFrame, max_gap_seconds: int = 60) -> DataFrame
 def reused_hashes(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per chain and hash, in any case, that several credited transfers share: their payments."""
     credited = is_confirmed(settings) & is_incoming() & all_present("txhash", "paymentid")
+    key = ["maincurrency", "txhash"]
+    records = transactions.where(credited).withColumn("txhash", F.lower("txhash"))
+    reused = materialize(records.groupBy(*key).count().where(F.col("count") > 1))
     return (
-        transactions.where(credited)
-        .groupBy("maincurrency", F.lower("txhash").alias("txhash"))
+        lookup(records, reused, key, "left_semi", nulls_match=True)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("records"),
             F.sort_array(F.collect_set("paymentid")).alias("paymentids"),
-            F.size(F.collect_set("merchantid")).cast("bigint").alias("merchants"),
+            F.count_distinct("merchantid").alias("merchants"),
             F.min("createdat").alias("first_seen"),
             F.max("createdat").alias("last_seen"),
         )
-        .where(F.col("records") > 1)
     )
 
 

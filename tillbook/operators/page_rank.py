@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import total
 from tillbook.operators.joins import lookup, stack
+from tillbook.operators.skew import pairs_within
 from tillbook.storage.workspace import materialize
 
 _EDGES_PER_SLICE = 10_000
@@ -55,7 +56,7 @@ def _edges_between_roles(ends: DataFrame, roles: DataFrame) -> DataFrame:
     )
     itself = (F.col("source") == F.col("target")).cast("int")
     return (
-        sources.join(targets, "link")
+        pairs_within(sources, targets, ["link"])
         .drop("link")
         .distinct()
         .withColumn("payers", F.col("source_nodes") - itself)

@@ -68,25 +68,34 @@ def _shortcuts(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 
 
 def _relax(frontier: DataFrame, shortcuts: DataFrame) -> DataFrame:
-    """The frontier and all beyond it: offer each improved distance onward until none improves."""
+    """The frontier and all beyond it: offer each improved distance onward until none improves.
+
+    A pass writes only what it improves. Those tables are merged like the digits of a binary
+    counter, so they stay few and no row is rewritten more than a logarithmic number of times.
+    """
 
     def distance(steps: Column, origin: str) -> Column:
         return F.struct(steps.alias("steps"), F.col(origin).alias("origin"))
 
-    best = improved = frontier.select(
+    def least(parts: list[DataFrame]) -> DataFrame:
+        return stack(parts).groupBy("vertex").agg(F.min("best").alias("best"))
+
+    improved = frontier.select(
         _vertex("node").alias("vertex"), distance(F.col("hops") * 2, "origin").alias("best")
     )
+    found, passes = [improved], 1
     while not improved.isEmpty():
         offer = distance(F.col("best.steps") + F.col("length"), "best.origin")
         offers = lookup(shortcuts, improved, {"vertex": "start"}, "inner")
-        merged = materialize(
-            stack([best, offers.select("vertex", offer.alias("offer"))])
-            .groupBy("vertex")
-            .agg(F.min(F.least("best", "offer")).alias("best"), F.min("best").alias("before"))
-        )
-        best = merged.drop("before")
-        improved = merged.where(~F.col("best").eqNullSafe(F.col("before"))).drop("before")
-
+        offers = materialize(offers.groupBy("vertex").agg(F.min(offer).alias("offer")))
+        known = least([lookup(stack(found), offers, ["vertex"], "left_semi")])
+        better = offers.join(known, "vertex", "left").where("best IS NULL OR offer < best")
+        improved = materialize(better.select("vertex", F.col("offer").alias("best")))
+        found, passes = [*found, improved], passes + 1
+        if len(found) > (tables := passes.bit_count()):
+            found[tables - 1 :] = [materialize(least(found[tables - 1 :]))]
+
+    best = least(found)
     return best.where(F.col("vertex").startswith("node:")).select(
         F.split("vertex", ":", 2)[1].alias("node"),
         (F.col("best.steps") / 2).cast("int").alias("hops"),

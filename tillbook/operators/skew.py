@@ -19,14 +19,14 @@ def crowded_keys(keys: DataFrame) -> DataFrame | None:
     """
     limit = int(keys.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_MAX_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLED_PER_FULL_GROUP / limit)
-    crowded = (
+    crowded = materialize(
         keys.sample(fraction=fraction, seed=0)
         .groupBy(*keys.columns)
         .agg(F.count("*").alias("_sampled"))
         .where(F.col("_sampled") > limit * fraction)
         .drop("_sampled")
     )
-    return None if crowded.isEmpty() else materialize(crowded)
+    return None if crowded.isEmpty() else crowded
 
 
 def split_off(rows: DataFrame, crowded: DataFrame, on: JoinKeys) -> tuple[DataFrame, DataFrame]:
@@ -35,3 +35,29 @@ def split_off(rows: DataFrame, crowded: DataFrame, on: JoinKeys) -> tuple[DataFr
         lookup(rows, crowded, on, "left_anti", nulls_match=True),
         lookup(rows, crowded, on, "left_semi", nulls_match=True),
     )
+
+
+def pairs_within(left: DataFrame, right: DataFrame, key: list[str], tile: int = 1000) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides.
+
+    Each key's pairs are cut into squares of about `tile` rows a side, which are dealt over all
+    partitions. Adaptive execution would not do that: it goes by the size of the inputs.
+    """
+    tiles = [
+        rows.groupBy(*key).agg(F.ceil(F.count("*") / tile).alias(name))
+        for rows, name in ((left, "_left"), (right, "_right"))
+    ]
+    grid = materialize(tiles[0].join(tiles[1], key))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    square = [*key, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, grid, key, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(partitions, *square)
+        )
+
+    pairs = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), square)
+    return pairs.drop("_left", "_right")

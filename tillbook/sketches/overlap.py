@@ -3,8 +3,9 @@
 An exchange wallet pays nearly every merchant, so pairing merchants through every shared wallet
 would pair them all. Prefix filtering avoids that without losing a pair: with each merchant's
 wallets ordered from rare to common, a similar pair must meet at a wallet after which both still
-have enough wallets left to reach the required overlap. Common wallets come last and fail that test.
-The pairs that pass are scored with theta sketches, at a cost that does not grow with their wallets.
+have enough wallets left to reach the required overlap. Common wallets come last and mostly fail that
+test. Where one passes, only merchants of like size meet at it, spread over many tasks. The pairs
+are scored with theta sketches, at a cost that does not grow with their wallets.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +13,14 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import Frame, Running, running
+from tillbook.operators.skew import pairs_within
 from tillbook.operators.wallets import deposits, paying_wallets
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.tables import Sources
 from tillbook.storage.workspace import materialize
 
-# A theta sketch is exact up to 2^12 wallets. Beyond, a similarity is off by about 0.01, and pairs
-# are let through that fall short of the threshold by no more than `_SKETCH_SLACK`.
-_SKETCH_BITS = 12
-_SKETCH_SLACK = 0.03
+# A theta sketch is exact up to 2^14 wallets. Beyond, a similarity is off by about 0.004.
+_SKETCH_BITS = 14
 _FLOAT_SLACK = 1e-9
 
 
@@ -43,10 +43,9 @@ def similar_merchants(paid_in: DataFrame, threshold: float, min_wallets: int) ->
 
     size_a, size_b = F.col("wallets_a"), F.col("wallets_b")
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), size_a, size_b)
-    slack = F.when(F.greatest(size_a, size_b) > 2**_SKETCH_BITS, _SKETCH_SLACK).otherwise(0.0)
     return (
         pairs.withColumn("similarity", shared / (size_a + size_b - shared))
-        .where(F.col("similarity") >= threshold - slack)
+        .where(F.col("similarity") >= threshold)
         .drop("a", "b")
     )
 
@@ -84,10 +83,17 @@ def _candidates(
         .select("wallet", "merchantid", "wallets", "left")
     )
     a, b = (prefixes.toDF("wallet", f"merchant_{s}", f"wallets_{s}", f"left_{s}") for s in "ab")
-    reachable = F.least("left_a", "left_b") >= required_overlap(a.wallets_a, b.wallets_b)
+    size_a, size_b = F.col("wallets_a"), F.col("wallets_b")
+    partner_bands = F.sequence(_size_band(size_a * threshold), _size_band(size_a / threshold))
+    a, b = a.withColumn("band", F.explode(partner_bands)), b.withColumn("band", _size_band(size_b))
+    reachable = F.least("left_a", "left_b") >= required_overlap(size_a, size_b)
     return (
-        a.join(b, "wallet")
+        pairs_within(a, b, ["wallet", "band"])
         .where((F.col("merchant_a") < F.col("merchant_b")) & reachable)
         .select("merchant_a", "merchant_b", "wallets_a", "wallets_b")
         .distinct()
     )
+
+
+def _size_band(wallets: Column) -> Column:
+    return F.length(F.bin(F.round(wallets).cast("bigint")))
