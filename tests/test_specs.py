@@ -1,7 +1,7 @@
 """Every job whose result can be stated exactly, against its SQL statement.
 
 A job on small tables mostly waits, so the selected comparisons run ahead in a few threads and each
-test collects the outcome of its own.
+test collects the outcome of its own. Plans are checked for every execution of a job, its writes too.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,7 @@ import pytest
 
 from tests.support.awkward import CROWDING
 from tests.support.compare import assert_matches_sql
+from tests.support.events import recorded
 from tillbook.jobs import all_jobs, jobs_of
 from tillbook.specs import spec_files, spec_sql
 
@@ -19,11 +20,11 @@ CASES = [(name, "awkward") for name in STATED]
 CASES += [(name, "sf0.01") for name in STATED if name not in jobs_of("steps")]
 
 # Ways of running a query that cannot scale, as they are named in a plan.
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir, data_dir):
+def comparisons(request, spark, awkward_dir, data_dir, tmp_path_factory):
     crowded = spark.newSession()
     for key, value in CROWDING.items():
         crowded.conf.set(key, value)
@@ -31,14 +32,18 @@ def comparisons(request, spark, awkward_dir, data_dir):
 
     def compare(name: str, tables: str) -> None:
         session, folder = inputs[tables]
+        session.sparkContext.setJobDescription(f"{name} on {tables}")
         result = JOBS[name](session, folder)
         assert assert_matches_sql(result, spec_sql(name), folder) > 0
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in UNSCALABLE if operator in plan]
+        plans = log.plans(f"{name} on {tables}")
+        assert not [operator for operator in UNSCALABLE for plan in plans if operator in plan]
+        # Earlier executions may ask for one row, to see whether there is any.
+        assert "CollectLimit" not in plans[-1]
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params["case"] for item in selected]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    events = tmp_path_factory.mktemp("specs") / "events"
+    with recorded(spark, events) as log, ThreadPoolExecutor(max_workers=4) as pool:
         yield {case: pool.submit(compare, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_rows
+from tests.support.events import recorded
 from tests.support.tables import (
     NOON,
     ORDINARY,
@@ -228,6 +229,34 @@ def test_a_late_payment_joins_two_bursts(landing, lose_acknowledgement):
     assert_rows(landing.run(stream_payment_bursts), [burst(0, 95, 6, 2), burst(170, 200, 2, 1)])
 
 
+def test_a_batch_of_bursts_leaves_closed_runs_unread_unless_it_reaches_back(spark, landing, tmp_path):
+    history = [payment(f"p{hour}", createdat=later(hours=hour)) for hour in range(4000)]
+    landing.run(stream_payment_bursts, payments=history)
+    last, again = later(hours=3999), later(hours=3999, minutes=5)
+    with recorded(spark, tmp_path / "events") as log:
+        landing.run(stream_payment_bursts, payments=[payment("again", createdat=again)])
+    assert 0 < log.rows_moved() < len(history) / 8
+
+    bursts = landing.run(stream_payment_bursts, payments=[payment("old", createdat=later(minutes=30))])
+    assert_rows(bursts, [("account", NOON, later(hours=1), 3, 0), ("account", last, again, 2, 0)])
+
+
+def test_a_batch_of_payments_reads_only_its_bucket_of_the_rollup(spark, landing, tmp_path):
+    history = [transfer(f"x{number}", paymentid=f"p{number}") for number in range(2000)]
+    landing.land(chain_transactions=history)
+    sources = Sources(spark, landing.folder)
+    live = stream_payment_fact(sources, landing.target, Pace("1 second"), bucket_rows=100)
+    try:
+        live.queries[0].processAllAvailable()
+        with recorded(spark, tmp_path / "events") as log:
+            landing.land(payments=[payment("p7")])
+            live.queries[0].processAllAvailable()
+    finally:
+        live.stop()
+    assert live.read().first().txhash == "hash-x7"
+    assert 0 < log.rows_moved() < len(history) / 8
+
+
 def test_a_job_with_an_interval_keeps_running(spark, landing):
     live = stream_daily_revenue(Sources(spark, landing.folder), landing.target, Pace("1 second"))
     try:

@@ -23,23 +23,33 @@ from tillbook.plans.models import Models
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.tables import Sources
 from tillbook.storage.published import PublishedTable
-from tillbook.storage.workspace import materialize
+from tillbook.storage.workspace import materialize, scratch_folder
 from tillbook.streaming.sinks import CATCH_UP, LiveTable, Pace, append_batches, upsert_batches
 
 
 def stream_payment_fact(
-    sources: Sources, target_dir: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
+    sources: Sources,
+    target_dir: str,
+    pace: Pace = CATCH_UP,
+    settings: Settings = DEFAULTS,
+    bucket_rows: int = 100_000,
 ) -> LiveTable:
     """Append payments and settlements to `live_payment_fact` as they arrive.
 
-    All other tables are taken as they stand at the start, and are prepared only once.
+    All other tables are taken as they stand at the start, and are prepared only once. The roll-up
+    is stored in buckets of about `bucket_rows`, of which a batch reads only those of its payments.
     """
     models = Models(sources, settings)
     fixed = (models.transaction_rollup, models.merchant_dimension, models.rates)
     rollup, dimension, rates = map_concurrently(sources.spark, materialize, fixed)
+    buckets, path = F.lit(rollup.count() // bucket_rows + 1), f"{scratch_folder(sources.spark)}/rollup"
+    rollup = rollup.withColumn("bucket", F.pmod(F.xxhash64("paymentid"), buckets))
+    rollup.repartition("bucket").write.partitionBy("bucket").parquet(path)
+    rollup = sources.spark.read.schema(rollup.schema).parquet(path)
 
     def enrich(batch: DataFrame) -> DataFrame:
-        needed = having(rollup, batch, {"id": "paymentid"})
+        wanted = batch.agg(F.collect_set(F.pmod(F.xxhash64("id"), buckets))).first()[0]
+        needed = having(rollup.where(F.col("bucket").isin(wanted)), batch, {"id": "paymentid"})
         return enrich_movements(batch, needed, dimension, rates, settings)
 
     table = PublishedTable(sources.spark, f"{target_dir}/live_payment_fact")

@@ -4,7 +4,8 @@ Both jobs use only payments that were loaded within `MAX_DELAY` of their creatio
 others to a side table.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tillbook.functions.times import (
 from tillbook.operators.joins import having
 from tillbook.sources.tables import Sources
 from tillbook.storage.published import Notes, PublishedTable
+from tillbook.storage.workspace import materialize
 from tillbook.streaming.sinks import (
     CATCH_UP,
     LiveTable,
@@ -73,6 +75,8 @@ def stream_payment_bursts(sources: Sources, target_dir: str, pace: Pace = CATCH_
 
     A session window would report a burst only three days after its end. Here each batch is merged
     into the stored runs at once. Single payments are stored too, as they may yet become a burst.
+    The runs that a payment on time can still touch are kept apart, and a batch reads only those.
+    `stored_bursts` gives the result.
     """
     payments = sources.stream("payments", pace.files_per_batch)
     table = PublishedTable(sources.spark, f"{target_dir}/payment_bursts")
@@ -82,7 +86,17 @@ def stream_payment_bursts(sources: Sources, target_dir: str, pace: Pace = CATCH_
 
     usable = payments.where(is_on_time() & F.col("accountid").isNotNull())
     queries = [for_each_batch(usable, table, pace, write), _set_aside(payments, table, pace)]
-    return LiveTable(queries, lambda: table.read().where(F.col("payments") > 1))
+    return LiveTable(queries, lambda: stored_bursts(table))
+
+
+def stored_bursts(table: PublishedTable) -> DataFrame:
+    """The bursts among the table's closed runs and the open runs that its notes name."""
+    version = table.version()
+    return table.read(version).unionByName(_open_runs(table, version)).where(F.col("payments") > 1)
+
+
+def _open_runs(table: PublishedTable, version: int | None = None) -> DataFrame:
+    return table.spark.read.parquet(f"{table.path}/{table.notes(version)['open_runs']}")
 
 
 def _set_aside(payments: DataFrame, table: PublishedTable, pace: Pace) -> StreamingQuery:
@@ -104,12 +118,24 @@ def _extend_runs(payments: DataFrame, table: PublishedTable, notes: Notes) -> No
         )
         .drop("period")
     )
-    touched = None
-    if table.exists() and (earliest := payments.agg(F.min("createdat")).first()[0]):
-        recent = table.read().where(F.col("ended_at") >= instant(earliest - BURST_GAP))
-        touched = having(recent, payments, ["accountid"])
-        runs = touched.unionByName(runs)
-    table.upsert(_join_runs(runs), ["accountid", "started_at"], touched, notes)
+    earliest, last_load = payments.agg(F.min("createdat"), F.max("loadedat")).first()
+    closed_before = datetime.fromisoformat(table.notes().get("closed_before", "0001-01-01"))
+    reopened = None
+    if table.exists():
+        runs = runs.unionByName(_open_runs(table))
+        # Only a payment that arrives out of its loading order reaches back to closed runs.
+        if earliest and earliest - BURST_GAP < closed_before:
+            recent = table.read().where(F.col("ended_at") >= instant(earliest - BURST_GAP))
+            reopened = materialize(having(recent, payments, ["accountid"]))
+            runs = runs.unionByName(reopened)
+    if last_load:
+        closed_before = max(closed_before, last_load - MAX_DELAY - BURST_GAP)
+
+    runs, is_closed = materialize(_join_runs(runs)), F.col("ended_at") < instant(closed_before)
+    open_runs = f"open/{uuid4().hex}"
+    runs.where(~is_closed).write.parquet(f"{table.path}/{open_runs}")
+    notes = {**notes, "open_runs": open_runs, "closed_before": closed_before.isoformat()}
+    table.upsert(runs.where(is_closed), ["accountid", "started_at"], reopened, notes)
 
 
 def _join_runs(runs: DataFrame) -> DataFrame:
