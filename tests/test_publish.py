@@ -17,9 +17,20 @@ from tests.support.tables import (
     settlement,
     transfer,
 )
-from tillbook import PublishedTable, Settings
-from tillbook.plans.publish import build_reporting_models, payment_fact
-from tillbook.plans.refresh import refresh_payment_fact, refresh_revenue_fact
+from tillbook import Models, PublishedTable, Settings
+from tillbook.jobs import jobs_of
+from tillbook.plans.publish import (
+    build_reporting_models,
+    payment_fact,
+    revenue_fact,
+    revenue_fact_corrected,
+)
+from tillbook.plans.refresh import (
+    refresh_payment_fact,
+    refresh_reporting_models,
+    refresh_revenue_fact,
+)
+from tillbook.reports.clients import monthly_client_revenue, revenue_cube, top_clients
 from tillbook.sources.tables import SchemaMismatch
 
 JUNE = date(2020, 6, 1)
@@ -135,3 +146,75 @@ def test_a_ledger_load_restates_old_transactions(spark, source_dir, target):
                 ("card", later(hours=-1), 16.0, True),
             ],
         )
+
+
+def test_revenue_is_built_on_the_payment_fact_already_published(spark, source_dir, target):
+    folder = source_dir()
+    payment_fact(spark, folder, target)
+    assert revenue_fact(spark, folder, target).first().net_revenue_in_gbp == 8.0
+    build_reporting_models(spark, folder, target)
+    assert versions(spark, target) == [1, 1]
+
+
+def test_client_reports_read_the_corrected_fact_while_it_is_current(spark, source_dir, target, monkeypatch):
+    folder = source_dir()
+    revenue_fact_corrected(spark, folder, target)
+    with monkeypatch.context() as without_rebuilding:
+        without_rebuilding.delattr(Models, "transaction_revenue")
+        for report in (monthly_client_revenue, revenue_cube, top_clients):
+            assert report(spark, folder, target).first().net_gbp == 8.0
+
+    pq.write_table(arrow_table("ledger", [entry(), entry("e2")]), Path(folder, "ledger.parquet"))
+    assert top_clients(spark, folder, target).first().net_gbp == 16.0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "payment_fact",
+        "revenue_fact",
+        "payment_fact_corrected",
+        "revenue_fact_corrected",
+        "refresh_payment_fact",
+        "refresh_revenue_fact",
+        "refresh_reporting_models",
+        "publish_from_document_feed",
+        "restate_for_lookup_changes",
+    ],
+)
+def test_no_fact_is_published_without_a_source_column(spark, source_dir, target, name):
+    folder = source_dir()
+    thin = arrow_table("payments", [payment()]).drop_columns("sourceamount")
+    pq.write_table(thin, Path(folder, "payments.parquet"))
+    with pytest.raises(SchemaMismatch, match="payments.sourceamount is missing"):
+        jobs_of("plans")[name](spark, folder, target)
+    assert not Path(target).exists()
+
+
+def test_a_refresh_skips_no_load_and_keeps_to_the_facts_settings(spark, source_dir, target):
+    payment_fact(spark, source_dir(), target)
+    missed = payment("november", loadedat=datetime(2020, 11, 5))
+    folder = source_dir(
+        payments=[payment(), missed, payment("december", loadedat=NEW)], settlements=[settlement()]
+    )
+    with pytest.raises(ValueError, match="only a full build"):
+        refresh_payment_fact(spark, folder, target, Settings(exit_rate="target"))
+    assert_rows(
+        refresh_payment_fact(spark, folder, target).select("paymentid", "refreshed"),
+        [("p1", False), ("november", True), ("december", True), ("t-s1", True)],
+    )
+
+
+def test_a_refresh_of_both_facts_survives_a_stop_between_them(spark, source_dir, target, stop_at_commit):
+    build_reporting_models(spark, source_dir(), target)
+    folder = source_dir(
+        payments=[payment(), payment("p2", loadedat=datetime(2020, 11, 5))],
+        ledger=[entry(), entry("e2", loadedat=NEW)],
+    )
+    stop_at_commit("revenue_fact", version=2)
+    with pytest.raises(OSError, match="stopped"):
+        refresh_reporting_models(spark, folder, target)
+    assert_rows(
+        refresh_reporting_models(spark, folder, target),
+        [("payment_fact", JUNE, 2, 2, 160.0, 0), ("revenue_fact", JUNE, 2, 2, 16.0, 1)],
+    )

@@ -33,7 +33,8 @@ def load_transaction_documents(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Load the document feed into typed rows, one per delivery, and quarantine the broken ones."""
-    return load_deliveries(Sources(spark, source_dir).transaction_documents, target_dir)
+    sources = Sources(spark, source_dir).check(["transaction_documents"])
+    return load_deliveries(sources.transaction_documents, target_dir)
 
 
 def load_document_files(
@@ -51,7 +52,8 @@ def unnest_document_wallets(
     Publishes `document_sources` and `document_destinations`, and returns both with their `side`.
     """
     folder = output_folder(spark, target_dir)
-    documents = valid_documents(Sources(spark, source_dir).transaction_documents)
+    sources = Sources(spark, source_dir).check(["transaction_documents"])
+    documents = valid_documents(sources.transaction_documents)
     latest = materialize(latest_versions(documents, "sources", "destinations"))
 
     def publish(side: str) -> DataFrame:

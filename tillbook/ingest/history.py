@@ -66,5 +66,6 @@ def transaction_state_history(
     folder = output_folder(spark, target_dir)
     history = PublishedTable(spark, f"{folder}/state_history")
     sightings = PublishedTable(spark, f"{folder}/state_sightings")
-    extend_history(Sources(spark, source_dir).transaction_documents, history, sightings)
+    sources = Sources(spark, source_dir).check(["transaction_documents"])
+    extend_history(sources.transaction_documents, history, sightings)
     return history.read()

@@ -16,7 +16,7 @@ from tillbook.sources.tables import Sources
 from tillbook.storage.published import PublishedTable
 from tillbook.storage.workspace import materialize, output_folder
 
-_VERSION = ("updatedat", "__v")
+VERSION = ("updatedat", "__v")
 
 
 def winning_documents(documents: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
@@ -26,12 +26,12 @@ def winning_documents(documents: DataFrame, stored: DataFrame, *columns: str) ->
     counts as loaded when it was received. Of the stored rows only the versions are read.
     """
     documents = documents.withColumnRenamed("receivedat", "loadedat")
-    versions = stored.select("_id", F.struct(*_VERSION).alias("stored"))
+    versions = stored.select("_id", F.struct(*VERSION).alias("stored"))
     is_new = F.isnull("stored")
     return (
-        latest_versions(documents, *_VERSION, *columns)
+        latest_versions(documents, *VERSION, *columns)
         .join(versions, "_id", "left")
-        .where(is_new | (F.struct(*_VERSION) > F.col("stored")))
+        .where(is_new | (F.struct(*VERSION) > F.col("stored")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
         .drop("stored")
     )
@@ -40,7 +40,7 @@ def winning_documents(documents: DataFrame, stored: DataFrame, *columns: str) ->
 def merge_transactions(documents: DataFrame, transactions: PublishedTable) -> DataFrame:
     """Store the winning documents, and return their `_id` and `action`."""
     stored = transactions.read()
-    details = [name for name in stored.columns if name not in ("_id", *_VERSION)]
+    details = [name for name in stored.columns if name not in ("_id", *VERSION)]
     winners = materialize(winning_documents(documents, stored, *details))
     if not winners.isEmpty():
         transactions.upsert(winners.select(*stored.columns), key=["_id"])
@@ -61,7 +61,21 @@ def merge_destinations(
     parent = "_sdc_source_key__id"
     wallets = unnest_child_table(winners, "destinations", key="_id", value="address")
     destinations.upsert(wallets, key=[parent], remove=winners.select(F.col("_id").alias(parent)))
-    versions.upsert(winners.select("_id", *_VERSION), key=["_id"])
+    versions.upsert(winners.select("_id", *VERSION), key=["_id"])
+
+
+def stored_copy(source: DataFrame, path: str) -> PublishedTable:
+    """The table at the path, which starts as a copy of the source."""
+    table = PublishedTable(source.sparkSession, path)
+    return table if table.exists() else table.publish(source)
+
+
+def quarantined_feed(sources: Sources, folder: str) -> DataFrame:
+    """The feed's valid documents, once the others are in the folder's `rejected_deliveries`."""
+    feed = materialize(parse_deliveries(sources.transaction_documents))
+    quarantine = PublishedTable(sources.spark, f"{folder}/rejected_deliveries")
+    quarantine.upsert(rejected(feed), ["deliveryid"])
+    return accepted(feed)
 
 
 def upsert_chain_transactions(
@@ -73,10 +87,9 @@ def upsert_chain_transactions(
     deliveries to `rejected_deliveries`. Returns the table with this run's `action` on each row.
     """
     sources, folder = Sources(spark, source_dir), output_folder(spark, target_dir)
-    table = _stored_copy(sources.chain_transactions, f"{folder}/chain_transactions")
-    feed = materialize(parse_deliveries(sources.transaction_documents))
-    PublishedTable(spark, f"{folder}/rejected_deliveries").upsert(rejected(feed), ["deliveryid"])
-    actions = merge_transactions(accepted(feed), table)
+    sources.check(["chain_transactions", "transaction_documents"])
+    table = stored_copy(sources.chain_transactions, f"{folder}/chain_transactions")
+    actions = merge_transactions(quarantined_feed(sources, folder), table)
     merged = lookup(table.read().drop("loadedat"), actions, ["_id"])
     return merged.fillna({"action": "unchanged"})
 
@@ -89,13 +102,9 @@ def sync_destinations(
     Publishes `destinations`, which starts as a copy of the source, and returns it.
     """
     sources, folder = Sources(spark, source_dir), output_folder(spark, target_dir)
-    table = _stored_copy(sources.destinations, f"{folder}/destinations")
-    parents = sources.chain_transactions.select("_id", *_VERSION)
-    versions = _stored_copy(parents, f"{folder}/destination_versions")
+    sources.check(["chain_transactions", "destinations", "transaction_documents"])
+    table = stored_copy(sources.destinations, f"{folder}/destinations")
+    parents = sources.chain_transactions.select("_id", *VERSION)
+    versions = stored_copy(parents, f"{folder}/destination_versions")
     merge_destinations(valid_documents(sources.transaction_documents), table, versions)
     return table.read()
-
-
-def _stored_copy(source: DataFrame, path: str) -> PublishedTable:
-    table = PublishedTable(source.sparkSession, path)
-    return table if table.exists() else table.publish(source)

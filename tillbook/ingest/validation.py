@@ -76,6 +76,7 @@ def validate_money_rows(
     pass writes both and they appear together, so they always add up to the source.
     """
     sources, folder = Sources(spark, source_dir), output_folder(spark, target_dir)
+    sources.check([*REQUIRED_COLUMNS, "fx_rates"])
 
     def validate(name: str) -> DataFrame:
         checked = check_money_rows(sources.read(name), REQUIRED_COLUMNS[name], sources.fx_rates)

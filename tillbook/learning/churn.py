@@ -55,7 +55,7 @@ def merchant_churn_model(
     Learns only from months whose outcome is known by the end of `first_month`, and publishes the
     model as `merchant_churn_model`.
     """
-    cases = materialize(churn_cases(Sources(spark, source_dir).payments))
+    cases = materialize(churn_cases(Sources(spark, source_dir).check(["payments"]).payments))
     decided = cases.where(F.add_months("month", QUIET_MONTHS) <= F.lit(first_month))
 
     path = f"{output_folder(spark, target_dir)}/merchant_churn_model"

@@ -46,6 +46,7 @@ def invoice_expiry_model(
     on, with its outcome and its `probability` of expiring.
     """
     models = Models.open(spark, source_dir, settings)
+    models.sources.check(["payments", "fx_rates"])
     decided = models.sources.payments.where(has_status(*COMPLETED, "expired"))
     invoices = invoice_features(decided, models.rates)
     is_past, expired = F.col("createdat") < instant(score_from), has_status("expired")

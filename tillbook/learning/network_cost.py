@@ -56,6 +56,7 @@ def network_cost_model(
     `score_from` on with their real and their predicted cost.
     """
     models = Models.open(spark, source_dir, settings)
+    models.sources.check(["payments", "ledger", "fx_rates"])
     costs = payment_costs(models.entries)
     cases = materialize(cost_features(models.sources.payments).join(costs, "id"))
     is_past, label = F.col("createdat") < instant(score_from), log_size("cost_gbp")

@@ -1,7 +1,7 @@
 """Jobs that build the facts and publish them under `<target_dir>/<name of the fact>`."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,15 @@ from tillbook.operators.joins import stack
 from tillbook.operators.revenue_fact import reconcile_revenue
 from tillbook.plans.models import Models
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.schemas import MODEL_SOURCES
+from tillbook.sources.schemas import MODEL_SOURCES, PAYMENT_ID_COLUMNS
 from tillbook.storage.published import Notes, PublishedTable
 from tillbook.storage.workspace import output_folder
 
 PAYMENT_SOURCES = tuple(name for name in MODEL_SOURCES if name != "ledger")
 
+# Starts the note that says, for a source, up to which `loadedat` a fact has its rows.
+LOADED_THROUGH = "loaded_through."
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -52,16 +55,27 @@ class FactTable:
         self.stored.publish(monthly, partition_by=["month"], notes=notes)
         return self.read()
 
-    def publish_once(self, inputs: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Publish `build()`, unless what is published was built from the same `inputs`."""
-        if self.stored.notes().get("inputs") == inputs:
-            return self.read()
-        return self.publish(build(), {"inputs": inputs})
+    def is_built_from(self, inputs: str) -> bool:
+        """Whether the published rows are those of a full build from these inputs."""
+        return self.stored.notes().get("inputs") == inputs
+
+    def load_notes(self) -> dict[str, str | None]:
+        """The notes on how far the fact has each source."""
+        notes = self.stored.notes()
+        return {name: notes[name] for name in notes if name.startswith(LOADED_THROUGH)}
+
+    def check_settings(self, settings: Settings) -> None:
+        """Refuse to go on with a fact that was published under other settings."""
+        if (published := self.stored.notes().get("settings")) != repr(settings):
+            raise ValueError(
+                f"{self.fact.name} was published with {published or 'unknown settings'}; "
+                "only a full build can change its settings"
+            )
 
-    def restate(self, ids: DataFrame, rows: DataFrame) -> None:
+    def restate(self, ids: DataFrame, rows: DataFrame, notes: Notes) -> None:
         """Let `rows` take the place of all published rows with one of the `ids`."""
         key = [self.fact.id_column]
-        self.stored.upsert(self._with_month(rows), key, ids, notes={"inputs": None})
+        self.stored.upsert(self._with_month(rows), key, ids, notes={**notes, "inputs": None})
 
     def control_totals(self) -> DataFrame:
         """Per month: rows, distinct ids, the total value and the rows that have none."""
@@ -81,6 +95,52 @@ class FactTable:
         return rows.withColumn("month", month_of(self.fact.time_column))
 
 
+def load_notes(models: Models, tables: Iterable[str]) -> dict[str, str | None]:
+    """What a refresh must know of a fact built now: the settings, and each table's last load."""
+    loads = stack(
+        models.sources.read(name).select(F.col("loadedat").alias(name)) for name in tables
+    )
+    latest = loads.agg(*[F.max(name).cast("string") for name in loads.columns]).first()
+    marks = {f"{LOADED_THROUGH}{name}": time for name, time in zip(loads.columns, latest)}
+    return {"settings": repr(models.settings), **marks}
+
+
+def publish_payments(models: Models, table: FactTable, **notes: object) -> DataFrame:
+    """Build the payment fact in full, and return it as published."""
+    return table.publish(models.payment_fact, load_notes(models, PAYMENT_ID_COLUMNS) | notes)
+
+
+def publish_revenue(
+    models: Models, payments: FactTable, table: FactTable, **notes: object
+) -> DataFrame:
+    """Build the revenue fact in full from the published payment fact, and return it."""
+    notes |= payments.load_notes() | load_notes(models, ["ledger"])
+    return table.publish(reconcile_revenue(payments.read(), models.detailed_entries), notes)
+
+
+def published_facts(models: Models, folder: str) -> tuple[FactTable, FactTable]:
+    """Both facts, ready to be restated under the models' settings. A missing one is built first."""
+    spark = models.sources.spark
+    payments, revenue = (FactTable(spark, folder, fact) for fact in (PAYMENT_FACT, REVENUE_FACT))
+    if not payments.stored.exists():
+        publish_payments(models, payments)
+    payments.check_settings(models.settings)
+    if not revenue.stored.exists():
+        publish_revenue(models, payments, revenue)
+    revenue.check_settings(models.settings)
+    return payments, revenue
+
+
+def current_transaction_revenue(models: Models, target_dir: str | None) -> DataFrame:
+    """The corrected revenue fact: as published in the target if that is current, else computed."""
+    if target_dir:
+        table = FactTable(models.sources.spark, target_dir, CORRECTED_REVENUE_FACT)
+        if table.is_built_from(_inputs(models, MODEL_SOURCES)):
+            return table.read()
+        models.sources.check(MODEL_SOURCES)
+    return models.transaction_revenue
+
+
 def payment_fact(
     spark: SparkSession,
     source_dir: str,
@@ -89,7 +149,9 @@ def payment_fact(
 ) -> DataFrame:
     """Publish every payment and settlement with its transactions, merchant and GBP values."""
     models = Models.open(spark, source_dir, settings)
-    return FactTable(spark, target_dir, PAYMENT_FACT).publish(models.payment_fact)
+    models.sources.check(PAYMENT_SOURCES)
+    table = FactTable(spark, target_dir, PAYMENT_FACT)
+    return publish_payments(models, table, inputs=_inputs(models, PAYMENT_SOURCES))
 
 
 def revenue_fact(
@@ -104,9 +166,9 @@ def revenue_fact(
     or older than its sources.
     """
     models, folder = Models.open(spark, source_dir, settings), output_folder(spark, target_dir)
-    payments = _current_payment_fact(models, FactTable(spark, folder, PAYMENT_FACT))
-    revenue = reconcile_revenue(payments, models.detailed_entries)
-    return FactTable(spark, folder, REVENUE_FACT).publish(revenue)
+    models.sources.check(MODEL_SOURCES)
+    payments, table = _current_payment_fact(models, folder), FactTable(spark, folder, REVENUE_FACT)
+    return publish_revenue(models, payments, table, inputs=_revenue_inputs(models, payments))
 
 
 def build_reporting_models(
@@ -124,12 +186,11 @@ def build_reporting_models(
     models.sources.check(MODEL_SOURCES)
 
     folder = output_folder(spark, target_dir)
-    payment_table = FactTable(spark, folder, PAYMENT_FACT)
-    revenue_table = FactTable(spark, folder, REVENUE_FACT)
-    payments = _current_payment_fact(models, payment_table)
-    inputs = f"{payment_table.stored.version()} {_inputs(models, ['ledger'])}"
-    revenue_table.publish_once(inputs, lambda: reconcile_revenue(payments, models.detailed_entries))
-    return stack(table.control_totals() for table in (payment_table, revenue_table))
+    payments = _current_payment_fact(models, folder)
+    revenue = FactTable(spark, folder, REVENUE_FACT)
+    if not revenue.is_built_from(inputs := _revenue_inputs(models, payments)):
+        publish_revenue(models, payments, revenue, inputs=inputs)
+    return stack(table.control_totals() for table in (payments, revenue))
 
 
 def payment_fact_corrected(
@@ -140,6 +201,7 @@ def payment_fact_corrected(
 ) -> DataFrame:
     """Publish a payment fact that can be summed: one row per movement, exits at their own rate."""
     models = Models.open(spark, source_dir, settings.corrected())
+    models.sources.check(PAYMENT_SOURCES)
     return FactTable(spark, target_dir, CORRECTED_PAYMENT_FACT).publish(models.payment_fact)
 
 
@@ -151,11 +213,21 @@ def revenue_fact_corrected(
 ) -> DataFrame:
     """Publish revenue with one row per transaction, manual refunds booked on their payment."""
     models = Models.open(spark, source_dir, settings)
-    return FactTable(spark, target_dir, CORRECTED_REVENUE_FACT).publish(models.transaction_revenue)
+    models.sources.check(MODEL_SOURCES)
+    notes = {"inputs": _inputs(models, MODEL_SOURCES)}
+    table = FactTable(spark, target_dir, CORRECTED_REVENUE_FACT)
+    return table.publish(models.transaction_revenue, notes)
+
+
+def _current_payment_fact(models: Models, folder: str) -> FactTable:
+    table = FactTable(models.sources.spark, folder, PAYMENT_FACT)
+    if not table.is_built_from(inputs := _inputs(models, PAYMENT_SOURCES)):
+        publish_payments(models, table, inputs=inputs)
+    return table
 
 
-def _current_payment_fact(models: Models, table: FactTable) -> DataFrame:
-    return table.publish_once(_inputs(models, PAYMENT_SOURCES), lambda: models.payment_fact)
+def _revenue_inputs(models: Models, payments: FactTable) -> str:
+    return f"{payments.stored.version()} {_inputs(models, ['ledger'])}"
 
 
 def _inputs(models: Models, tables: Sequence[str]) -> str:

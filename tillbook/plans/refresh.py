@@ -1,8 +1,9 @@
 """Incremental refreshes: recompute the ids that a new load touches, and no others.
 
-A load is the rows whose `loadedat` is `loaded_from` or later. The touched ids are rebuilt from all
-their rows, old and new, so merging a load twice or merging overlapping loads does no harm. Changes
-to merchants, sheets or rates are not tracked and call for a full build.
+A load is the rows whose `loadedat` is `loaded_from` or later. A fact records the last load of each
+source that it has, and any rows between that and `loaded_from` are merged too, so none can be
+skipped. The touched ids are rebuilt from all their rows, old and new, so merging a load twice or
+merging overlapping loads does no harm. A fact is only refreshed under the settings it was built with.
 """
 
 from datetime import datetime
@@ -17,32 +18,30 @@ from tillbook.operators.joins import having, lookup, stack
 from tillbook.operators.ledger import detail_entries
 from tillbook.operators.revenue_fact import reconcile_revenue
 from tillbook.plans.models import Models
-from tillbook.plans.publish import PAYMENT_FACT, REVENUE_FACT, FactTable
+from tillbook.plans.publish import (
+    LOADED_THROUGH,
+    PAYMENT_FACT,
+    PAYMENT_SOURCES,
+    FactTable,
+    load_notes,
+    publish_payments,
+    published_facts,
+)
 from tillbook.settings import DEFAULTS, Settings
+from tillbook.sources.schemas import MODEL_SOURCES, PAYMENT_ID_COLUMNS, REPLICATED_SOURCES
+from tillbook.storage.published import Notes
 from tillbook.storage.workspace import materialize, output_folder
 
 LATEST_LOAD_START = datetime(2020, 12, 1)
 
-# The column in which each loaded table names the payment that its row belongs to.
-_PAYMENT_ID_COLUMNS = {
-    "payments": "id",
-    "settlements": "transactionid",
-    "chain_transactions": "paymentid",
-}
 
-
-def merge_payment_load(table: FactTable, models: Models, loaded_from: datetime) -> DataFrame:
-    """Merge a load into the published payment fact, and return the `paymentid`s that it touched."""
+def restate_payments(table: FactTable, models: Models, ids: DataFrame, notes: Notes) -> DataFrame:
+    """Recompute the published payments with the ids in this one column; return them once each."""
     sources = models.sources
-    touched = materialize(
-        stack(
-            sources.read(name).where(_is_new(loaded_from)).select(F.col(key).alias("paymentid"))
-            for name, key in _PAYMENT_ID_COLUMNS.items()
-        ).distinct()
-    )
+    touched = materialize(ids.toDF("paymentid").distinct())
     subsets = {
         name: lookup(sources.read(name), touched, {"paymentid": key}, "left_semi", nulls_match=True)
-        for name, key in _PAYMENT_ID_COLUMNS.items()
+        for name, key in PAYMENT_ID_COLUMNS.items()
     }
     # Once the touched transactions are measured, a small load filters the two tables that hang on
     # them at the scan, where a left join would shuffle both whole.
@@ -51,27 +50,22 @@ def merge_payment_load(table: FactTable, models: Models, loaded_from: datetime)
     subsets["destinations"] = having(
         sources.destinations, transactions, {"_id": "_sdc_source_key__id"}
     )
-    table.restate(touched, models.with_tables(**subsets).payment_fact)
+    table.restate(touched, models.with_tables(**subsets).payment_fact, notes)
     return touched
 
 
-def newly_booked_ids(models: Models, loaded_from: datetime) -> DataFrame:
-    """The `transactionid` of each entry of the load that is in scope."""
-    return models.entries.where(_is_new(loaded_from)).select("transactionid")
-
-
 def restate_revenue(
-    table: FactTable, payment_fact: DataFrame, models: Models, ids: DataFrame
+    table: FactTable, payment_fact: DataFrame, models: Models, ids: DataFrame, notes: Notes
 ) -> DataFrame:
-    """Recompute the published revenue of these `transactionid`s, and return them once each."""
-    touched = materialize(ids.distinct())
+    """Recompute the published revenue of the ids in this one column; return them once each."""
+    touched = materialize(ids.toDF("transactionid").distinct())
     entries = lookup(models.entries, touched, ["transactionid"], "left_semi")
     payments = lookup(
         payment_fact, touched, {"transactionid": "paymentid"}, "left_semi", nulls_match=True
     )
     payments, entries = map_concurrently(ids.sparkSession, materialize, [payments, entries])
     restated = reconcile_revenue(payments, detail_entries(entries, models.sources.merchants))
-    table.restate(touched, restated)
+    table.restate(touched, restated, notes)
     return touched
 
 
@@ -88,10 +82,13 @@ def refresh_payment_fact(
     with `refreshed` marking the rows that were recomputed.
     """
     models = Models.open(spark, source_dir, settings)
+    models.sources.check(PAYMENT_SOURCES)
     table = FactTable(spark, target_dir, PAYMENT_FACT)
     if not table.stored.exists():
-        table.publish(_before(models, loaded_from, *_PAYMENT_ID_COLUMNS).payment_fact)
-    return _mark_refreshed(table, merge_payment_load(table, models, loaded_from))
+        publish_payments(_before(models, loaded_from, *PAYMENT_ID_COLUMNS), table)
+    table.check_settings(settings)
+    moved, notes = _moved_ids(table, models, loaded_from), load_notes(models, PAYMENT_ID_COLUMNS)
+    return _mark_refreshed(table, restate_payments(table, models, moved, notes))
 
 
 def refresh_revenue_fact(
@@ -107,15 +104,10 @@ def refresh_revenue_fact(
     entries. Returns the table, with `refreshed` marking the rows that were recomputed.
     """
     models, folder = Models.open(spark, source_dir, settings), output_folder(spark, target_dir)
-    payments, table = FactTable(spark, folder, PAYMENT_FACT), FactTable(spark, folder, REVENUE_FACT)
-    if not payments.stored.exists():
-        payments.publish(models.payment_fact)
-    payment_fact = payments.read()
-    if not table.stored.exists():
-        earlier = _before(models, loaded_from, "ledger")
-        table.publish(reconcile_revenue(payment_fact, earlier.detailed_entries))
-    booked = newly_booked_ids(models, loaded_from)
-    return _mark_refreshed(table, restate_revenue(table, payment_fact, models, booked))
+    models.sources.check(MODEL_SOURCES)
+    payments, table = published_facts(_before(models, loaded_from, "ledger"), folder)
+    booked, notes = _booked_ids(table, models, loaded_from), load_notes(models, ["ledger"])
+    return _mark_refreshed(table, restate_revenue(table, payments.read(), models, booked, notes))
 
 
 def refresh_reporting_models(
@@ -131,25 +123,38 @@ def refresh_reporting_models(
     facts end as a full build would leave them. Unpublished facts are first built without the load.
     """
     models, folder = Models.open(spark, source_dir, settings), output_folder(spark, target_dir)
-    payments, revenue = (FactTable(spark, folder, fact) for fact in (PAYMENT_FACT, REVENUE_FACT))
-    earlier = _before(models, loaded_from, *_PAYMENT_ID_COLUMNS, "ledger")
-    if not payments.stored.exists():
-        payments.publish(earlier.payment_fact)
-    if not revenue.stored.exists():
-        revenue.publish(reconcile_revenue(payments.read(), earlier.detailed_entries))
-
-    moved = merge_payment_load(payments, models, loaded_from)
-    touched = newly_booked_ids(models, loaded_from).union(moved)
-    restate_revenue(revenue, payments.read(), models, touched)
+    models.sources.check(MODEL_SOURCES)
+    payments, revenue = published_facts(_before(models, loaded_from, *REPLICATED_SOURCES), folder)
+
+    notes = load_notes(models, PAYMENT_ID_COLUMNS)
+    restate_payments(payments, models, _moved_ids(payments, models, loaded_from), notes)
+    ids = _booked_ids(revenue, models, loaded_from).union(_moved_ids(revenue, models, loaded_from))
+    restate_revenue(revenue, payments.read(), models, ids, notes | load_notes(models, ["ledger"]))
     return stack([payments.control_totals(), revenue.control_totals()])
 
 
-def _is_new(loaded_from: datetime) -> Column:
-    return F.col("loadedat") >= instant(loaded_from)
+def _moved_ids(table: FactTable, models: Models, loaded_from: datetime) -> DataFrame:
+    """The payment of each payment, settlement and transaction that is new to the fact."""
+    return stack(
+        models.sources.read(name).where(_is_new(table, name, loaded_from)).select(key).toDF("id")
+        for name, key in PAYMENT_ID_COLUMNS.items()
+    )
+
+
+def _booked_ids(table: FactTable, models: Models, loaded_from: datetime) -> DataFrame:
+    """The transaction of each entry in scope that is new to the fact."""
+    return models.entries.where(_is_new(table, "ledger", loaded_from)).select("transactionid")
+
+
+def _is_new(table: FactTable, source: str, loaded_from: datetime) -> Column:
+    last_load = F.lit(table.load_notes().get(f"{LOADED_THROUGH}{source}")).cast("timestamp_ntz")
+    loaded = F.col("loadedat")
+    return (loaded >= instant(loaded_from)) | (loaded > last_load) | last_load.isNull()
 
 
 def _before(models: Models, loaded_from: datetime, *tables: str) -> Models:
-    earlier = {name: models.sources.read(name).where(~_is_new(loaded_from)) for name in tables}
+    is_earlier = F.col("loadedat") < instant(loaded_from)
+    earlier = {name: models.sources.read(name).where(is_earlier) for name in tables}
     return models.with_tables(**earlier)
 
 

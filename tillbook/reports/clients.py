@@ -1,7 +1,8 @@
 """Revenue by client and by the dashboard's dimensions, from revenue per transaction.
 
 The functions on DataFrames take `Models.transaction_revenue`, or the table that
-`revenue_fact_corrected` publishes. Their windows run over totals, never over transactions.
+`revenue_fact_corrected` publishes. Their windows run over totals, never over transactions. The jobs
+read that table from their target if it is current, and publish their report beside it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import all_present, ratio
 from tillbook.functions.times import month_of, quarter_of
 from tillbook.plans.models import Models
+from tillbook.plans.publish import current_transaction_revenue
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.storage.published import PublishedTable
 from tillbook.storage.workspace import output_folder
@@ -72,10 +74,14 @@ def rank_clients(revenue: DataFrame, places: int) -> DataFrame:
 
 
 def monthly_client_revenue(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each client's monthly volume, revenue, take rate and year-to-date net revenue."""
-    return client_months(Models.open(spark, source_dir, settings).transaction_revenue)
+    revenue = current_transaction_revenue(Models.open(spark, source_dir, settings), target_dir)
+    return _kept(client_months(revenue), target_dir, "monthly_client_revenue")
 
 
 def revenue_cube(
@@ -85,16 +91,27 @@ def revenue_cube(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish volume and revenue by every combination of month, entity, vendor and type."""
-    cube = cube_of(Models.open(spark, source_dir, settings).transaction_revenue)
-    table = PublishedTable(spark, f"{output_folder(spark, target_dir)}/revenue_cube")
-    return table.publish(cube).read()
+    folder = output_folder(spark, target_dir)
+    revenue = current_transaction_revenue(Models.open(spark, source_dir, settings), folder)
+    return _kept(cube_of(revenue), folder, "revenue_cube")
 
 
 def top_clients(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, places: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    places: int = 10,
 ) -> DataFrame:
     """Each legal entity's ten most profitable clients per quarter, and its dependence on them."""
-    return rank_clients(Models.open(spark, source_dir, settings).transaction_revenue, places)
+    revenue = current_transaction_revenue(Models.open(spark, source_dir, settings), target_dir)
+    return _kept(rank_clients(revenue, places), target_dir, "top_clients")
+
+
+def _kept(report: DataFrame, target_dir: str | None, name: str) -> DataFrame:
+    if not target_dir:
+        return report
+    return PublishedTable(report.sparkSession, f"{target_dir}/{name}").publish(report).read()
 
 
 def _sums() -> list[Column]:

@@ -81,7 +81,8 @@ def approx_distinct_wallets(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Estimate distinct paying wallets at four grains from the published `wallet_summaries`."""
-    paid_in = deposits(Sources(spark, source_dir).chain_transactions, settings)
+    sources = Sources(spark, source_dir).check(["chain_transactions"])
+    paid_in = deposits(sources.chain_transactions, settings)
     table = PublishedTable(spark, f"{output_folder(spark, target_dir)}/wallet_summaries")
     return distinct_wallets(table.publish(wallet_summaries(paid_in)).read())
 
