@@ -52,7 +52,9 @@ def encode(
     results = "token_ids array<int>, starts array<int>, ends array<int>"
 
     def encode_slice(texts: pa.Array) -> tuple:
-        return _encoder(shared.value).encode(texts)
+        encoder = _encoder(shared.value)
+        ids = encoder.ids(texts)
+        return ids, *encoder.offsets(ids)
 
     return annotate(docs, text, encode_slice, results, carry, _SLICE_SIZE)
 
@@ -77,6 +79,25 @@ def decode(
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def encode_and_verify(
+    docs: DataFrame, ranks_file: str, text: str = "text", carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Like `encode`, but with `round_trips` for the offsets: whether the ids decode to the text.
+
+    One worker does both, which takes half the memory of `encode` followed by `decode`.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_from_ranks(ranks_file).to_str())
+
+    def verify_slice(texts: pa.Array) -> tuple:
+        encoder = _encoder(shared.value)
+        ids = encoder.ids(texts)
+        decoded = join_tokens(ids, encoder.table)
+        return ids, pc.equal(decoded, texts.fill_null("").cast(decoded.type))
+
+    results = "token_ids array<int>, round_trips boolean"
+    return annotate(docs, text, verify_slice, results, carry, _SLICE_SIZE)
+
+
 def tokenizer_from_ranks(ranks_file: str) -> Tokenizer:
     """The tokenizer for a file with one base64 token and its rank per line.
 
@@ -122,22 +143,26 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._encoded = Memo(self._encode_chunks)
-        data, bounds = flat_bytes(token_bytes(self._tokenizer))
+        self.table = token_bytes(self._tokenizer)
+        data, bounds = flat_bytes(self.table)
         continues = data & 0xC0 == 0x80
         self._characters_begun = np.diff(bounds_of(~continues)[bounds])
         self._begins_within_character = continues[bounds[:-1]]
 
-    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, ...]:
-        """The ids, start offsets and end offsets of each text's tokens."""
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text's tokens."""
         chunks = Chunks.of(texts)
         packed = pa.array(self._encoded.values(chunks.distinct), pa.large_binary())
         data, chunk_bounds = flat_bytes(packed.take(chunks.sequence))
-        ids, bounds = data.view(np.int32), chunk_bounds[chunks.bounds] // 4
+        return as_lists(data.view(np.int32), chunk_bounds[chunks.bounds] // 4)
 
+    def offsets(self, lists: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
+        """Where in its text each token of a result of `ids` starts, and where it ends."""
+        ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
         characters = bounds_of(self._characters_begun.take(ids))
         ends = (characters[1:] - np.repeat(characters[bounds[:-1]], np.diff(bounds))).astype("i4")
         starts = ends - np.diff(characters).astype("i4") - self._begins_within_character.take(ids)
-        return tuple(as_lists(values, bounds) for values in (ids, starts, ends))
+        return as_lists(starts, bounds), as_lists(ends, bounds)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         return [
