@@ -1,37 +1,13 @@
-"""Getting the package's code to the executors, and keeping intermediate results off them."""
+"""Intermediate results of jobs that shuffle a whole corpus more than once."""
 
-import io
-from pathlib import Path
-from zipfile import ZipFile
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillbook.session import with_defaults
-from tillbook.storage import files
-from tillbook.storage.workspace import materialize, scratch_folder
+from tillbook.storage.workspace import materialize
 
-_PACKAGE = Path(__file__).parents[1]
-_CODE_ARCHIVE = "tillbook-tasks.zip"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Let tasks import this package where the executors do not have it installed.
-
-    A package that runs from an archive was given to `spark-submit`, which has shipped it already.
-    """
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_CODE_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    path = f"{scratch_folder(spark)}/{_CODE_ARCHIVE}"
-    files.create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, free the shuffle files behind them and read them back.
 
