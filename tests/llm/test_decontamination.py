@@ -38,7 +38,9 @@ def brute_force(rows, items, size=13):
 
 
 def test_the_sample_corpus_matches_brute_force(spark, corpus_dir, sample):
-    found = brute_force(sample("documents", "doc_id", "text"), sample("benchmark", "item_id", "text"))
+    found = brute_force(
+        sample("documents", "doc_id", "text"), sample("benchmark", "item_id", "text")
+    )
     expected = [
         (doc_id, words, len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), verdict)
         for doc_id, words, hit, ids, verdict in found
@@ -55,13 +57,19 @@ def test_overlapping_short_and_odd_items_match_brute_force(spark, shard_bytes):
         return "".join(rng.choice("aAb") + rng.choice([" ", "-", ",\n"]) for _ in range(count))
 
     passage = prose(rng, 30)
-    items = list(enumerate([*(babble(count) for count in range(6, 40)), *ODD_TEXTS[5:], None, "?!"]))
+    items = list(
+        enumerate([*(babble(count) for count in range(6, 40)), *ODD_TEXTS[5:], None, "?!"])
+    )
     items += [(100, passage), (100, passage), (99, passage), (None, "nameless item")]
     texts = [*(babble(rng.randint(0, 700)) for _ in range(60)), *ODD_TEXTS, "A nameless_item"]
     texts += [passage[:60], passage[60:], f"{prose(rng, 400_000)} {passage.upper()}"]
     rows = [*enumerate(texts), (None, passage), (0, texts[0])]
-    docs, benchmark = spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, BENCHMARK)
-    assert_rows(find_contamination(docs, benchmark, shard_bytes=shard_bytes), brute_force(rows, items))
+    docs, benchmark = spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(
+        items, BENCHMARK
+    )
+    assert_rows(
+        find_contamination(docs, benchmark, shard_bytes=shard_bytes), brute_force(rows, items)
+    )
 
 
 def test_a_twentieth_of_the_words_is_enough(spark):
@@ -71,7 +79,9 @@ def test_a_twentieth_of_the_words_is_enough(spark):
 
 
 def test_empty_tables_and_clashing_columns(spark):
-    docs = spark.createDataFrame([(1, "a b", "x", "y")], f"{DOCUMENTS}, n_words string, new_words string")
+    docs = spark.createDataFrame(
+        [(1, "a b", "x", "y")], f"{DOCUMENTS}, n_words string, new_words string"
+    )
     found = find_contamination(docs, spark.createDataFrame([], BENCHMARK), carry=docs.columns)
     assert_rows(found, [(1, "a b", "y", 2, [], [], False)])
     benchmark = spark.createDataFrame([(1, "a")], BENCHMARK)

@@ -30,7 +30,9 @@ def brute_force(rows, size=5, percent=80):
         for shingle in own if rows[at][0] is not None else ():
             holders[shingle].append(at)
     overlapping = {pair for group in holders.values() for pair in combinations(group, 2)}
-    links = [(rows[a][0], rows[b][0]) for a, b in overlapping if is_similar(sets[a], sets[b], percent)]
+    links = [
+        (rows[a][0], rows[b][0]) for a, b in overlapping if is_similar(sets[a], sets[b], percent)
+    ]
     first = smallest_connected([doc_id for doc_id, _ in rows], links)
     return [(doc_id, len(own), first[doc_id]) for (doc_id, _), own in zip(rows, sets)]
 
@@ -88,7 +90,9 @@ def test_the_tree_connects_what_all_pairs_would(seed):
 
 @pytest.mark.parametrize("shared", [0, 95])
 def test_the_tree_skips_most_pairs_of_strangers_and_of_near_copies(shared):
-    sets = [np.r_[:shared, 100 * at + shared : 100 * at + 100].astype(np.uint64) for at in range(1000)]
+    sets = [
+        np.r_[:shared, 100 * at + shared : 100 * at + 100].astype(np.uint64) for at in range(1000)
+    ]
     tree = SignatureTree(sets)
     assert len(list(tree.links(80, np.arange(1000)))) == (999 if shared else 0)
     assert tree.compared < 50_000

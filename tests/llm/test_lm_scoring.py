@@ -40,7 +40,9 @@ def brute_force(rows, order, prior=200.0):
         for event in events(words):
             chance = 1 / (len(vocabulary) + 2)
             for context, token in event:
-                seen, of = (scale * (model[context, t] - left_out[context, t]) for t in (token, None))
+                seen, of = (
+                    scale * (model[context, t] - left_out[context, t]) for t in (token, None)
+                )
                 chance = (seen + prior * chance) / (of + prior)
             losses.append(-math.log2(chance))
         return mean(losses)
@@ -62,15 +64,21 @@ def test_scores_match_brute_force_over_many_blocks_and_shards(spark, order):
     texts += [*ODD_TEXTS, " ".join(words * 6).upper()]
     rows = [(at, text, rng.choice([True, False, None])) for at, text in enumerate(texts)]
     rows += [rows[0], (None, texts[1], True)]
-    docs = spark.createDataFrame(rows, f"{DOCUMENTS}, score boolean").withColumn("block", F.lit("x"))
-    found = cross_entropy_difference(docs, F.col("score"), order, block_bytes=900, shard_ngrams=5000)
+    docs = spark.createDataFrame(
+        rows, f"{DOCUMENTS}, score boolean"
+    ).withColumn("block", F.lit("x"))
+    found = cross_entropy_difference(
+        docs, F.col("score"), order, block_bytes=900, shard_ngrams=5000
+    )
     assert_rows(found, brute_force(rows, order))
 
 
 def test_junk_in_the_sample_corpus_scores_above_good_text(spark, corpus_dir, sample):
     scores = {row.doc_id: row.score for row in jobs.target_likeness(spark, corpus_dir).collect()}
     labels = sample("labels", "doc_id", "quality")
-    junk, good = ([scores[doc_id] for doc_id, label in labels if label == wanted] for wanted in (0, 1))
+    junk, good = (
+        [scores[doc_id] for doc_id, label in labels if label == wanted] for wanted in (0, 1)
+    )
     assert len(scores) == len(sample("documents", "doc_id"))
     assert mean(bad > fine for bad in junk for fine in good) > 0.8
 

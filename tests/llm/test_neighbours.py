@@ -19,7 +19,9 @@ def recall(found, matrix, query_ids):
     exact = cosines(matrix)
     np.fill_diagonal(exact, -2)
     assert len(found) == 5 * len(query_ids)
-    assert all(row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-12) for row in found)
+    assert all(
+        row.score == pytest.approx(exact[row.query_id, row.vec_id], abs=1e-12) for row in found
+    )
     nearest = {(query, other) for query in query_ids for other in np.argsort(-exact[query])[:5]}
     return sum((row.query_id, row.vec_id) in nearest for row in found) / len(nearest)
 

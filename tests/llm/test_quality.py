@@ -43,16 +43,22 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, corpus_dir, sc
 def test_odd_rows_and_labels(spark):
     rng = random.Random(10)
     # The shouting is junk made up for the test.
-    texts = [prose(rng, 40) if at % 2 else prose(rng, 40).upper().replace(" ", "!! ") for at in range(60)]
+    texts = [
+        prose(rng, 40) if at % 2 else prose(rng, 40).upper().replace(" ", "!! ") for at in range(60)
+    ]
     labels = [(at, at % 2) for at in range(50)] + [(0, 1), (1, None), (None, 0), (3, 7), (999, 0)]
     mostly_junk = f"{texts[1]} " * 200 + f"{texts[0]} " * 6000
     rows = [*enumerate([*texts, mostly_junk, *ODD_TEXTS]), (None, texts[51]), (51, texts[51])]
-    docs = spark.createDataFrame([(*row, "x", 5) for row in rows], f"{DOCUMENTS}, score string, quality int")
+    docs = spark.createDataFrame(
+        [(*row, "x", 5) for row in rows], f"{DOCUMENTS}, score string, quality int"
+    )
 
     model = train_quality_model(docs, spark.createDataFrame(labels, LABELS), max_examples=40)
     found = model.score(docs, carry=["doc_id", "score", "quality"]).collect()
     score = {row.doc_id: row.score for row in found}
-    assert len(found) == len(rows) and all(0 <= row.score <= 1 and row.quality == 5 for row in found)
+    assert len(found) == len(rows) and all(
+        0 <= row.score <= 1 and row.quality == 5 for row in found
+    )
     assert all((score[at] > 0.5) == at % 2 for at in range(61))
     assert score[None] == pytest.approx(score[51])
     assert score[61] == pytest.approx(score[62]) == score[63]

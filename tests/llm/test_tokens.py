@@ -56,7 +56,9 @@ def test_an_entry_that_the_merges_do_not_reach_is_not_proven():
     tokenizer.decoder = decoders.ByteLevel()
     proven = whole_tokens(tokenizer.to_str())
     assert proven == set(vocabulary) - {"abc"}
-    assert TokenCounter(tokenizer.to_str(), proven).count(pa.array(["abc", "ab"])).tolist() == [2, 1]
+    assert TokenCounter(
+        tokenizer.to_str(), proven
+    ).count(pa.array(["abc", "ab"])).tolist() == [2, 1]
 
 
 def test_a_tokenizer_of_another_kind_is_refused(spark):
@@ -94,7 +96,12 @@ def test_cut_characters_and_unknown_ids_decode_to_replacements(spark, by_ranks):
     lists = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
     assert_rows(
         byte_bpe.decode(lists, RANKS_FILE),
-        [(0, cut, f"a{mark}"), (1, f"a{mark * 3}".encode(), f"a{mark * 3}"), (2, b"", ""), (3, b"", "")],
+        [
+            (0, cut, f"a{mark}"),
+            (1, f"a{mark * 3}".encode(), f"a{mark * 3}"),
+            (2, b"", ""),
+            (3, b"", ""),
+        ],
     )
 
 

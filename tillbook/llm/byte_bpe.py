@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding, with the tokenizers library over Arrow batches.
 
 The library merges characters, so each byte stands for one printable character. A file of ranks is
-turned into a vocabulary and merges in that alphabet, and decoding leads back through the same table.
+turned into a vocabulary and merges in that alphabet, and decoding leads back through the same
+table.
 """
 
 import base64

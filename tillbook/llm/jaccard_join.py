@@ -166,8 +166,9 @@ def _block_members(profiles: DataFrame, percent: int) -> DataFrame:
     postings = profiles.select("node", "size", F.inline(F.arrays_zip("keys", "places")))
     shared = settle(
         postings.groupBy("keys")
-        .agg(F.min("node").alias("bucket"), F.min("size").alias("smallest"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(F.min("node"), F.min("size"), F.count("*"))
+        .toDF("keys", "bucket", "smallest", "holders")
+        .where("holders > 1")
     )
     best_overlap = F.col("size") - F.col("places")
     return settle(
@@ -210,8 +211,8 @@ def _join_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (`a`, `b`) between the components of similar sets that are in one cell."""
 
     def join_cell(cell: pa.Table) -> pa.Table:
-        tree = SignatureTree([np.frombuffer(one.as_buffer(), np.uint64) for one in cell["shingles"]])
-        components = cell["component"].to_numpy()
+        packed, components = cell["shingles"], cell["component"].to_numpy()
+        tree = SignatureTree([np.frombuffer(one.as_buffer(), np.uint64) for one in packed])
         pairs = np.array(list(tree.links(percent, components)), np.int64).reshape(-1, 2)
         return pa.table({"a": components[pairs[:, 0]], "b": components[pairs[:, 1]]})
 

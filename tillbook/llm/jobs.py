@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table in a corpus folder, with the settings used in production.
+"""Each operator applied to its whole table in a corpus folder, with production settings.
 
 The folder holds `<table>.parquet` for `documents` (doc_id, text), `labels` (doc_id, quality),
 `benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).

@@ -59,10 +59,13 @@ def open_cells(
         return None
     everyone = lookup(members, split, ["bucket"], "inner")
     outsiders = everyone.where(F.col("component") != F.col("heaviest"))
-    kept = members.columns
+
+    def placed(rows: DataFrame, row: Column, column: Column) -> DataFrame:
+        return rows.select(*members.columns, row.alias("row"), column.alias("column"))
+
     return (
-        outsiders.select(*kept, one_tile("rows").alias("row"), each_tile("columns").alias("column")),
-        everyone.select(*kept, each_tile("rows").alias("row"), one_tile("columns").alias("column")),
+        placed(outsiders, one_tile("rows"), each_tile("columns")),
+        placed(everyone, each_tile("rows"), one_tile("columns")),
     )
 
 

@@ -7,6 +7,7 @@ and gets back the counts of those same n-grams in the whole corpus.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -63,14 +64,14 @@ def cross_entropy_difference(
     shards = int(order * sizes[1] // shard_ngrams) + 1
     outcomes = len(vocabulary) + _FIRST_WORD
 
-    blocks = encoded.groupBy("block")
+    blocks, block_of = encoded.groupBy("block"), partial(Block, order=order, shards=shards)
     asked = blocks.applyInArrow(
-        lambda rows: Block(rows, order, shards).requests(),
+        lambda rows: block_of(rows).requests(),
         f"shard long, asker long, ngrams array<long>, {_COUNTS}",
     )
     answers = asked.groupBy("shard").applyInArrow(_answer, f"shard long, asker long, {_COUNTS}")
     scored = blocks.cogroup(answers.groupBy("asker")).applyInArrow(
-        lambda rows, counts: Block(rows, order, shards).score(counts, sizes, outcomes, prior_weight),
+        lambda rows, counts: block_of(rows).score(counts, sizes, outcomes, prior_weight),
         _SCORES,
     )
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
@@ -93,7 +94,8 @@ class Block:
             self._ngram_at.append((places + sum(map(len, distinct))).astype(np.int32))
             distinct.append(ngrams)
         self._ngrams = np.concatenate(distinct)
-        self._shards = (mix(self._ngrams.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+        hashes = mix(self._ngrams.view(np.uint64))
+        self._shards = (hashes % shards).astype(np.min_scalar_type(shards))
         self._by_shard = np.argsort(self._shards, kind="stable")
 
     def requests(self) -> pa.Table:
@@ -105,10 +107,11 @@ class Block:
             "in_target": sum(np.bincount(at[self._is_target], None, size) for at in self._ngram_at),
             "in_corpus": sum(np.bincount(at, None, size) for at in self._ngram_at),
         }
-        return pa.table(
-            {"shard": shards.astype(np.int64), "asker": pa.repeat(self._rows["block"][0], len(shards))}
-            | {name: as_lists(flat[self._by_shard], bounds_of(lengths)) for name, flat in lists.items()}
-        )
+        asker = pa.repeat(self._rows["block"][0], len(shards))
+        columns = {"shard": shards.astype(np.int64), "asker": asker}
+        for name, values in lists.items():
+            columns[name] = as_lists(values[self._by_shard], bounds_of(lengths))
+        return pa.table(columns)
 
     def score(self, answers: pa.Table, sizes: np.ndarray, outcomes: int, prior: float) -> pa.Table:
         """Each document's entropies, given the shards' answers and the sizes of both corpora."""

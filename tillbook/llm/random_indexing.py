@@ -95,7 +95,8 @@ def learn_word_vectors(
         entries = _entries(words, vocabulary)
         in_one_text = np.diff(owners_of(words.bounds)) == 0
         first, second = entries[:-1][in_one_text], entries[1:][in_one_text]
-        for word, neighbour, (plus, minus) in ((second, first, as_previous), (first, second, as_next)):
+        sides = (second, first, as_previous), (first, second, as_next)
+        for word, neighbour, (plus, minus) in sides:
             np.add.at(table, word * dimensions + plus[neighbour], 1)
             np.add.at(table, word * dimensions + minus[neighbour], -1)
 

@@ -62,9 +62,8 @@ def write_archives(
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Batches) -> Batches:
-        records = (
-            _record(page, date) for batch in slices(batches, "payload") for page in batch.to_pylist()
-        )
+        rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "payload"))
+        records = (_record(page, date) for page in rows)
         file_system, path = _locate(target)
         for first in records:
             name = f"pages-{uuid4().hex}.warc.zst"
