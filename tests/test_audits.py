@@ -32,7 +32,9 @@ def sheet_row(name, source="prd-merchants"):
 def test_repeated_and_incomplete_keys(spark, source_dir):
     folder = source_dir(
         ledger=[entry(), entry(), entry("E1")],
-        settlements=[settlement(f"s{at}", transactionid=id) for at, id in enumerate(["", "", None])],
+        settlements=[
+            settlement(f"s{at}", transactionid=id) for at, id in enumerate(["", "", None])
+        ],
         merchant_routes=routes_of(SHOP, "acme", "acme", None, None, "other"),
         client_names=[sheet_row("Shop"), sheet_row("Shop", "crm")],
         fx_rates=[rate("USD", "1", "1"), rate("USD", "2", None)],
@@ -79,7 +81,10 @@ def test_lookups_that_multiply_payments_and_the_revenue_that_this_repeats(spark,
         chain_transactions=[transfer(), transfer("x2"), transfer("x3", addressid="top")],
         addresses=[{"id": "top", "type": "TopUp"}],
     )
-    assert_rows(audit_join_fanout(spark, folder), [("routes", SHOP, 3, 2, 4), ("transactions", "p1", 2, 1, 1)])
+    assert_rows(
+        audit_join_fanout(spark, folder),
+        [("routes", SHOP, 3, 2, 4), ("transactions", "p1", 2, 1, 1)],
+    )
     assert_rows(revenue_double_counting(spark, folder), [("p1", 6, 2, 2, 8.0, 4.0, 40.0, 20.0)])
 
 
@@ -98,7 +103,9 @@ def test_the_corrections_undo_a_second_route_and_the_wrong_exit_rate(spark, sour
 def test_each_reason_for_a_missing_rate(spark, source_dir):
     folder = source_dir(
         payments=[payment(code, sourcecurrency=code) for code in ("USD", "EUR", "BTC", "GBP")],
-        ledger=[entry(currency="EUR")] * 2 + [entry("e2", createdat=None), entry("e3", currency="JPY", paymentmethod="CARD")],
+        ledger=[entry(currency="EUR")] * 2 + [
+            entry("e2", createdat=None), entry("e3", currency="JPY", paymentmethod="CARD")
+        ],
         fx_rates=[rate("USD", "1", "1"), rate("EUR", None, None), rate("BTC", None, "1")],
     )
     assert_rows(
@@ -113,7 +120,9 @@ def test_each_reason_for_a_missing_rate(spark, source_dir):
 
 
 def test_each_way_in_which_the_reported_wallet_goes_wrong(spark, source_dir):
-    wallets = {"none": [], "short": ["a"], "null": ["a", None], "other": ["a", "A"], "same": ["a", "a"]}
+    wallets = {
+        "none": [], "short": ["a"], "null": ["a", None], "other": ["a", "A"], "same": ["a", "a"]
+    }
     folder = source_dir(
         chain_transactions=[transfer(id, __v=1) for id in wallets],
         destinations=[row for id, own in wallets.items() for row in destinations_of(id, *own)],
@@ -179,4 +188,6 @@ def test_stray_revenue_takes_the_first_reason_and_counts_once(spark, source_dir)
         chain_transactions=[transfer(istestnet=True), transfer("x2", issandbox=True)],
     )
     reasons = {"test_chain": SHOP, "demo_client": demo, "other_product": "PM-00FI1"}
-    assert_rows(stray_revenue(spark, folder), [(*pair, JUNE, 1, 8.0, 0.0) for pair in reasons.items()])
+    assert_rows(
+        stray_revenue(spark, folder), [(*pair, JUNE, 1, 8.0, 0.0) for pair in reasons.items()]
+    )

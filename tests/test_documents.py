@@ -189,7 +189,9 @@ def test_the_census_counts_each_document_once_per_path_and_type(spark, source_di
 
 
 # Made-up unknown fields beyond what JSON parsers take by default.
-EXTREME_FIELDS = ['"deep": ' + "[" * 1100 + "]" * 1100, '"long": ' + "7" * 1200, f'"{"n" * 60_000}": 1']
+EXTREME_FIELDS = [
+    '"deep": ' + "[" * 1100 + "]" * 1100, '"long": ' + "7" * 1200, f'"{"n" * 60_000}": 1'
+]
 
 
 def test_no_unknown_field_costs_a_document_and_no_marker_saves_garbage(spark, source_dir):
@@ -200,7 +202,9 @@ def test_no_unknown_field_costs_a_document_and_no_marker_saves_garbage(spark, so
 
 
 def test_the_census_reaches_any_depth_and_takes_only_well_formed_objects(spark, source_dir):
-    sound = [f"{{{field}}}" for field in EXTREME_FIELDS] + [' {"a\\u0062\\":" :"x:", "": {}}\n', "{}"]
+    sound = [
+        f"{{{field}}}" for field in EXTREME_FIELDS
+    ] + [' {"a\\u0062\\":" :"x:", "": {}}\n', "{}"]
     broken = ['{"a": 01}', '{"a": 1,}', '{"a": [1}', '{"a" "b"}', '{"a": s}', '{"a": "\t"}', "{}{}"]
     census = document_schema_drift(spark, source_dir(transaction_documents=feed(*sound, *broken)))
     expected = [("deep" + "[]" * depth, "array") for depth in range(1100)]

@@ -47,7 +47,9 @@ def test_text_and_times_survive_an_export(spark, exports):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_hand_written_files_keep_every_text_with_either_record_end(spark, exports, tmp_path, ending):
+def test_hand_written_files_keep_every_text_with_either_record_end(
+    spark, exports, tmp_path, ending
+):
     texts = [*HARD_TEXTS, chr(0xFFFF)]
     cells = ["" if text is None else '"' + text.replace('"', '""') + '"' for text in texts]
     expected = [(str(number), text) for number, text in enumerate(texts)]

@@ -117,11 +117,18 @@ def test_vast_sums_on_chain_are_exact_or_null_and_still_judged(spark, source_dir
         for number in range(count)
     ]
     payments = [payment(id, paidamount=f"{nines}.75") for id in counts]
-    found = onchain_amount_reconciliation(spark, source_dir(payments=payments, chain_transactions=chains))
+    found = onchain_amount_reconciliation(
+        spark, source_dir(payments=payments, chain_transactions=chains)
+    )
     assert_rows(
         found.select("paymentid", "onchain", "difference", "verdict"),
         [
-            ("eleven", Decimal("10999999999999999994.5"), Decimal("9999999999999999994.75"), "over"),
+            (
+                "eleven",
+                Decimal("10999999999999999994.5"),
+                Decimal("9999999999999999994.75"),
+                "over",
+            ),
             ("just over", None, Decimal("99999999999999999949.75"), "over"),
             ("far over", None, None, "over"),
         ],
@@ -150,7 +157,9 @@ def test_a_balance_orders_one_instant_by_kind_and_rounds_half_up(spark, source_d
         payment("unpaid", status="expired"),
         payment("unreadable", targetamount="12,50"),
     ]
-    found = merchant_running_balance(spark, source_dir(payments=payments, settlements=[settlement()]))
+    found = merchant_running_balance(
+        spark, source_dir(payments=payments, settlements=[settlement()])
+    )
     balances = {"payout": "-100", "receipt": "-9.99999999", "settlement": "-59.99999999"}
     assert_rows(found.select("kind", "balance"), [(k, Decimal(v)) for k, v in balances.items()])
 
@@ -167,7 +176,9 @@ def test_what_each_adjustment_names(spark, source_dir):
     }
     ledger = [entry(id, transactionid=id, remarks=text) for id, text in remarks.items()]
     ledger[1]["paymentmethod"] = "CARD"
-    found = manual_adjustments(spark, source_dir(ledger=ledger + ledger[:1], settlements=[settlement()]))
+    found = manual_adjustments(
+        spark, source_dir(ledger=ledger + ledger[:1], settlements=[settlement()])
+    )
     assert_rows(
         found.select("id", "merchantname", "target", "merchant_agrees", "in_scope"),
         [
@@ -182,7 +193,11 @@ def test_what_each_adjustment_names(spark, source_dir):
 
 
 def test_the_latest_usable_rate_is_never_a_later_one(spark, source_dir):
-    rates = [rate("USD", "0.5", "1"), rate("USD", "9", None, date(2020, 6, 2)), rate("USD", "2", "1", date(2020, 6, 4))]
+    rates = [
+        rate("USD", "0.5", "1"),
+        rate("USD", "9", None, date(2020, 6, 2)),
+        rate("USD", "2", "1", date(2020, 6, 4)),
+    ]
     ledger = [entry(str(days), createdat=later(days=days)) for days in (-1, 0, 2, 400)]
     found = ledger_at_latest_rate(spark, source_dir(ledger=ledger, fx_rates=rates))
     assert_rows(
@@ -192,7 +207,10 @@ def test_the_latest_usable_rate_is_never_a_later_one(spark, source_dir):
 
 
 def test_revenue_at_last_months_mean_rate(spark, source_dir):
-    may = [rate("USD", value, raw, date(2020, 5, day)) for day, value, raw in [(1, "0.4", "1"), (2, "9", None), (31, "0.6", "1")]]
+    may = [
+        rate("USD", value, raw, date(2020, 5, day))
+        for day, value, raw in [(1, "0.4", "1"), (2, "9", None), (31, "0.6", "1")]
+    ]
     rates = [*may, rate("USD", "0.8", "1"), rate("EUR", "0.9", "1"), rate("GBP", "1", "1")]
     ledger = [entry(code, currency=code) for code in ("USD", "EUR", "GBP")]
     ledger += [entry("refund", "FEE_REFUND", "4"), entry("cost", "NETWORK_INTERNAL")]
@@ -213,7 +231,9 @@ def test_yesterdays_holding_is_revalued_through_idle_days(spark, source_dir):
     bought = entry("bought", "FX", "100")
     sold = entry("sold", "fx", "30", debitcredit="debit", createdat=later(days=2))
     rates = [rate("USD", "0.5", "1"), rate("USD", "0.75", "1", date(2020, 6, 3))]
-    found = fx_position_revaluation(spark, source_dir(ledger=[bought, bought, sold], fx_rates=rates))
+    found = fx_position_revaluation(
+        spark, source_dir(ledger=[bought, bought, sold], fx_rates=rates)
+    )
     assert_rows(
         found.drop("currency"),
         [

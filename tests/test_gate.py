@@ -10,7 +10,9 @@ from tillbook import PublishedTable
 from tillbook.ingest.gate import gate_source_loads
 
 
-def test_harmless_drift_is_stored_and_a_faulty_load_waits_until_mended(spark, tmp_path, target, stop_at_commit):
+def test_harmless_drift_is_stored_and_a_faulty_load_waits_until_mended(
+    spark, tmp_path, target, stop_at_commit
+):
     def land(path: str, rows: pa.Table) -> None:
         file = tmp_path / "landing" / "ledger" / path
         file.parent.mkdir(parents=True, exist_ok=True)
@@ -21,7 +23,9 @@ def test_harmless_drift_is_stored_and_a_faulty_load_waits_until_mended(spark, tm
 
     a, b, c, d = (arrow_table("ledger", [entry(id)]) for id in "abcd")
     backwards = a.select(a.column_names[::-1]).append_column("note", [["x"]])
-    land("first.parquet", backwards.rename_columns([name.upper() for name in backwards.column_names]))
+    land(
+        "first.parquet", backwards.rename_columns([name.upper() for name in backwards.column_names])
+    )
     land("second + 1/sound.parquet", b)
     land("second + 1/thin.parquet", c.drop_columns("amount"))
     land("third/0.parquet", d.drop_columns("createdat").append_column("createdat", [["noon"]]))

@@ -86,7 +86,9 @@ def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, data_dir, confi
 
 
 def test_the_pairs_of_one_wide_key_are_all_formed_once_and_spread_over_the_tasks(spark):
-    left, right = (spark.range(400).selectExpr("id div 399 AS key", f"id AS {side}") for side in "ab")
+    left, right = (
+        spark.range(400).selectExpr("id div 399 AS key", f"id AS {side}") for side in "ab"
+    )
     pairs = pairs_within(left, right, ["key"], tile=20)
     loads = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == pairs.distinct().count() == 399**2 + 1

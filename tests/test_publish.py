@@ -156,7 +156,9 @@ def test_revenue_is_built_on_the_payment_fact_already_published(spark, source_di
     assert versions(spark, target) == [1, 1]
 
 
-def test_client_reports_read_the_corrected_fact_while_it_is_current(spark, source_dir, target, monkeypatch):
+def test_client_reports_read_the_corrected_fact_while_it_is_current(
+    spark, source_dir, target, monkeypatch
+):
     folder = source_dir()
     revenue_fact_corrected(spark, folder, target)
     with monkeypatch.context() as without_rebuilding:
@@ -205,7 +207,9 @@ def test_a_refresh_skips_no_load_and_keeps_to_the_facts_settings(spark, source_d
     )
 
 
-def test_a_refresh_of_both_facts_survives_a_stop_between_them(spark, source_dir, target, stop_at_commit):
+def test_a_refresh_of_both_facts_survives_a_stop_between_them(
+    spark, source_dir, target, stop_at_commit
+):
     build_reporting_models(spark, source_dir(), target)
     folder = source_dir(
         payments=[payment(), payment("p2", loadedat=datetime(2020, 11, 5))],

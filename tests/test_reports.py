@@ -61,7 +61,10 @@ def test_clients_tie_to_the_penny_and_share_in_all_that_earn(spark, tables):
     quarter = date(2020, 4, 1)
     assert_rows(
         top_clients(spark, tables(merchants=merchants, **rows), places=2),
-        [(None, quarter, 1, "a", 40.0, 0.4, 0.4), (None, quarter, 2, "b", 40.0008, 0.400008, 0.800008)],
+        [
+            (None, quarter, 1, "a", 40.0, 0.4, 0.4),
+            (None, quarter, 2, "b", 40.0008, 0.400008, 0.800008),
+        ],
     )
 
 
@@ -121,7 +124,11 @@ def test_network_margins_by_week_with_each_entry_on_one_chain(spark, tables):
         entry("monday", "NETWORK_FEE", "5", createdat=later(days=7), transactionid="off chain"),
         entry("other fee"),
     ]
-    chains = [transfer(), transfer("x2", maincurrency="BTC"), transfer("x3", maincurrency="A", state="failed")]
+    chains = [
+        transfer(),
+        transfer("x2", maincurrency="BTC"),
+        transfer("x3", maincurrency="A", state="failed"),
+    ]
     assert_rows(
         network_fee_margin(spark, tables(ledger=ledger, chain_transactions=chains)),
         [("BTC", JUNE, 1, 12.0, 8.0, 4.0, 1.5), (None, date(2020, 6, 8), 1, 4.0, 0.0, 4.0, None)],
@@ -130,10 +137,17 @@ def test_network_margins_by_week_with_each_entry_on_one_chain(spark, tables):
 
 def test_latency_takes_the_first_mined_transfer_and_exact_ranks(spark, tables):
     waits = {"a": -5, "b": 0.5, "c": 3600, "d": 3601}
-    chains = [transfer(id, paymentid=id, minedtimestamp=later(seconds=s)) for id, s in waits.items()]
-    chains += [transfer("second", paymentid="b", minedtimestamp=later(days=1)), transfer("unmined", paymentid="e")]
+    chains = [
+        transfer(id, paymentid=id, minedtimestamp=later(seconds=s)) for id, s in waits.items()
+    ]
+    chains += [
+        transfer("second", paymentid="b", minedtimestamp=later(days=1)),
+        transfer("unmined", paymentid="e"),
+    ]
     folder = tables(payments=list(map(payment, "abcde")), chain_transactions=chains)
-    assert_rows(confirmation_latency(spark, folder), [("ETH", None, JUNE, 4, 1, 0.5, 3601.0, 3601.0)])
+    assert_rows(
+        confirmation_latency(spark, folder), [("ETH", None, JUNE, 4, 1, 0.5, 3601.0, 3601.0)]
+    )
 
 
 def test_a_wait_ends_as_the_next_begins_and_a_pending_one_never(spark, tables):
@@ -160,12 +174,16 @@ def test_rolling_windows_count_calendar_days(spark, tables):
         30: (1, 0, 80.0, 80.0, 240.0, 80.0),
         60: (1, 0, 80.0, 80.0, 80.0, 240.0),
     }
-    assert_rows(found, [(SHOP, NOON.date() + timedelta(days), *row) for days, row in figures.items()])
+    assert_rows(
+        found, [(SHOP, NOON.date() + timedelta(days), *row) for days, row in figures.items()]
+    )
 
 
 def test_an_invoice_counts_once_at_each_step_of_the_funnel(spark, tables):
     statuses = {"p1": "PAID", "p2": "credit", "p3": "overpaid", "p4": "expired", "p5": None}
     payments = [payment(id, status=status) for id, status in statuses.items()]
     chains = [transfer("x1"), transfer("x2"), transfer("x3", paymentid="p4", state="pending")]
-    folder = tables(payments=[*payments, payment("p6", subtype="direct")], chain_transactions=chains)
+    folder = tables(
+        payments=[*payments, payment("p6", subtype="direct")], chain_transactions=chains
+    )
     assert_rows(invoice_funnel(spark, folder), [(SHOP, JUNE, 5, 2, 1, 2, 1, 0, 1, 1, 0.6)])

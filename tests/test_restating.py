@@ -94,10 +94,14 @@ def test_a_merged_feed_gives_the_facts_of_the_merged_tables(spark, awkward_dir,
     assert_facts_equal(spark, target, Models.open(spark, awkward_dir).with_tables(**merged))
 
 
-def test_edited_lookups_restate_only_what_depends_on_them(spark, source_dir, target, stop_at_commit):
+def test_edited_lookups_restate_only_what_depends_on_them(
+    spark, source_dir, target, stop_at_commit
+):
     other = {"merchantid": "PM-00CR9"}
     rows = {
-        "payments": [payment(), payment("euros", sourcecurrency="EUR", **other), payment("same", **other)],
+        "payments": [
+            payment(), payment("euros", sourcecurrency="EUR", **other), payment("same", **other)
+        ],
         "ledger": [entry(), entry("e2", transactionid="adjustment", remarks="ops#named#refund")],
     }
     restate_for_lookup_changes(spark, source_dir(**rows), target)
@@ -123,7 +127,9 @@ def test_edited_lookups_restate_only_what_depends_on_them(spark, source_dir, tar
     assert versions(spark, target) == [2, 2]
 
 
-def test_facts_from_named_sources_answer_sql_and_follow_new_versions(spark, source_dir, tmp_path, target):
+def test_facts_from_named_sources_answer_sql_and_follow_new_versions(
+    spark, source_dir, tmp_path, target
+):
     session = spark.newSession()
     sources = Sources(session, source_dir())
     for name in MODEL_SOURCES:
@@ -144,6 +150,8 @@ def test_faulty_named_sources_are_named_before_anything_is_written(spark, source
     sources = Sources(session, source_dir())
     sources.payments.drop("sourceamount").createOrReplaceTempView("thin")
     tables = {name: Location(sources.path(name)) for name in MODEL_SOURCES}
-    with pytest.raises(SchemaMismatch, match="payments.sourceamount is missing; addresses .* absent"):
+    with pytest.raises(
+        SchemaMismatch, match="payments.sourceamount is missing; addresses .* absent"
+    ):
         publish_and_report(session, tables | {"payments": "thin", "addresses": "absent"}, target)
     assert not Path(target).exists()

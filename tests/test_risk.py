@@ -36,8 +36,12 @@ def test_the_window_leaves_out_what_is_exactly_a_day_old(spark, source_dir):
 
 
 def test_fees_exactly_at_the_limits_are_no_outliers(spark, source_dir):
-    fees = {"none": None, "half": "8", "low": "12", "high": "20", "half again": "24", "double": "32"}
-    payments = [payment(id, sourceamount="128") for id in fees] + [payment("alone", merchantid="new")]
+    fees = {
+        "none": None, "half": "8", "low": "12", "high": "20", "half again": "24", "double": "32"
+    }
+    payments = [
+        payment(id, sourceamount="128") for id in fees
+    ] + [payment("alone", merchantid="new")]
     ledger = [entry(id, amount=fee, transactionid=id) for id, fee in fees.items() if fee] * 2
     found = fee_outliers(spark, source_dir(payments=payments, ledger=ledger))
     expected = [("none", 0.125, -16.0, "under"), ("double", 0.125, 16.0, "over")]

@@ -1,7 +1,8 @@
 """Every job whose result can be stated exactly, against its SQL statement.
 
 A job on small tables mostly waits, so the selected comparisons run ahead in a few threads and each
-test collects the outcome of its own. Plans are checked for every execution of a job, its writes too.
+test collects the outcome of its own. Plans are checked for every execution of a job, its writes
+too.
 """
 
 from concurrent.futures import ThreadPoolExecutor

@@ -229,7 +229,9 @@ def test_a_late_payment_joins_two_bursts(landing, lose_acknowledgement):
     assert_rows(landing.run(stream_payment_bursts), [burst(0, 95, 6, 2), burst(170, 200, 2, 1)])
 
 
-def test_a_batch_of_bursts_leaves_closed_runs_unread_unless_it_reaches_back(spark, landing, tmp_path):
+def test_a_batch_of_bursts_leaves_closed_runs_unread_unless_it_reaches_back(
+    spark, landing, tmp_path
+):
     history = [payment(f"p{hour}", createdat=later(hours=hour)) for hour in range(4000)]
     landing.run(stream_payment_bursts, payments=history)
     last, again = later(hours=3999), later(hours=3999, minutes=5)
@@ -237,7 +239,9 @@ def test_a_batch_of_bursts_leaves_closed_runs_unread_unless_it_reaches_back(spar
         landing.run(stream_payment_bursts, payments=[payment("again", createdat=again)])
     assert 0 < log.rows_moved() < len(history) / 8
 
-    bursts = landing.run(stream_payment_bursts, payments=[payment("old", createdat=later(minutes=30))])
+    bursts = landing.run(
+        stream_payment_bursts, payments=[payment("old", createdat=later(minutes=30))]
+    )
     assert_rows(bursts, [("account", NOON, later(hours=1), 3, 0), ("account", last, again, 2, 0)])
 
 

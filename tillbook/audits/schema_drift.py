@@ -16,7 +16,9 @@ _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _TOKEN = rf"{_STRING}(?:[ \t\r\n]*+:)?|{_NUMBER}|true|false|null|[^ \t\r\n]"
 
-_JSON_TYPES = {"{": "object", "[": "array", "s": "string", "d": "number", "b": "boolean", "n": "null"}
+_JSON_TYPES = {
+    "{": "object", "[": "array", "s": "string", "d": "number", "b": "boolean", "n": "null"
+}
 _FLAT_CONTAINER = r"\[(?:[sdbnc](?:,[sdbnc])*+)?\]|\{(?:k[sdbnc](?:,k[sdbnc])*+)?\}"
 
 
@@ -87,7 +89,8 @@ def _typed_paths(shape: Column) -> Column:
         path, stems, found = walk["path"], walk["stems"], walk["found"]
         name = F.get_json_object(F.left(token, F.length(token) - 1), "$")
         field = F.concat(token, path)
-        noted = F.when(F.array_contains(found, field), found).otherwise(F.array_append(found, field))
+        is_known = F.array_contains(found, field)
+        noted = F.when(is_known, found).otherwise(F.array_append(found, field))
         stem = F.concat(path, F.when(token == "{", ".").otherwise("[]"))
         return (
             F.when(token == ",", walk)

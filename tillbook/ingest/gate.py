@@ -98,7 +98,8 @@ def _judged(spark: SparkSession, source: str, offered: dict[str, list[ParquetFil
     """Files with the same stored schema are alike to Spark, so it is asked about one of each."""
     examples = {part.schema: part.path for parts in offered.values() for part in parts}
     drifts = {
-        schema: drift_of(source, spark.read.parquet(path).dtypes) for schema, path in examples.items()
+        schema: drift_of(source, spark.read.parquet(path).dtypes)
+        for schema, path in examples.items()
     }
     return [
         _Load(name, parts, Drift.of_all(drifts[part.schema] for part in parts))

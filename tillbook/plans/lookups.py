@@ -1,7 +1,8 @@
 """Restating the published facts after merchants, routes, sheets or rates were edited.
 
 These tables do not say when a row changed. So each fact names, in the same commit as its rows, a
-kept copy of the lookup tables that it is in step with, and changes are found by comparing with that.
+kept copy of the lookup tables that it is in step with, and changes are found by comparing with
+that.
 """
 
 from collections.abc import Callable
@@ -70,7 +71,8 @@ class LookupChanges:
         return booked.union(self.payment_ids())
 
     def _priced_anew(self, rows: DataFrame, currency: str) -> DataFrame:
-        return having(rows, self._rates, {"rate_currency": currency, "rate_day": day_of("createdat")})
+        rate_key = {"rate_currency": currency, "rate_day": day_of("createdat")}
+        return having(rows, self._rates, rate_key)
 
 
 def follow_lookups(models: Models, target_dir: str) -> DataFrame:
@@ -81,7 +83,8 @@ def follow_lookups(models: Models, target_dir: str) -> DataFrame:
     """
     spark = models.sources.spark
     models.sources.check(MODEL_SOURCES)
-    payments, revenue = (FactTable(spark, target_dir, fact) for fact in (PAYMENT_FACT, REVENUE_FACT))
+    payments = FactTable(spark, target_dir, PAYMENT_FACT)
+    revenue = FactTable(spark, target_dir, REVENUE_FACT)
     versions = [_valued(table, "before") for table in (payments, revenue) if table.stored.exists()]
 
     @cache
@@ -104,14 +107,11 @@ def follow_lookups(models: Models, target_dir: str) -> DataFrame:
 
     versions += [_valued(table, "after") for table in (payments, revenue)]
     is_version = {name: F.col("version") == name for name in ("before", "after")}
-    return (
-        stack(versions)
-        .groupBy("model", "month", *_PARTIES)
-        .agg(
-            *[F.count_if(own).alias(f"rows_{name}") for name, own in is_version.items()],
-            *[total(F.when(own, F.col("gbp"))).alias(f"gbp_{name}") for name, own in is_version.items()],
-        )
-    )
+    rows = [F.count_if(own).alias(f"rows_{name}") for name, own in is_version.items()]
+    gbp = [
+        total(F.when(own, F.col("gbp"))).alias(f"gbp_{name}") for name, own in is_version.items()
+    ]
+    return stack(versions).groupBy("model", "month", *_PARTIES).agg(*rows, *gbp)
 
 
 def restate_for_lookup_changes(
@@ -135,7 +135,9 @@ def _keep_lookups(sources: Sources, target_dir: str) -> str:
     name = f"kept_lookups/{uuid4().hex}"
     kept = Sources(sources.spark, f"{target_dir}/{name}")
     map_concurrently(
-        sources.spark, lambda table: sources.read(table).write.parquet(kept.path(table)), LOOKUP_SOURCES
+        sources.spark,
+        lambda table: sources.read(table).write.parquet(kept.path(table)),
+        LOOKUP_SOURCES,
     )
     return name
 

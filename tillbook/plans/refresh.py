@@ -3,7 +3,8 @@
 A load is the rows whose `loadedat` is `loaded_from` or later. A fact records the last load of each
 source that it has, and any rows between that and `loaded_from` are merged too, so none can be
 skipped. The touched ids are rebuilt from all their rows, old and new, so merging a load twice or
-merging overlapping loads does no harm. A fact is only refreshed under the settings it was built with.
+merging overlapping loads does no harm. A fact is only refreshed under the settings it was built
+with.
 """
 
 from datetime import datetime

@@ -1,10 +1,10 @@
 """How much of each payout's value traces back to wallets whose deposits were rejected.
 
 This is the proportional ("haircut") rule. Whatever a rejected wallet sends is wholly tainted. Any
-other wallet keeps a pool of each token, and a spend takes its part of both the tainted and the clean
-tokens in it, so taint moves only forward in time and never grows. What a wallet spends beyond its
-pool came from outside and is clean. A transfer's payers give equal parts and its destinations get
-them. Transfers of one instant go in the order of their ids.
+other wallet keeps a pool of each token, and a spend takes its part of both the tainted and the
+clean tokens in it, so taint moves only forward in time and never grows. What a wallet spends beyond
+its pool came from outside and is clean. A transfer's payers give equal parts and its destinations
+get them. Transfers of one instant go in the order of their ids.
 
 Pools that no transfer connects are independent networks, and only those that a rejected wallet pays
 into are replayed. A network's history is cut into time slices that fit a task. The slices are swept
@@ -188,7 +188,7 @@ def _replay(legs: pa.Table, opening: pa.Table) -> pa.Table:
 
     order = [(name, "ascending") for name in ("sent_at", "_id", "is_receipt", "pool")]
     ordered = legs.sort_by(order, null_placement="at_start")
-    columns = (ordered[name].to_pylist() for name in ("_id", "is_receipt", "pool", "part", "tokens"))
+    columns = ordered.select(["_id", "is_receipt", "pool", "part", "tokens"]).to_pydict().values()
     rows = []
     for transfer, own_legs in groupby(zip(*columns), key=itemgetter(0)):
         share, hops = 0.0, None

@@ -3,9 +3,9 @@
 An exchange wallet pays nearly every merchant, so pairing merchants through every shared wallet
 would pair them all. Prefix filtering avoids that without losing a pair: with each merchant's
 wallets ordered from rare to common, a similar pair must meet at a wallet after which both still
-have enough wallets left to reach the required overlap. Common wallets come last and mostly fail that
-test. Where one passes, only merchants of like size meet at it, spread over many tasks. The pairs
-are scored with theta sketches, at a cost that does not grow with their wallets.
+have enough wallets left to reach the required overlap. Common wallets come last and mostly fail
+that test. Where one passes, only merchants of like size meet at it, spread over many tasks. The
+pairs are scored with theta sketches, at a cost that does not grow with their wallets.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -125,7 +125,8 @@ class PublishedTable:
         """Fold the changes into a new snapshot.
 
         This happens by itself once changes by key have half the snapshot's size, so its cost is in
-        proportion to what was written. Until then `max_changes` changes are folded among themselves.
+        proportion to what was written. Until then `max_changes` changes are folded among
+        themselves.
         """
         manifest = self._manifest()
         if not manifest.changes:
@@ -168,7 +169,8 @@ class PublishedTable:
         first = 0
         while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
             first += 1
-        rows = self._scan(_with_marks(StructType.fromJson(manifest.schema)), manifest.changes[first:])
+        schema = _with_marks(StructType.fromJson(manifest.schema))
+        rows = self._scan(schema, manifest.changes[first:])
         if manifest.key:
             rows = _not_replaced(rows, rows, manifest.key)
         version = manifest.version + 1

@@ -42,7 +42,8 @@ def stream_payment_fact(
     models = Models(sources, settings)
     fixed = (models.transaction_rollup, models.merchant_dimension, models.rates)
     rollup, dimension, rates = map_concurrently(sources.spark, materialize, fixed)
-    buckets, path = F.lit(rollup.count() // bucket_rows + 1), f"{scratch_folder(sources.spark)}/rollup"
+    buckets = F.lit(rollup.count() // bucket_rows + 1)
+    path = f"{scratch_folder(sources.spark)}/rollup"
     rollup = rollup.withColumn("bucket", F.pmod(F.xxhash64("paymentid"), buckets))
     rollup.repartition("bucket").write.partitionBy("bucket").parquet(path)
     rollup = sources.spark.read.schema(rollup.schema).parquet(path)
