@@ -101,8 +101,9 @@ def onchain_differences(
             *[total(F.when(in_currency, F.col(name))).alias(name) for name in summed],
         )
     )
+    fraction = F.col("fraction").cast(DecimalType(32, 18))
     whole_over = F.col("whole") - F.floor("expected")
-    difference = _tokens(whole_over, F.col("fraction") - _fraction("expected"))
+    difference = _tokens(whole_over, fraction - _fraction("expected"))
     verdict = (
         F.when(F.isnull("expected") | (F.col("usable") < F.col("transfers")), "unknown")
         .when((whole_over > 0) | (difference > 0), "over")
@@ -114,7 +115,7 @@ def onchain_differences(
         "currency",
         F.col("expected").cast(DecimalType(38, 18)),
         "transfers",
-        _tokens(F.col("whole"), F.col("fraction")).alias("onchain"),
+        _tokens(F.col("whole"), fraction).alias("onchain"),
         difference.alias("difference"),
         verdict.alias("verdict"),
     )
