@@ -16,3 +16,11 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with with_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows)
+
+
+def hashed(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join with the corpus, where that side grows with the corpus too.
+
+    It is then hashed partition by partition: it is never broadcast, and no text is sorted.
+    """
+    return rows.hint("shuffle_hash")

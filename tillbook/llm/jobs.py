@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import byte_bpe, neighbours, secret_scan, warc
-from tillbook.llm.cluster import settle
+from tillbook.llm.cluster import hashed, settle
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.jaccard_join import near_duplicates
 from tillbook.llm.line_dedup import dedup_lines
@@ -74,7 +74,7 @@ def target_likeness(spark: SparkSession, corpus_dir: str) -> DataFrame:
     labels = read_table(spark, corpus_dir, "labels")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_good")).distinct()
     docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
-    return cross_entropy_difference(docs.join(settle(good), "doc_id", "left"), F.col("is_good"))
+    return cross_entropy_difference(docs.join(hashed(good), "doc_id", "left"), F.col("is_good"))
 
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
