@@ -26,7 +26,8 @@ from tillbook.llm.words import LOWER_CASE, Words, mix
 _TOKEN_BITS = 21
 _BOUNDARY = 1
 _FIRST_WORD = 2
-_COUNTS = "in_target array<long>, in_corpus array<long>"
+_REQUESTS = "shard long, asker long, ngrams array<long>, in_target array<int>, in_corpus array<int>"
+_ANSWERS = "shard long, asker long, in_target array<long>, in_corpus array<long>"
 _SCORES = "doc_id long, n_words long, target_entropy double, background_entropy double"
 
 
@@ -65,11 +66,8 @@ def cross_entropy_difference(
     outcomes = len(vocabulary) + _FIRST_WORD
 
     blocks, block_of = encoded.groupBy("block"), partial(Block, order=order, shards=shards)
-    asked = blocks.applyInArrow(
-        lambda rows: block_of(rows).requests(),
-        f"shard long, asker long, ngrams array<long>, {_COUNTS}",
-    )
-    answers = asked.groupBy("shard").applyInArrow(_answer, f"shard long, asker long, {_COUNTS}")
+    asked = blocks.applyInArrow(lambda rows: block_of(rows).requests(), _REQUESTS)
+    answers = settle(asked.groupBy("shard").applyInArrow(_answer, _ANSWERS))
     scored = blocks.cogroup(answers.groupBy("asker")).applyInArrow(
         lambda rows, counts: block_of(rows).score(counts, sizes, outcomes, prior_weight),
         _SCORES,
@@ -101,12 +99,9 @@ class Block:
     def requests(self) -> pa.Table:
         """For each shard, its n-grams in this block and their counts here."""
         shards, lengths = np.unique(self._shards, return_counts=True)
-        size = len(self._ngrams)
-        lists = {
-            "ngrams": self._ngrams,
-            "in_target": sum(np.bincount(at[self._is_target], None, size) for at in self._ngram_at),
-            "in_corpus": sum(np.bincount(at, None, size) for at in self._ngram_at),
-        }
+        lists, uses = {"ngrams": self._ngrams}, np.array(self._ngram_at)
+        for name, counted in (("in_target", uses[:, self._is_target]), ("in_corpus", uses)):
+            lists[name] = np.bincount(counted.ravel(), None, len(self._ngrams)).astype(np.int32)
         asker = pa.repeat(self._rows["block"][0], len(shards))
         columns = {"shard": shards.astype(np.int64), "asker": asker}
         for name, values in lists.items():
