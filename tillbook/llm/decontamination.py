@@ -40,10 +40,10 @@ def find_contamination(
     - `contaminated`: whether any words are hit, and at least `min_percent` of them.
 
     Null and empty texts have no words, and long ones are searched whole. Every row gives one row,
-    even a repeated one or one without an id. An item is listed once however often it is given; one
-    without an id hits words but is not listed. An empty benchmark hits nothing. A carried column
-    named like a result is replaced by it. About `shard_bytes` of item text are broadcast at a
-    time, whose tables take some fifty times that in each worker.
+    even a repeated one or one without an id, and an empty table none. An item is listed once
+    however often it is given; one without an id hits words but is not listed. An empty benchmark
+    hits nothing. A carried column named like a result is replaced by it. About `shard_bytes` of
+    item text are broadcast at a time, whose tables take some fifty times that in each worker.
     """
     if window < 1:
         raise ValueError("window must be at least one word")

@@ -52,7 +52,8 @@ def cross_entropy_difference(
 
     Texts without words, null ones too, teach nothing and have null entropies; long ones count
     whole. Every row gives one row and counts, even a repeated one or one without an id. A null
-    `is_target` is false, and with no target every score is 0. Other columns are ignored.
+    `is_target` is false, and with no target every score is 0. An empty table gives no rows. Other
+    columns are ignored.
     """
     if not 1 <= order * _TOKEN_BITS < 64 or vocabulary_one_in + _FIRST_WORD >= 1 << _TOKEN_BITS:
         raise ValueError("order must be from 1 to 3, and vocabulary_one_in two million at most")

@@ -25,8 +25,8 @@ class QualityModel:
         """For each row: its `carry` columns and the `score`, the probability that `text` is good.
 
         Null, empty and blank texts all get the score of a pool without words; long ones count
-        whole. Every row gives one row, even a repeated one or one without an id. A carried column
-        named `score` is replaced.
+        whole. Every row gives one row, even a repeated one or one without an id, and an empty table
+        none. A carried column named `score` is replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -77,8 +77,8 @@ def scan_history(
     in one atomic step, so a stopped run can be repeated.
 
     A null text is the empty blob and has no findings; long ones are scanned whole. Every row gives
-    one row, even a repeated one or one with nulls in its carried columns. A carried column named
-    like a result is replaced by it.
+    one row, even a repeated one or one with nulls in its carried columns, and an empty table none.
+    A carried column named like a result is replaced by it.
     """
     if not rules or len(set(rules)) < len(rules):
         raise ValueError("rules must hold at least one rule, and none twice")

@@ -31,7 +31,8 @@ def count_tokens(
     cut or padded. A special token's string within a text counts as one token.
 
     Null and empty texts count 0, and long ones are counted whole. Every row gives one row, even a
-    repeated one or one without an id. A carried column named like a result is replaced by it.
+    repeated one or one without an id, and an empty table none. A carried column named like a result
+    is replaced by it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_byte_level(json.loads(definition))
