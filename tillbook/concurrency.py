@@ -22,3 +22,8 @@ def map_concurrently(
         # Wrapped once per item: each thread needs its own copy of Spark's local properties.
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [work.result() for work in started]
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of different actions, run at once. Of several errors, the first listed wins."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import concurrently
 from tillbook.functions.times import month_of
 from tillbook.operators.joins import stack
 from tillbook.operators.revenue_fact import reconcile_revenue
@@ -107,15 +108,24 @@ def load_notes(models: Models, tables: Iterable[str]) -> dict[str, str | None]:
 
 def publish_payments(models: Models, table: FactTable, **notes: object) -> DataFrame:
     """Build the payment fact in full, and return it as published."""
-    return table.publish(models.payment_fact, load_notes(models, PAYMENT_ID_COLUMNS) | notes)
+    rows, loads = concurrently(
+        models.sources.spark,
+        lambda: models.payment_fact,
+        lambda: load_notes(models, PAYMENT_ID_COLUMNS),
+    )
+    return table.publish(rows, loads | notes)
 
 
 def publish_revenue(
     models: Models, payments: FactTable, table: FactTable, **notes: object
 ) -> DataFrame:
     """Build the revenue fact in full from the published payment fact, and return it."""
-    notes |= payments.load_notes() | load_notes(models, ["ledger"])
-    return table.publish(reconcile_revenue(payments.read(), models.detailed_entries), notes)
+    rows, loads = concurrently(
+        models.sources.spark,
+        lambda: reconcile_revenue(payments.read(), models.detailed_entries),
+        lambda: load_notes(models, ["ledger"]),
+    )
+    return table.publish(rows, payments.load_notes() | loads | notes)
 
 
 def published_facts(models: Models, folder: str) -> tuple[FactTable, FactTable]:

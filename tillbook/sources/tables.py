@@ -68,7 +68,7 @@ class Sources:
     def read(self, name: str) -> DataFrame:
         """The table. Its files are listed once, so every use sees the same rows."""
         if name not in self._tables:
-            self._tables[name] = self._scan(name)
+            self._tables.setdefault(name, self._scan(name))
         return self._tables[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

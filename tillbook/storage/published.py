@@ -135,9 +135,12 @@ class PublishedTable:
         return self.publish(rows, manifest.partition_by, manifest.notes)
 
     def unused_folders(self) -> list[str]:
-        """Data of earlier versions and of stopped writes, for a retention policy to expire."""
+        """Data of earlier versions and of stopped writes, for a retention policy to expire.
+
+        A folder that a current note names is in use.
+        """
         manifest = self._manifest()
-        used = {manifest.snapshot, *manifest.changes}
+        used = [manifest.snapshot, *manifest.changes, *manifest.notes.values()]
         return [
             f"{self.path}/data/{name}"
             for name in files.list_names(self.spark, f"{self.path}/data")

@@ -96,7 +96,7 @@ def stored_bursts(table: PublishedTable) -> DataFrame:
 
 
 def _open_runs(table: PublishedTable, version: int | None = None) -> DataFrame:
-    return table.spark.read.parquet(f"{table.path}/{table.notes(version)['open_runs']}")
+    return table.spark.read.parquet(f"{table.path}/data/{table.notes(version)['open_runs']}")
 
 
 def _set_aside(payments: DataFrame, table: PublishedTable, pace: Pace) -> StreamingQuery:
@@ -132,8 +132,8 @@ def _extend_runs(payments: DataFrame, table: PublishedTable, notes: Notes) -> No
         closed_before = max(closed_before, last_load - MAX_DELAY - BURST_GAP)
 
     runs, is_closed = materialize(_join_runs(runs)), F.col("ended_at") < instant(closed_before)
-    open_runs = f"open/{uuid4().hex}"
-    runs.where(~is_closed).write.parquet(f"{table.path}/{open_runs}")
+    open_runs = f"{table.version() + 1:010d}-open-{uuid4().hex}"
+    runs.where(~is_closed).write.parquet(f"{table.path}/data/{open_runs}")
     notes = {**notes, "open_runs": open_runs, "closed_before": closed_before.isoformat()}
     table.upsert(runs.where(is_closed), ["accountid", "started_at"], reopened, notes)
 
