@@ -38,27 +38,26 @@ _VENDOR_MONTHS = """
 
 
 def publish_named_payment_fact(
-    sources: Sources, target_dir: str, name: str = PAYMENT_FACT.name, settings: Settings = DEFAULTS
+    models: Models, target_dir: str, name: str = PAYMENT_FACT.name
 ) -> None:
     """Publish the payment fact, and make it the session's view of that name."""
-    sources.check(PAYMENT_SOURCES)
-    table = FactTable(sources.spark, target_dir, PAYMENT_FACT)
-    publish_payments(Models(sources, settings), table)
+    models.sources.check(PAYMENT_SOURCES)
+    table = FactTable(models.sources.spark, target_dir, PAYMENT_FACT)
+    publish_payments(models, table)
     table.stored.expose(name, without=["month"])
 
 
 def publish_named_revenue_fact(
-    sources: Sources,
+    models: Models,
     target_dir: str,
     name: str = REVENUE_FACT.name,
     payments: str = PAYMENT_FACT.name,
-    settings: Settings = DEFAULTS,
 ) -> None:
     """Publish the revenue fact from the table or view `payments`, and make it a view too."""
-    sources.check(_REVENUE_SOURCES)
-    models = Models(sources, settings)
-    revenue = reconcile_revenue(sources.spark.table(payments), models.detailed_entries)
-    table = FactTable(sources.spark, target_dir, REVENUE_FACT)
+    spark = models.sources.spark
+    models.sources.check(_REVENUE_SOURCES)
+    revenue = reconcile_revenue(spark.table(payments), models.detailed_entries)
+    table = FactTable(spark, target_dir, REVENUE_FACT)
     table.publish(revenue, load_notes(models, ["ledger"]))
     table.stored.expose(name, without=["month"])
 
@@ -77,10 +76,10 @@ def publish_and_report(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish both facts from sources given by name or location, and return `vendor_months`."""
-    sources, folder = Sources.named(spark, tables), output_folder(spark, target_dir)
-    sources.check(["ledger"])
-    publish_named_payment_fact(sources, folder, settings=settings)
-    publish_named_revenue_fact(sources, folder, settings=settings)
+    models = Models(Sources.named(spark, tables).check(MODEL_SOURCES), settings)
+    folder = output_folder(spark, target_dir)
+    publish_named_payment_fact(models, folder)
+    publish_named_revenue_fact(models, folder)
     return vendor_months(spark)
 
 
