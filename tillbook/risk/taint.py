@@ -8,7 +8,7 @@ get them. Transfers of one instant go in the order of their ids.
 
 Pools that no transfer connects are independent networks, and only those that a rejected wallet pays
 into are replayed. A network's history is cut into time slices that fit a task. The slices are swept
-in order, all networks side by side, and each hands its pools on to the next.
+in order, all networks side by side, and a pool is handed on to the next slice that uses it.
 """
 
 from collections import defaultdict
@@ -19,13 +19,12 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.functions.amounts import token_value
 from tillbook.functions.columns import all_present, or_zero, ratio
 from tillbook.functions.statuses import is_confirmed, is_test_chain
 from tillbook.operators.graph import connected_components
-from tillbook.operators.joins import having, lookup, stack
+from tillbook.operators.joins import having, lacking, lookup, stack
 from tillbook.operators.ordered import Running, running
 from tillbook.operators.rates import with_latest_rate
 from tillbook.operators.wallets import distinct_sources, receiving_wallets, rejected_wallets
@@ -98,12 +97,17 @@ def trace_taint(
     """
     ship_code(transfers.sparkSession)
     legs = _in_slices(materialize(_legs(transfers, destinations, rejected)), slice_legs)
-    schema = from_arrow_schema(_REPLAYED)
-    replayed = [transfers.sparkSession.createDataFrame(_REPLAYED.empty_table())]
-    for number in range((legs.agg(F.max("slice")).first()[0] or 0) + 1):
-        pools = replayed[-1].where(F.isnotnull("pool")).groupBy("network")
-        current = legs.where(F.col("slice") == number).groupBy("network")
-        replayed.append(materialize(current.cogroup(pools).applyInArrow(_replay, schema)))
+    last_uses = materialize(legs.groupBy("pool").agg(F.max("slice").alias("slice")))
+    last_slice = last_uses.agg(F.max("slice")).first()[0] or 0
+    pools, replayed = transfers.sparkSession.createDataFrame(_REPLAYED.empty_table()), []
+    for number in range(last_slice + 1):
+        current = legs.where(F.col("slice") == number)
+        opening = having(pools, current, ["pool"])
+        networks = current.groupBy("network").cogroup(opening.groupBy("network"))
+        replayed.append(materialize(networks.applyInArrow(_replay, pools.schema)))
+        if number < last_slice:
+            closing = replayed[-1].unionByName(lacking(pools, current, ["pool"]))
+            pools = materialize(having(closing, last_uses.where(F.col("slice") > number), ["pool"]))
     return stack(replayed).where(F.isnotnull("_id")).select("_id", "tainted_share", "hops")
 
 
@@ -179,9 +183,7 @@ def _in_slices(legs: DataFrame, slice_legs: int) -> DataFrame:
 
 
 def _replay(legs: pa.Table, opening: pa.Table) -> pa.Table:
-    """Walk through one slice of one network, starting from the pools that the last one left."""
-    if not len(legs):
-        return _REPLAYED.empty_table()
+    """Walk through one slice of one network, from its pools as earlier slices left them."""
     pools = defaultdict(_Pool)
     for pool in opening.to_pylist():
         pools[pool["pool"]] = _Pool(pool["tokens"], pool["tainted"], pool["hops"])
