@@ -24,6 +24,7 @@ from tillbook.plans.catalog import publish_and_report, vendor_months
 from tillbook.plans.feed import publish_from_document_feed
 from tillbook.plans.lookups import restate_for_lookup_changes
 from tillbook.plans.publish import payment_fact
+from tillbook.plans.refresh import refresh_payment_fact
 from tillbook.sources.schemas import MODEL_SOURCES
 from tillbook.sources.tables import SchemaMismatch
 
@@ -86,6 +87,11 @@ def test_documents_reach_both_facts_across_stops(spark, source_dir, target, stop
     publish_from_document_feed(spark, folder, target)
     assert versions(spark, target, tables) == before
 
+    with pytest.raises(ValueError, match="follows the document feed"):
+        refresh_payment_fact(spark, folder, target)
+    restate_for_lookup_changes(spark, folder, target)
+    assert_rows(PublishedTable(spark, f"{target}/revenue_fact").read().drop("month"), revenue)
+
 
 def test_a_merged_feed_gives_the_facts_of_the_merged_tables(spark, awkward_dir, target):
     publish_from_document_feed(spark, awkward_dir, target)

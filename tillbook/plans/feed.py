@@ -14,13 +14,18 @@ from tillbook.ingest.merge import (
 from tillbook.operators.joins import having
 from tillbook.plans.models import Models
 from tillbook.plans.publish import published_facts
-from tillbook.plans.refresh import restate_payments, restate_revenue
+from tillbook.plans.refresh import FOLLOWS_FEED, restate_payments, restate_revenue
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.storage.published import PublishedTable
 from tillbook.storage.workspace import materialize, output_folder
 
-_FOLLOWS_FEED = "follows_feed"
+
+def with_merged_feed(models: Models, folder: str) -> Models:
+    """The models over the folder's transaction tables, into which the feed has been merged."""
+    spark, names = models.sources.spark, ("chain_transactions", "destinations")
+    merged = {name: PublishedTable(spark, f"{folder}/{name}").read() for name in names}
+    return models.with_tables(**merged)
 
 
 def publish_from_document_feed(
@@ -43,7 +48,7 @@ def publish_from_document_feed(
     payments, revenue = published_facts(models, folder)
     versions = sources.chain_transactions.select("_id", *VERSION, "paymentid")
     applied = PublishedTable(spark, f"{folder}/fact_transactions")
-    if not all(_FOLLOWS_FEED in fact.stored.notes() for fact in (payments, revenue)):
+    if not all(FOLLOWS_FEED in fact.stored.notes() for fact in (payments, revenue)):
         applied.publish(versions)
 
     copies = {
@@ -62,10 +67,8 @@ def publish_from_document_feed(
     if not winners.isEmpty():
         overruled = having(applied.read(), winners, ["_id"])
         ids = winners.unionByName(overruled).select("paymentid").dropna()
-        merged = models.with_tables(
-            chain_transactions=transactions.read(), destinations=destinations.read()
-        )
-        ids = restate_payments(payments, merged, ids, {_FOLLOWS_FEED: True})
-        restate_revenue(revenue, payments.read(), merged, ids, {_FOLLOWS_FEED: True})
+        merged = with_merged_feed(models, folder)
+        ids = restate_payments(payments, merged, ids, {FOLLOWS_FEED: True})
+        restate_revenue(revenue, payments.read(), merged, ids, {FOLLOWS_FEED: True})
         applied.upsert(winners, ["_id"])
     return revenue.read()

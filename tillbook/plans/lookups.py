@@ -17,6 +17,7 @@ from tillbook.functions import remarks
 from tillbook.functions.columns import total
 from tillbook.functions.times import day_of
 from tillbook.operators.joins import having, stack
+from tillbook.plans.feed import with_merged_feed
 from tillbook.plans.models import Models
 from tillbook.plans.publish import (
     PAYMENT_FACT,
@@ -25,7 +26,7 @@ from tillbook.plans.publish import (
     publish_payments,
     publish_revenue,
 )
-from tillbook.plans.refresh import restate_payments, restate_revenue
+from tillbook.plans.refresh import FOLLOWS_FEED, restate_payments, restate_revenue
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.schemas import LOOKUP_SOURCES, MODEL_SOURCES
 from tillbook.sources.tables import Sources
@@ -86,10 +87,13 @@ def follow_lookups(models: Models, target_dir: str) -> DataFrame:
     payments = FactTable(spark, target_dir, PAYMENT_FACT)
     revenue = FactTable(spark, target_dir, REVENUE_FACT)
     versions = [_valued(table, "before") for table in (payments, revenue) if table.stored.exists()]
+    lasting_notes = {}
+    if FOLLOWS_FEED in payments.stored.notes():
+        models, lasting_notes = with_merged_feed(models, target_dir), {FOLLOWS_FEED: True}
 
     @cache
-    def newly_kept() -> dict[str, str]:
-        return {_KEPT: _keep_lookups(models.sources, target_dir)}
+    def newly_kept() -> dict:
+        return lasting_notes | {_KEPT: _keep_lookups(models.sources, target_dir)}
 
     @cache
     def changes_since(kept: str) -> LookupChanges:

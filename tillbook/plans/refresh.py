@@ -35,6 +35,9 @@ from tillbook.storage.workspace import materialize, output_folder
 
 LATEST_LOAD_START = datetime(2020, 12, 1)
 
+# The note on a fact whose transactions come from the document feed, and no longer from loads.
+FOLLOWS_FEED = "follows_feed"
+
 
 def restate_payments(table: FactTable, models: Models, ids: DataFrame, notes: Notes) -> DataFrame:
     """Recompute the published payments with the ids in this one column; return them once each."""
@@ -136,6 +139,8 @@ def refresh_reporting_models(
 
 def _moved_ids(table: FactTable, models: Models, loaded_from: datetime) -> DataFrame:
     """The payment of each payment, settlement and transaction that is new to the fact."""
+    if FOLLOWS_FEED in table.stored.notes():
+        raise ValueError(f"{table.fact.name} follows the document feed, which a load would undo")
     return stack(
         models.sources.read(name).where(_is_new(table, name, loaded_from)).select(key).toDF("id")
         for name, key in PAYMENT_ID_COLUMNS.items()
