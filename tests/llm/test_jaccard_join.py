@@ -67,6 +67,17 @@ def test_groups_cut_into_many_tiles_lose_no_link(spark, size, percent):
     assert_rows(found, brute_force(list(enumerate(texts)), size, percent))
 
 
+def test_long_pairs_at_the_threshold_are_found_when_their_differences_come_first(spark):
+    """What a pair shares is made frequent by other texts, so all its rarer shingles differ."""
+    rng, texts = random.Random(2), []
+    for only_a, only_b in [(0, 200), (100, 100), (30, 170), (100, 101), (0, 201)]:
+        common = prose(rng, 804)
+        texts += [f"{common} {prose(rng, extra)}" for extra in (3000, 3000, only_a, only_b)]
+    expected = brute_force(list(enumerate(texts)))
+    assert sum(doc_id != first for doc_id, _, first in expected) == 3
+    assert_rows(near_duplicates(documents(spark, texts)), expected)
+
+
 def test_dropping_keeps_the_first_with_all_its_columns(spark):
     rows = [("x", 2, "a b", 7), ("y", 1, "A B", 8), ("z", None, "a b", 9), ("w", 3, None, 0)]
     docs = spark.createDataFrame(rows, "node string, doc_id long, text string, component_id int")

@@ -1,29 +1,28 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal shingle sets are linked, and only the first of them goes on.
-2. With all shingles in one order, rare ones first, two similar sets share one of their first few.
-   Sets that do so meet in a block. Most documents share none and are never moved again.
+2. With all shingles in one order, rare ones first, two similar sets share several of their first.
+   Sets that do so meet in a block. Most documents share too few, and are not looked at again.
 3. A signature tree joins the sets of each block. A block too large for a task is cut into tiles;
    whatever its tiles leave unconnected is then joined against all of it, tile by tile.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import linking
 from tillbook.llm.arrays import as_lists, bounds_of, ranges
 from tillbook.llm.batches import annotate, tally
-from tillbook.llm.cluster import settle
+from tillbook.llm.cluster import hashed, settle
 from tillbook.llm.signature_tree import SignatureTree
 from tillbook.llm.words import LOWER_CASE, Words, run_hashes
-from tillbook.operators.joins import having, lookup, stack
+from tillbook.operators.joins import lookup, stack
 
 _FREQUENCY_BITS = 21
 _SET_OVERHEAD = 256
@@ -40,27 +39,29 @@ def near_duplicates(
     that links lead to, the document's own included.
 
     Null, empty and blank texts have no shingles and link with nothing; long ones count whole.
-    Every row gives one row. Rows that share an id share a component. A row without an id links with
-    nothing and has a null component. Other columns are ignored. A task joins about twice
-    `tile_shingles` at most, or else a handful of documents.
+    Every row gives one row, and an empty table none. Rows that share an id share a component. A row
+    without an id links with nothing and has a null component. Other columns are ignored. A task
+    joins about twice `tile_shingles` at most, or else a handful of documents.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be at least 1, and percent from 1 to 100")
     docs = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     profiles = settle(_profiles(docs, words, percent))
     linkable = profiles.where(F.isnotnull("node") & (F.col("size") > 0))
-    copies = settle(_copies(linkable))
-    originals = linkable.join(copies, ["node", "digest"], "left_anti")
+    originals = linkable.groupBy("digest").agg(F.min("node").alias("original"))
+    copies = lookup(linkable, originals, ["digest"], "inner").where("node != original")
 
-    members = settle(_tiled(_block_members(originals, percent), tile_shingles))
-    sets = settle(_sets(having(docs, members, ["node"]), words))
-    join_cells = partial(_join_cells, sets=sets, percent=percent)
+    members = lookup(_block_members(linkable, percent), originals, {"original": "node"}, "semi")
+    members = settle(_tiled(settle(members), tile_shingles))
+    sets = settle(_sets(docs, members, words))
 
-    own_tiles = members.withColumns({"column": F.col("row"), "component": F.col("node")})
-    groups = linking.groups_of(join_cells(own_tiles).union(copies.select("node", "original")))
+    in_tiles = sets.select(F.inline("cells"), F.col("node").alias("component"), "shingles")
+    links = _join_cells(in_tiles, percent).union(copies.select("node", "original"))
+    groups = linking.groups_of(links)
     split = members.where("tiles > 1").select("bucket", "node", "weight").distinct()
     if sides := linking.open_cells(split, groups, tile_shingles):
-        groups = linking.merged(groups, join_cells(stack(sides).distinct()))
+        across_tiles = lookup(stack(sides).distinct(), sets.where("is_split"), ["node"], "inner")
+        groups = linking.merged(groups, _join_cells(across_tiles, percent))
 
     return profiles.join(linking.first_of_group(groups), "node", "left").select(
         F.col("node").alias("doc_id"),
@@ -133,27 +134,23 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _prefixes(shingles: np.ndarray, ranks: np.ndarray, percent: int) -> Iterator[np.ndarray]:
-    """The first shingles, of which any similar set has one, marked with each band of sizes.
+    """The first shingles, marked with each band of sizes in which a similar set can lie.
 
-    Two sets meet in the band of the larger, so sets of very different sizes never do.
+    Such a set has one more of them than both can spare. Two sets meet in the band of the larger, so
+    sets of very different sizes never do.
     """
     size = len(shingles)
     rare_first = shingles[np.argsort(ranks[_cells(shingles)], kind="stable")]
     for band in range(size.bit_length(), (size * 100 // percent).bit_length() + 1):
         partner = -(-size * percent // 100) if band == size.bit_length() else 1 << band - 1
         overlap = -(-(size + partner) * percent // (100 + percent))
-        yield rare_first[: size - overlap + 1] + np.uint64(band << 56)
+        spare = size // _shingles_per_spare(percent) + partner // _shingles_per_spare(percent)
+        yield rare_first[: size - overlap + spare + 1] + np.uint64(band << 56)
 
 
-def _copies(profiles: DataFrame) -> DataFrame:
-    """Each `node` whose set, named by its `digest`, an `original` with a smaller id has too."""
-    originals = (
-        profiles.groupBy("digest")
-        .agg(F.min("node").alias("original"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    copies = lookup(profiles, originals, ["digest"], "inner").where("node != original")
-    return copies.select("node", "digest", "original")
+def _shingles_per_spare(percent: int) -> int:
+    """A set can do without one key for every so many shingles: a hundred at 80 percent."""
+    return 640_000 // percent**2
 
 
 def _block_members(profiles: DataFrame, percent: int) -> DataFrame:
@@ -161,8 +158,13 @@ def _block_members(profiles: DataFrame, percent: int) -> DataFrame:
 
     A key's block is named after the first set that has it. Near copies share many keys, but so
     they meet in few blocks. A set stays out if too few shingles follow the key to make it similar
-    to even the smallest set there.
+    to even the smallest set there. It also spends its spare keys on leaving the blocks that it has
+    least in common with, which are those that it got into by chance.
     """
+
+    def spare(size: str) -> Column:
+        return F.floor(F.col(size) / _shingles_per_spare(percent))
+
     postings = profiles.select("node", "size", F.inline(F.arrays_zip("keys", "places")))
     shared = settle(
         postings.groupBy("keys")
@@ -170,12 +172,16 @@ def _block_members(profiles: DataFrame, percent: int) -> DataFrame:
         .toDF("keys", "bucket", "smallest", "holders")
         .where("holders > 1")
     )
-    best_overlap = F.col("size") - F.col("places")
-    return settle(
-        lookup(postings, shared, ["keys"], "inner")
+    best_overlap = F.col("size") - F.col("places") + spare("size") + spare("smallest")
+    weakest_first = Window.partitionBy("node", "size").orderBy("keys", "bucket")
+    return (
+        lookup(postings, hashed(shared), ["keys"], "inner")
         .where((100 + percent) * best_overlap >= percent * (F.col("size") + F.col("smallest")))
-        .groupBy("bucket", "node")
-        .agg(F.max("size").alias("size"), F.min("places").alias("place"))
+        .groupBy("bucket", "node", "size")
+        .agg(F.count("*").alias("keys"), F.min("places").alias("place"))
+        .withColumn("spent", F.sum("keys").over(weakest_first))
+        .where(F.col("spent") > spare("size"))
+        .select("bucket", "node", "size", "place")
     )
 
 
@@ -199,15 +205,22 @@ def _tiled(members: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
+def _sets(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """Each member's `shingles`, the `cells` of its tiles, and whether a block of it `is_split`."""
+
     def packed(texts: pa.Array) -> tuple:
         return ([shingles.tobytes() for shingles in shingle_sets(texts, words)],)
 
-    sets = annotate(docs, "text", packed, "shingles binary", ["node"])
-    return sets.where("length(shingles) > 0").distinct()
+    places = members.groupBy("node").agg(
+        F.collect_set(F.struct("bucket", "row", F.col("row").alias("column"))).alias("cells"),
+        (F.max("tiles") > 1).alias("is_split"),
+    )
+    texts = docs.join(hashed(places), "node").distinct()
+    sets = annotate(texts, "text", packed, "shingles binary", places.columns)
+    return sets.where("length(shingles) > 0")
 
 
-def _join_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _join_cells(sets: DataFrame, percent: int) -> DataFrame:
     """Links (`a`, `b`) between the components of similar sets that are in one cell."""
 
     def join_cell(cell: pa.Table) -> pa.Table:
@@ -216,9 +229,5 @@ def _join_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = np.array(list(tree.links(percent, components)), np.int64).reshape(-1, 2)
         return pa.table({"a": components[pairs[:, 0]], "b": components[pairs[:, 1]]})
 
-    return (
-        lookup(cells, sets, ["node"], "inner")
-        .select(*linking.CELL, "component", "shingles")
-        .groupBy(*linking.CELL)
-        .applyInArrow(join_cell, "a long, b long")
-    )
+    cells = sets.select(*linking.CELL, "component", "shingles").groupBy(*linking.CELL)
+    return cells.applyInArrow(join_cell, "a long, b long")
