@@ -6,6 +6,7 @@ table.
 """
 
 import base64
+import os
 from collections.abc import Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -22,6 +23,8 @@ from tillbook.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes
 from tillbook.llm.batches import annotate, carried
 from tillbook.llm.chunks import Chunks, Memo
 
+_ENCODED = "token_ids array<int>, starts array<int>, ends array<int>"
+_DECODED = "decoded binary"
 _CHUNKS_PER_CALL = 4096
 _SLICE_SIZE = 1 << 20
 _REPLACEMENT = "\ufffd".encode()
@@ -38,25 +41,31 @@ _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.
 
 
 def encode(
-    docs: DataFrame, ranks_file: str, text: str = "text", carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    ranks_file: str,
+    text: str = "text",
+    carry: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
 ) -> DataFrame:
     """For each row: its `carry` columns, its `token_ids`, and their `starts` and `ends`.
 
     Offsets count code points, ends exclusive. Tokens that share the bytes of one character each
-    cover that character. There are no special tokens: their strings are ordinary text.
+    cover that character. There are no special tokens: their strings are ordinary text. A
+    `round_trip` adds the `decoded` bytes of the ids, as `decode` would but in the same worker.
 
     Null and empty texts give empty lists, and long ones are encoded whole. Every row gives one
-    row, even a repeated one or one without an id. A carried column named like a result is
-    replaced by it.
+    row, even a repeated one or one without an id, and an empty table none. A carried column named
+    like a result is replaced by it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_from_ranks(ranks_file).to_str())
-    results = "token_ids array<int>, starts array<int>, ends array<int>"
 
     def encode_slice(texts: pa.Array) -> tuple:
         encoder = _encoder(shared.value)
         ids = encoder.ids(texts)
-        return ids, *encoder.offsets(ids)
+        encoded = ids, *encoder.offsets(ids)
+        return (*encoded, join_tokens(ids, encoder.table)) if round_trip else encoded
 
+    results = f"{_ENCODED}, {_DECODED}" if round_trip else _ENCODED
     return annotate(docs, text, encode_slice, results, carry, _SLICE_SIZE)
 
 
@@ -76,29 +85,10 @@ def decode(
         return (join_tokens(lists, shared.value),)
 
     kept = carried(carry, ["text"])
-    decoded = annotate(rows, ids, decode_slice, "decoded binary", kept, _SLICE_SIZE)
+    decoded = annotate(rows, ids, decode_slice, _DECODED, kept, _SLICE_SIZE)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-def encode_and_verify(
-    docs: DataFrame, ranks_file: str, text: str = "text", carry: Sequence[str] = ("doc_id",)
-) -> DataFrame:
-    """Like `encode`, but with `round_trips` for the offsets: whether the ids decode to the text.
-
-    One worker does both, which takes half the memory of `encode` followed by `decode`.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_from_ranks(ranks_file).to_str())
-
-    def verify_slice(texts: pa.Array) -> tuple:
-        encoder = _encoder(shared.value)
-        ids = encoder.ids(texts)
-        decoded = join_tokens(ids, encoder.table)
-        return ids, pc.equal(decoded, texts.fill_null("").cast(decoded.type))
-
-    results = "token_ids array<int>, round_trips boolean"
-    return annotate(docs, text, verify_slice, results, carry, _SLICE_SIZE)
-
-
 def tokenizer_from_ranks(ranks_file: str) -> Tokenizer:
     """The tokenizer for a file with one base64 token and its rank per line.
 
@@ -175,5 +165,9 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
-    """A worker process keeps its encoder, and what that remembers, from one task to the next."""
+    """A worker process keeps its encoder, and what that remembers, from one task to the next.
+
+    A task has one core, so the library is told not to start a thread for each of the machine's.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

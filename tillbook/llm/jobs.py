@@ -36,7 +36,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def is_held_out() -> Column:
-    """The fifth of all documents whose labels no model learns from."""
+    """The fifth of all documents whose labels no model learns from; null without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
@@ -122,9 +122,9 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded bytes."""
     ranks_file = tokenizer_path(RANKS_FILE, tokenizer_dir)
-    encoded = byte_bpe.encode(read_table(spark, corpus_dir, "documents"), ranks_file)
+    docs = read_table(spark, corpus_dir, "documents")
     spelt_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_bpe.decode(encoded, ranks_file, carry=["doc_id", "token_ids"]).select(
+    return byte_bpe.encode(docs, ranks_file, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelt_ids, 256).alias("ids_sha256"),
