@@ -24,6 +24,7 @@ from tests.support.tables import (
 )
 from tillbook import Models, PublishedTable, Sources
 from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.tables import SchemaMismatch
 from tillbook.streaming.confirmations import stream_payment_confirmations
 from tillbook.streaming.documents import stream_stuck_transactions, stream_transaction_state
 from tillbook.streaming.facts import (
@@ -270,3 +271,34 @@ def test_a_job_with_an_interval_keeps_running(spark, landing):
             assert live.read().first().entries == number
     finally:
         live.stop()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (stream_payment_fact, "payments", "sourceamount"),
+        (stream_payment_fact, "merchants", "merchantname"),
+        (stream_daily_revenue, "ledger", "amount"),
+        (stream_daily_revenue, "fx_rates", "rate"),
+        (stream_ledger_matching, "settlements", "transactionid"),
+        (stream_payment_confirmations, "chain_transactions", "state"),
+        (stream_transaction_state, "transaction_documents", "body"),
+        (stream_stuck_transactions, "transaction_documents", "receivedat"),
+        (stream_volume_windows, "payments", "createdat"),
+        (stream_payment_bursts, "payments", "merchantid"),
+    ],
+)
+def test_a_stream_does_not_start_without_a_source_column(
+    spark, source_dir, target, job, table, column
+):
+    sources = Sources(spark, source_dir(files=2))
+    for path in Path(sources.path(table)).iterdir():
+        pq.write_table(arrow_table(table, []).drop_columns(column), path)
+    with pytest.raises(SchemaMismatch, match=f"{table}.{column} is missing"):
+        job(sources, target)
+    assert not spark.streams.active
+
+
+def test_a_stream_can_start_before_its_first_file_lands(spark, tmp_path):
+    (tmp_path / "payments.parquet").mkdir()
+    assert Sources(spark, tmp_path).stream("payments").isStreaming

@@ -74,8 +74,11 @@ class Sources:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in its folder, oldest first.
 
-        A table that was swapped for a stream, from a message queue say, is that stream.
+        A table that was swapped for a stream, from a message queue say, is that stream. What has
+        landed so far must fit its schema as for `check`, but the folder may still be empty.
         """
+        if faults := self._faults(name, may_be_empty=True):
+            raise SchemaMismatch("; ".join(faults))
         if name in self._tables and self._tables[name].isStreaming:
             return self._tables[name]
         reader, origin = self.spark.readStream, self._origins[name]
@@ -140,12 +143,14 @@ class Sources:
                 return self.spark.read.load(path, file_format, mergeSchema=True)
         return self.read(name)
 
-    def _faults(self, name: str) -> list[str]:
+    def _faults(self, name: str, may_be_empty: bool = False) -> list[str]:
         if name not in self._origins:
             return [f"{name} is not given"]
         try:
             found = {column.lower(): kind for column, kind in self._as_stored(name).dtypes}
         except AnalysisException as error:
+            if may_be_empty and error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return []
             return [f"{name} cannot be read from {self._origins[name]} ({error.getCondition()})"]
         drift, declared = drift_of(name, found.items()), StructType.fromDDL(SCHEMAS[name])
         return [f"{name}.{column} is missing" for column in drift.missing] + [

@@ -20,12 +20,15 @@ from tillbook.operators.ledger_scope import keep_in_scope
 from tillbook.operators.movements import union_movements
 from tillbook.operators.payment_fact import enrich_movements
 from tillbook.plans.models import Models
+from tillbook.plans.publish import PAYMENT_SOURCES
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.tables import Sources
 from tillbook.storage.published import PublishedTable
 from tillbook.storage.workspace import materialize, scratch_folder
 from tillbook.streaming.sinks import CATCH_UP, LiveTable, Pace, append_batches, upsert_batches
 
+_MOVEMENT_FEEDS = ("settlements", "payments")
+
 
 def stream_payment_fact(
     sources: Sources,
@@ -39,7 +42,8 @@ def stream_payment_fact(
     All other tables are taken as they stand at the start, and are prepared only once. The roll-up
     is stored in buckets of about `bucket_rows`, of which a batch reads only those of its payments.
     """
-    models = Models(sources, settings)
+    standing = [name for name in PAYMENT_SOURCES if name not in _MOVEMENT_FEEDS]
+    models = Models(sources.check(standing), settings)
     fixed = (models.transaction_rollup, models.merchant_dimension, models.rates)
     rollup, dimension, rates = map_concurrently(sources.spark, materialize, fixed)
     buckets = F.lit(rollup.count() // bucket_rows + 1)
@@ -62,7 +66,7 @@ def stream_daily_revenue(
     sources: Sources, target_dir: str, pace: Pace = CATCH_UP, settings: Settings = DEFAULTS
 ) -> LiveTable:
     """Keep `daily_revenue` per merchant, with each entry counted once and on its own day."""
-    rates = materialize(Models(sources, settings).rates)
+    rates = materialize(Models(sources.check(["fx_rates"]), settings).rates)
     gross, cost = total("gross_gbp"), total("cost_gbp")
     days = (
         classify_entries(sources.stream("ledger", pace.files_per_batch), rates, settings)
@@ -117,7 +121,7 @@ def stream_ledger_matching(
 
 
 def _movements(sources: Sources, pace: Pace, settings: Settings) -> DataFrame:
-    streams = (sources.stream(name, pace.files_per_batch) for name in ("settlements", "payments"))
+    streams = (sources.stream(name, pace.files_per_batch) for name in _MOVEMENT_FEEDS)
     return union_movements(*streams, settings)
 
 
