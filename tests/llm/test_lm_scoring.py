@@ -70,7 +70,28 @@ def test_scores_match_brute_force_over_many_blocks_and_shards(spark, order):
     found = cross_entropy_difference(
         docs, F.col("score"), order, block_bytes=900, shard_ngrams=5000
     )
-    assert_rows(found, brute_force(rows, order))
+    expected = list(brute_force(rows, order))
+    assert_rows(found, expected)
+    looked_up = cross_entropy_difference(
+        docs, F.col("score"), order, broadcast_words=5, block_bytes=900, shard_ngrams=5000
+    )
+    assert_rows(looked_up, expected)
+
+
+def test_a_target_of_millions_of_words_keeps_all_that_occur_twice(spark):
+    size, prior = 2_200_000, 200
+    parts = [" ".join(f"w{at}" for at in range(start, size, 20)) for start in range(20)]
+    docs = documents(spark, ["w0 w20", *parts, *parts])
+    found = cross_entropy_difference(docs, F.col("doc_id") > 0).where("doc_id = 0").first()
+
+    texts = 2 * len(parts)
+    word, end = ((uses + prior / (size + 2)) / (2 * size + texts + prior) for uses in (2, texts))
+    chances = [
+        (2 + prior * word) / (texts + prior),
+        (2 + prior * word) / (2 + prior),
+        prior * end / (2 + prior),
+    ]
+    assert found.target_entropy == pytest.approx(-mean(map(math.log2, chances)), rel=1e-12)
 
 
 def test_junk_in_the_sample_corpus_scores_above_good_text(spark, corpus_dir, sample):

@@ -3,7 +3,8 @@
 A target model and a background model have the same order, smoothing and vocabulary, so that their
 losses on a token differ only by what they were trained on. No n-gram is pruned, and the models
 never exist in one place: each block of documents sends the counts of its n-grams to their shards,
-and gets back the counts of those same n-grams in the whole corpus.
+and gets back the counts of those same n-grams in the whole corpus. Nor is the vocabulary bounded:
+its most used words are broadcast, and each block looks up its other words by a join.
 """
 
 from collections.abc import Iterator
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, flat_values, owners_of
 from tillbook.llm.batches import annotate
-from tillbook.llm.cluster import settle
-from tillbook.llm.vocabulary import Vocabulary, frequent_words
-from tillbook.llm.words import LOWER_CASE, Words, mix
+from tillbook.llm.cluster import hashed, settle
+from tillbook.llm.vocabulary import Vocabulary, most_used, word_counts
+from tillbook.llm.words import GOLDEN, LOWER_CASE, Words, mix
+from tillbook.operators.joins import lookup, stack
 
+_LEAST_USES = 2
 _TOKEN_BITS = 21
 _BOUNDARY = 1
-_FIRST_WORD = 2
+_UNKNOWN = 2
+_FIRST_WORD = 3
 _REQUESTS = "shard long, asker long, ngrams array<long>, in_target array<int>, in_corpus array<int>"
 _ANSWERS = "shard long, asker long, in_target array<long>, in_corpus array<long>"
 _SCORES = "doc_id long, n_words long, target_entropy double, background_entropy double"
@@ -36,7 +40,7 @@ def cross_entropy_difference(
     is_target: Column,
     order: int = 2,
     prior_weight: float = 200.0,
-    vocabulary_one_in: int = 1_000_000,
+    broadcast_words: int = 2_000_000,
     block_bytes: int = 5 << 20,
     shard_ngrams: int = 2_000_000,
 ) -> DataFrame:
@@ -47,26 +51,32 @@ def cross_entropy_difference(
 
     The target model learns from the rows for which `is_target` holds, the background model from all
     rows, scaled to the same size. Each document is scored without its own counts. The vocabulary
-    is the target's words that occur twice and as one in `vocabulary_one_in`; all others are one
+    is all words that occur twice or more in the target, whatever its size; all others are one
     unknown word. Each order is smoothed with `prior_weight` made-up draws from the order below.
+    Words and n-grams are compared by 64-bit keys. The scores do not depend on `broadcast_words`.
 
     Texts without words, null ones too, teach nothing and have null entropies; long ones count
     whole. Every row gives one row and counts, even a repeated one or one without an id. A null
     `is_target` is false, and with no target every score is 0. An empty table gives no rows. Other
     columns are ignored.
     """
-    if not 1 <= order * _TOKEN_BITS < 64 or vocabulary_one_in + _FIRST_WORD >= 1 << _TOKEN_BITS:
-        raise ValueError("order must be from 1 to 3, and vocabulary_one_in two million at most")
+    if not 1 <= order * _TOKEN_BITS < 64 or broadcast_words + _FIRST_WORD >= 1 << _TOKEN_BITS:
+        raise ValueError("order must be from 1 to 3, and broadcast_words two million at most")
     marked = F.coalesce(is_target, F.lit(False)).alias("is_target")
     docs = docs.select(F.col("doc_id").cast("long"), marked, "text")
-    vocabulary = frequent_words(docs.where("is_target"), LOWER_CASE, vocabulary_one_in)
-    encoded = settle(_encode(docs, vocabulary, block_bytes))
+    target_words = word_counts(docs.where("is_target"), LOWER_CASE)
+    vocabulary = settle(target_words.where(F.col("uses") >= _LEAST_USES))
+    n_words, common = vocabulary.count(), most_used(vocabulary, broadcast_words)
+    encoded = settle(_encode(docs, common, len(common) == n_words, block_bytes))
+    first_rare = len(common) + _FIRST_WORD
+    known = settle(_known_words(encoded, vocabulary, first_rare))
     totals = encoded.agg(F.sum(F.when(F.col("is_target"), F.col("n_tokens"))), F.sum("n_tokens"))
     sizes = np.array([total or 0 for total in totals.first()], np.float64)
     shards = int(order * sizes[1] // shard_ngrams) + 1
-    outcomes = len(vocabulary) + _FIRST_WORD
+    outcomes = n_words + len((_BOUNDARY, _UNKNOWN))
 
-    blocks, block_of = encoded.groupBy("block"), partial(Block, order=order, shards=shards)
+    blocks = stack([encoded.drop("words"), known]).groupBy("block")
+    block_of = partial(Block, order=order, shards=shards, first_rare=first_rare)
     asked = blocks.applyInArrow(lambda rows: block_of(rows).requests(), _REQUESTS)
     answers = settle(asked.groupBy("shard").applyInArrow(_answer, _ANSWERS))
     scored = blocks.cogroup(answers.groupBy("asker")).applyInArrow(
@@ -77,22 +87,30 @@ def cross_entropy_difference(
 
 
 class Block:
-    """The tokens of some documents. Both passes over them list the n-grams in the same order."""
+    """The tokens of some documents. Both passes over them list the n-grams in the same order.
 
-    def __init__(self, rows: pa.Table, order: int, shards: int) -> None:
-        self._rows = rows
+    Beside its documents, a block has one row with its `known` rare words, if it has any. Those go
+    by their hashes, and the common ones by their numbers.
+    """
+
+    def __init__(self, rows: pa.Table, order: int, shards: int, first_rare: int) -> None:
+        known = rows["known"].combine_chunks().flatten()
+        self._rows = rows = rows.drop_columns("known").filter(rows["known"].is_null())
         self._bounds = bounds_of(rows["n_tokens"].to_numpy())
         self._documents = owners_of(self._bounds)
         self._is_target = rows["is_target"].to_numpy()[self._documents]
         self._opens_text = np.diff(self._documents, prepend=-1) > 0
 
         tokens = flat_bytes(rows["tokens"].combine_chunks())[0].view(np.int32)
+        words = np.arange(tokens.max(initial=_BOUNDARY) + 1, dtype=np.uint64)
+        words[first_rare:] = _UNKNOWN
+        words[known.field("token").to_numpy()] = known.field("word").to_numpy().view(np.uint64)
         distinct, self._ngram_at = [], []
-        for keys in self._keys(tokens, order):
+        for keys in self._keys(words[tokens], order):
             ngrams, places = np.unique(keys, return_inverse=True)
             self._ngram_at.append((places + sum(map(len, distinct))).astype(np.int32))
             distinct.append(ngrams)
-        self._ngrams = np.concatenate(distinct)
+        self._ngrams = np.concatenate(distinct).view(np.int64)
         hashes = mix(self._ngrams.view(np.uint64))
         self._shards = (hashes % shards).astype(np.min_scalar_type(shards))
         self._by_shard = np.argsort(self._shards, kind="stable")
@@ -134,15 +152,20 @@ class Block:
         return pa.table(scores)
 
     def _keys(self, tokens: np.ndarray, order: int) -> Iterator[np.ndarray]:
-        """For each order, the n-gram that ends at each token, packed into one integer.
+        """For each order, the key of the n-gram that ends at each token.
+
+        Common words are packed side by side, which compresses well. With a rare one it is a hash.
 
         A boundary closes each text, and boundaries pad its start. The boundary alone is the
         smallest key, and its count is the number of texts.
         """
-        keys, padding = tokens.astype(np.int64), _BOUNDARY
+        keys, padding = tokens, _BOUNDARY
         yield keys
-        for _ in range(1, order):
-            keys = np.where(self._opens_text, padding, np.roll(keys, 1)) << _TOKEN_BITS | tokens
+        for length in range(1, order):
+            before = np.where(self._opens_text, padding, np.roll(keys, 1))
+            keys = before << _TOKEN_BITS | tokens
+            rare = np.flatnonzero(before >> length * _TOKEN_BITS | tokens >> _TOKEN_BITS)
+            keys[rare] = mix(before[rare] + GOLDEN) + tokens[rare]
             padding = padding << _TOKEN_BITS | _BOUNDARY
             yield keys
 
@@ -152,9 +175,13 @@ class Block:
         return counts.astype(np.int32)[places]
 
 
-def _encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFrame:
-    """Each text as packed `tokens`. The rows that a task encodes together are one `block`."""
-    shared, blocks = docs.sparkSession.sparkContext.broadcast(vocabulary), {}
+def _encode(docs: DataFrame, common: Vocabulary, is_whole: bool, block_bytes: int) -> DataFrame:
+    """Each text as packed `tokens`. The rows that a task encodes together are one `block`.
+
+    Tokens past the `common` words number the block's other `words`, whose hashes its first row
+    lists. If the common ones are the whole vocabulary, the others are unknown without a look-up.
+    """
+    shared, blocks = docs.sparkSession.sparkContext.broadcast(common), {}
 
     def encode(texts: pa.Array) -> tuple:
         partition = TaskContext.get().partitionId()
@@ -162,15 +189,30 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFr
         words = Words.of(texts, LOWER_CASE)
         has_words = np.diff(words.bounds) > 0
         numbers = (shared.value.numbers(words) + _FIRST_WORD).astype(np.int32)
+        is_rare, rare = numbers == len(shared.value) + _FIRST_WORD, np.empty(0, np.int64)
+        if is_whole:
+            numbers[is_rare] = _UNKNOWN
+        else:
+            rare, places = np.unique(words.hashes()[is_rare].view(np.int64), return_inverse=True)
+            numbers[is_rare] += places
         tokens = np.insert(numbers, words.bounds[1:][has_words], _BOUNDARY)
         lengths = np.diff(words.bounds) + has_words
         packed = as_binary(tokens.view(np.uint8), 4 * bounds_of(lengths))
-        return np.full(len(texts), block), lengths, packed
+        listed = as_lists(rare, np.r_[0, [len(rare)] * len(texts)])
+        return np.full(len(texts), block), lengths, packed, listed
 
-    results = "block long, n_tokens long, tokens binary"
+    results = "block long, n_tokens long, tokens binary, words array<long>"
     return annotate(docs, "text", encode, results, ["doc_id", "is_target"], block_bytes)
 
 
+def _known_words(encoded: DataFrame, vocabulary: DataFrame, first_rare: int) -> DataFrame:
+    """For each `block`, the `token` and hash (`word`) of those of its words that are `known`."""
+    words = encoded.select("block", F.posexplode("words").alias("place", "word"))
+    entry = F.struct((F.col("place") + first_rare).alias("token"), "word")
+    known = lookup(words, hashed(vocabulary), ["word"], "left_semi")
+    return known.groupBy("block").agg(F.collect_list(entry).alias("known"))
+
+
 def _answer(requests: pa.Table) -> pa.Table:
     """For each request to one shard, the corpus-wide counts of its n-grams, in its order."""
     bounds = bounds_of(pc.list_value_length(requests["ngrams"]).to_numpy())

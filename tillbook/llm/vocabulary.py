@@ -1,6 +1,7 @@
 """The frequent words of a corpus, numbered."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,8 @@ class Vocabulary:
         return places[encoded.indices.to_numpy()]
 
 
-def frequent_words(docs: DataFrame, spelling: bytes, one_in: int) -> Vocabulary:
-    """The words that occur twice or more in all `text`, and make up at least one in `one_in` words.
-
-    So there cannot be more than `one_in` of them, however large the corpus is.
-    """
+def word_counts(docs: DataFrame, spelling: bytes) -> DataFrame:
+    """The hash of each `word` in all `text`, and the number of its `uses`."""
     ship_code(docs.sparkSession)
 
     def count(batches: Batches) -> Batches:
@@ -45,7 +43,26 @@ def frequent_words(docs: DataFrame, spelling: bytes, one_in: int) -> Vocabulary:
             yield pa.record_batch(pc.value_counts(hashes).flatten(), ["word", "uses"])
 
     partial = docs.select("text").mapInArrow(count, "word long, uses long")
-    counts = settle(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
+    return partial.groupBy("word").agg(F.sum("uses").alias("uses"))
+
+
+def most_used(counts: DataFrame, at_most: int) -> Vocabulary:
+    """The most used of the counted words. Those with equal `uses` are taken or left together."""
+    levels = sorted(counts.groupBy("uses").count().collect(), reverse=True)
+    so_far = accumulate(level["count"] for level in levels)
+    too_rare = next((level.uses for level, words in zip(levels, so_far) if words > at_most), 0)
+    return _collected(counts.where(F.col("uses") > too_rare))
+
+
+def frequent_words(docs: DataFrame, spelling: bytes, one_in: int) -> Vocabulary:
+    """The words that occur twice or more in all `text`, and make up at least one in `one_in` words.
+
+    So there cannot be more than `one_in` of them, however large the corpus is.
+    """
+    counts = settle(word_counts(docs, spelling))
     total = counts.agg(F.sum("uses")).first()[0] or 0
-    frequent = counts.where(F.col("uses") >= max(2, total / one_in)).select("word").toArrow()
-    return Vocabulary(np.sort(frequent["word"].to_numpy().view(np.uint64)))
+    return _collected(counts.where(F.col("uses") >= max(2, total / one_in)))
+
+
+def _collected(words: DataFrame) -> Vocabulary:
+    return Vocabulary(np.sort(words.select("word").toArrow()["word"].to_numpy().view(np.uint64)))
