@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, smallest_connected
 from tests.support.compare import assert_rows
 from tillbook.llm import jobs
-from tillbook.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from tillbook.llm.jaccard_join import _block_members, drop_near_duplicates, near_duplicates
 from tillbook.llm.signature_tree import SignatureTree
 
 
@@ -56,6 +56,21 @@ def test_odd_rows_chains_and_the_threshold_itself(spark):
     assert_rows(near_duplicates(spark.createDataFrame(rows, DOCUMENTS)), brute_force(rows))
 
 
+def test_a_smaller_holder_without_a_spare_key_does_not_part_similar_sets(spark):
+    # Set 3 is four fifths of set 2. They spend their spares on keys 11 and 10, which leaves 12.
+    rows = [
+        (0, 100, [10, 13], [0, 1]),
+        (1, 100, [11], [0]),
+        (2, 125, [10, 11, 12], [25, 26, 27]),
+        (3, 100, [10, 11, 12, 13], [0, 1, 2, 3]),
+        (4, 99, [12], [0]),
+    ]
+    schema = "node long, size long, keys array<long>, places array<int>"
+    members = _block_members(spark.createDataFrame(rows, schema), 80).collect()
+    whole, part = ({row.bucket for row in members if row.node == node} for node in (2, 3))
+    assert whole & part
+
+
 @pytest.mark.parametrize(("size", "percent"), [(5, 80), (1, 40)])
 def test_groups_cut_into_many_tiles_lose_no_link(spark, size, percent):
     rng = random.Random(size)

@@ -172,7 +172,8 @@ def _block_members(profiles: DataFrame, percent: int) -> DataFrame:
         .toDF("keys", "bucket", "smallest", "holders")
         .where("holders > 1")
     )
-    best_overlap = F.col("size") - F.col("places") + spare("size") + spare("smallest")
+    # Spares are rounded down, so a partner barely larger than the smallest may have one more.
+    best_overlap = F.col("size") - F.col("places") + spare("size") + spare("smallest") + 1
     weakest_first = Window.partitionBy("node", "size").orderBy("keys", "bucket")
     return (
         lookup(postings, hashed(shared), ["keys"], "inner")
