@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.compare import assert_rows
+from tests.support.disk import scratch_tables
 from tests.support.tables import frame
 from tillbook import PublishedTable
 from tillbook.storage import files
 from tillbook.storage.versions import commit_manifest, latest_version
-from tillbook.storage.workspace import materialize, shared_folder
+from tillbook.storage.workspace import materialize, materialize_steps, shared_folder
 
 
 @pytest.fixture
@@ -111,6 +112,20 @@ def test_intermediate_rows_go_to_the_sessions_shared_folder(spark, rows):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_steps_free_their_own_tables_and_no_others(spark, rows):
+    given = materialize(rows(("a", 1)))
+    before = scratch_tables(spark)
+    result = materialize_steps(lambda: materialize_steps(lambda: materialize(given)).union(given))
+    assert len(scratch_tables(spark) ^ before) == 1
+    assert_rows(result.union(given), [("a", 1)] * 3)
+
+
+def test_a_folder_that_the_run_did_not_make_is_never_removed(spark, tmp_path):
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.is_dir()
+
+
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     def session_on(master: str):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
