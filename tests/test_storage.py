@@ -112,6 +112,13 @@ def test_intermediate_rows_go_to_the_sessions_shared_folder(spark, rows):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_intermediate_rows_take_little_more_disk_than_their_content(spark):
+    before, count, digest_bytes = scratch_tables(spark), 20_000, 16
+    materialize(spark.range(0, count, 1, 1).selectExpr("md5(string(id)) AS digest"))
+    (table,) = scratch_tables(spark) - before
+    assert files.folder_bytes(spark, str(table)) < 1.4 * digest_bytes * count
+
+
 def test_steps_free_their_own_tables_and_no_others(spark, rows):
     given = materialize(rows(("a", 1)))
     before = scratch_tables(spark)

@@ -1,7 +1,7 @@
 """Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
@@ -40,6 +40,15 @@ def output_folder(spark: SparkSession, target_dir: str | None) -> str:
     return str(target_dir).rstrip("/") if target_dir else scratch_folder(spark)
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new table, with Zstandard unless the session names a codec.
+
+    Spark's default, Snappy, hardly shrinks hexadecimal ids or packed numbers.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them back.
 
@@ -51,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     _step_folders.get([]).append(folder)
     path = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
