@@ -31,6 +31,11 @@ class EventLog:
             for task in self.task_metrics()
         )
 
+    def rows_shuffled(self) -> int:
+        """How many rows the tasks wrote to shuffles."""
+        written = (task["Shuffle Write Metrics"] for task in self.task_metrics())
+        return sum(figures["Shuffle Records Written"] for figures in written)
+
     def _events(self, *marks: str) -> list[dict]:
         self._spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
         with next(self._folder.glob("events*")).open() as log:

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, stack
+from tillbook.operators.sieve import is_worth_sieving, sieved_lookup
 from tillbook.storage import files
 from tillbook.storage.versions import commit_manifest, latest_version, read_manifest
+from tillbook.storage.workspace import write_parquet
 
 Notes = Mapping[str, Any]
 
@@ -77,9 +79,15 @@ class PublishedTable:
         if not manifest.key:
             return snapshot.unionByName(self._scan(schema, manifest.changes))
 
-        changes = self._scan(_with_marks(schema), manifest.changes)
-        rows = snapshot.unionByName(changes.where(~F.col("_removed")), allowMissingColumns=True)
-        return _not_replaced(rows, changes, manifest.key).select(*columns)
+        def written_in(folders: Sequence[str]) -> DataFrame:
+            return self._scan(_with_marks(schema), folders).where(~F.col("_removed"))
+
+        *earlier, last = manifest.changes
+        older = snapshot.withColumn("_version", F.lit(0))
+        if earlier:
+            older = stack([older, written_in(earlier)])
+        staying = self._not_replaced(older, manifest, manifest.changes)
+        return staying.select(*columns).union(written_in([last]).select(*columns))
 
     def expose(self, name: str, without: Sequence[str] = ()) -> None:
         """Make the table a temporary view, which follows every write made in this session."""
@@ -175,11 +183,22 @@ class PublishedTable:
         schema = _with_marks(StructType.fromJson(manifest.schema))
         rows = self._scan(schema, manifest.changes[first:])
         if manifest.key:
-            rows = _not_replaced(rows, rows, manifest.key)
+            rows = self._not_replaced(rows, manifest, manifest.changes[first:])
         version = manifest.version + 1
         changes = [*manifest.changes[:first], self._write(rows.hint("rebalance"), version)]
         return self._commit(replace(manifest, version=version, changes=changes))
 
+    def _not_replaced(
+        self, rows: DataFrame, manifest: _Manifest, changes: Sequence[str]
+    ) -> DataFrame:
+        """The rows whose key no later one of these changes has replaced."""
+        marks = self._scan(_with_marks(StructType.fromJson(manifest.schema)), changes)
+        latest = marks.groupBy(*manifest.key).agg(F.max("_version").alias("_latest"))
+        is_large = is_worth_sieving(self.spark, sum(manifest.sizes[folder] for folder in changes))
+        join = sieved_lookup if is_large else lookup
+        marked = join(rows, latest, manifest.key, nulls_match=True)
+        return marked.where("_latest IS NULL OR _version >= _latest").drop("_latest")
+
     def _check_fit(self, rows: DataFrame, key: Sequence[str], current: _Manifest) -> None:
         if current.changes and list(key) != list(current.key):
             raise ValueError(f"{self.path} is changed by key {current.key}, not {list(key)}")
@@ -197,7 +216,7 @@ class PublishedTable:
 
     def _write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> str:
         folder = f"{version:010d}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
+        write_parquet(rows, f"{self.path}/data/{folder}", partition_by)
         return folder
 
     def _commit(self, manifest: _Manifest) -> PublishedTable:
@@ -222,10 +241,3 @@ class PublishedTable:
 
 def _with_marks(schema: StructType) -> StructType:
     return StructType(list(schema)).add("_version", "integer").add("_removed", "boolean")
-
-
-def _not_replaced(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that are of the last change to their key, or whose key was never changed."""
-    latest = changes.groupBy(*key).agg(F.max("_version").alias("_latest"))
-    marked = lookup(rows, latest, key, nulls_match=True)
-    return marked.where(F.col("_version").eqNullSafe(F.col("_latest"))).drop("_latest")
