@@ -4,17 +4,20 @@ import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.events import recorded
-from tests.support.tables import frame
-from tillbook import PublishedTable
+from tests.support.tables import destinations_of, entry, frame, payment, transfer
+from tillbook import Models, PublishedTable
 from tillbook.operators.joins import lookup
 from tillbook.operators.sieve import MAX_PLAIN_KEY_BYTES_SETTING, sieved_lookup
+from tillbook.plans.publish import published_facts
+from tillbook.plans.refresh import restate_payments, restate_revenue
 
 MANY = 5000
+OUTGROWN = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_PLAIN_KEY_BYTES_SETTING: "0"}
 
 
 @pytest.fixture
 def outgrown(configure) -> None:
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_PLAIN_KEY_BYTES_SETTING: "0"})
+    configure(OUTGROWN)
 
 
 @pytest.mark.parametrize("slots", [1, 1 << 20], ids=["full", "roomy"])
@@ -39,3 +42,24 @@ def test_a_changed_table_is_read_without_shuffling_its_other_rows(spark, tmp_pat
     with recorded(spark, tmp_path / "events") as log:
         assert_rows(table.read(), [*untouched, ("a", 3), ("a", 3), ("c", 2), (None, 2)])
     assert log.rows_shuffled() < MANY / 10
+
+
+def test_restating_an_id_shuffles_only_its_rows(spark, source_dir, target, tmp_path, configure):
+    ids = [f"p{number}" for number in range(MANY)]
+    tables = {
+        "payments": [payment(id) for id in ids],
+        "chain_transactions": [transfer(f"x{id}", paymentid=id) for id in ids],
+        "destinations": [row for id in ids for row in destinations_of(f"x{id}", f"w{id}")],
+        "ledger": [entry(f"e{id}", transactionid=id) for id in ids],
+    }
+    payments, revenue = published_facts(Models.open(spark, source_dir(**tables)), target)
+    tables["chain_transactions"].append(transfer("late", paymentid="p1"))
+    models, touched = Models.open(spark, source_dir(**tables)), frame(spark, "id string", [("p1",)])
+    expected = [tuple(row) for row in models.revenue_fact.collect()]
+
+    configure(OUTGROWN)
+    with recorded(spark, tmp_path / "events") as log:
+        restate_payments(payments, models, touched, {})
+        restate_revenue(revenue, payments.read(), models, touched, {})
+    assert_rows(revenue.read(), expected)
+    assert log.rows_shuffled() < MANY / 10

@@ -111,10 +111,14 @@ def flag_adjustments(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("pl_type", F.when(remarks.is_adjustment(), "adjustment"))
 
 
+def linked_transaction() -> Column:
+    """The payment that an adjustment names, if it names one, and else the entry's transaction."""
+    return F.coalesce(blank_to_null(remarks.named_payment()), "transactionid")
+
+
 def link_adjustments(ledger: DataFrame) -> DataFrame:
     """Book each adjustment on the payment that it names, if it names one."""
-    named = blank_to_null(remarks.named_payment())
-    return ledger.withColumn("transactionid", F.coalesce(named, "transactionid"))
+    return ledger.withColumn("transactionid", linked_transaction())
 
 
 def lookup_adjustment_merchant(ledger: DataFrame, merchants: DataFrame) -> DataFrame:

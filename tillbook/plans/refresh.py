@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import map_concurrently
-from tillbook.functions.columns import is_true
+from tillbook.functions.columns import ColumnOrName, is_true
 from tillbook.functions.times import instant
-from tillbook.operators.joins import having, lookup, stack
-from tillbook.operators.ledger import detail_entries
+from tillbook.operators.joins import lookup, stack
+from tillbook.operators.ledger import detail_entries, linked_transaction
 from tillbook.operators.revenue_fact import reconcile_revenue
+from tillbook.operators.sieve import narrowed, sparse_lookup
 from tillbook.plans.models import Models
 from tillbook.plans.publish import (
     LOADED_THROUGH,
@@ -44,14 +45,15 @@ def restate_payments(table: FactTable, models: Models, ids: DataFrame, notes: No
     sources = models.sources
     touched = materialize(ids.toDF("paymentid").distinct())
     subsets = {
-        name: lookup(sources.read(name), touched, {"paymentid": key}, "left_semi", nulls_match=True)
-        for name, key in PAYMENT_ID_COLUMNS.items()
+        name: _with_id_in(sources.read(name), PAYMENT_ID_COLUMNS[name], touched)
+        for name in ("payments", "settlements")
     }
-    # Once the touched transactions are measured, a small load filters the two tables that hang on
-    # them at the scan, where a left join would shuffle both whole.
-    transactions = subsets["chain_transactions"] = materialize(subsets["chain_transactions"])
-    subsets["addresses"] = having(sources.addresses, transactions, {"addressid": "id"})
-    subsets["destinations"] = having(
+    # The other three tables are only looked up, so a few rows too many do no harm. They are
+    # filtered at the scan, where a left join would shuffle them whole.
+    transactions = materialize(narrowed(sources.chain_transactions, touched, ["paymentid"]))
+    subsets["chain_transactions"] = transactions
+    subsets["addresses"] = narrowed(sources.addresses, transactions, {"addressid": "id"})
+    subsets["destinations"] = narrowed(
         sources.destinations, transactions, {"_id": "_sdc_source_key__id"}
     )
     table.restate(touched, models.with_tables(**subsets).payment_fact, notes)
@@ -63,10 +65,10 @@ def restate_revenue(
 ) -> DataFrame:
     """Recompute the published revenue of the ids in this one column; return them once each."""
     touched = materialize(ids.toDF("transactionid").distinct())
-    entries = lookup(models.entries, touched, ["transactionid"], "left_semi")
-    payments = lookup(
-        payment_fact, touched, {"transactionid": "paymentid"}, "left_semi", nulls_match=True
-    )
+    booked_on = linked_transaction() if models.settings.link_adjustments else "transactionid"
+    ledger = _with_id_in(models.sources.ledger, booked_on, touched)
+    entries = models.with_tables(ledger=ledger).entries
+    payments = _with_id_in(payment_fact, "paymentid", touched)
     payments, entries = map_concurrently(ids.sparkSession, materialize, [payments, entries])
     restated = reconcile_revenue(payments, detail_entries(entries, models.sources.merchants))
     table.restate(touched, restated, notes)
@@ -137,6 +139,11 @@ def refresh_reporting_models(
     return stack([payments.control_totals(), revenue.control_totals()])
 
 
+def _with_id_in(rows: DataFrame, column: ColumnOrName, ids: DataFrame) -> DataFrame:
+    """The rows that have one of these distinct ids; null equals null."""
+    return sparse_lookup(rows, ids, {ids.columns[0]: column}, "inner", nulls_match=True)
+
+
 def _moved_ids(table: FactTable, models: Models, loaded_from: datetime) -> DataFrame:
     """The payment of each payment, settlement and transaction that is new to the fact."""
     if FOLLOWS_FEED in table.stored.notes():
