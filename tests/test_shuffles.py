@@ -4,11 +4,11 @@ import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.events import recorded
-from tests.support.tables import destinations_of, entry, frame, payment, transfer
+from tests.support.tables import destinations_of, entry, frame, later, payment, transfer
 from tillbook import Models, PublishedTable
 from tillbook.operators.joins import lookup
 from tillbook.operators.sieve import MAX_PLAIN_KEY_BYTES_SETTING, sieved_lookup
-from tillbook.plans.publish import published_facts
+from tillbook.plans.publish import PAYMENT_FACT, FactTable, published_facts
 from tillbook.plans.refresh import restate_payments, restate_revenue
 
 MANY = 5000
@@ -63,3 +63,13 @@ def test_restating_an_id_shuffles_only_its_rows(spark, source_dir, target, tmp_p
         restate_revenue(revenue, payments.read(), models, touched, {})
     assert_rows(revenue.read(), expected)
     assert log.rows_shuffled() < MANY / 10
+
+
+def test_a_fact_is_published_by_month_without_a_shuffle(spark, target, tmp_path):
+    rows = [(f"p{days}", later(days=days)) for days in range(90)] + [("undated", None)]
+    table = FactTable(spark, target, PAYMENT_FACT)
+    with recorded(spark, tmp_path / "events") as log:
+        published = table.publish(frame(spark, "paymentid string, createdat timestamp_ntz", rows))
+    assert_rows(published, rows)
+    assert all("/month=" in path for path in published.inputFiles())
+    assert log.rows_shuffled() == 0

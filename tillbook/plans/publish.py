@@ -51,9 +51,12 @@ class FactTable:
         return self.stored.read().drop("month")
 
     def publish(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Replace the fact, and return it as published."""
-        monthly = self._with_month(rows).hint("rebalance", "month")
-        self.stored.publish(monthly, partition_by=["month"], notes=notes)
+        """Replace the fact, and return it as published.
+
+        Each task writes the rows that it computed, as one file a month. Gathering the months first
+        would give fewer files, but would shuffle the whole fact once more, at its widest.
+        """
+        self.stored.publish(self._with_month(rows), partition_by=["month"], notes=notes)
         return self.read()
 
     def is_built_from(self, inputs: str) -> bool:
