@@ -6,6 +6,7 @@ from tests.support.compare import assert_rows
 from tests.support.events import recorded
 from tests.support.tables import destinations_of, entry, frame, later, payment, transfer
 from tillbook import Models, PublishedTable
+from tillbook.ingest.exports import add_export
 from tillbook.operators.joins import lookup
 from tillbook.operators.sieve import MAX_PLAIN_KEY_BYTES_SETTING, sieved_lookup
 from tillbook.plans.publish import PAYMENT_FACT, FactTable, published_facts
@@ -73,3 +74,21 @@ def test_a_fact_is_published_by_month_without_a_shuffle(spark, target, tmp_path)
     assert_rows(published, rows)
     assert all("/month=" in path for path in published.inputFiles())
     assert log.rows_shuffled() == 0
+
+
+def test_exports_rewrite_the_ledger_only_if_they_repeat_it(spark, tmp_path, outgrown, monkeypatch):
+    def export(numbers):
+        return frame(spark, "ledger", [entry(f"e{number}") for number in numbers])
+
+    monkeypatch.setattr("tillbook.storage.published._NEGLIGIBLE_BYTES", 0)
+    table = PublishedTable(spark, tmp_path / "ledger")
+    for start in range(1, 3 * MANY, MANY):
+        add_export(table, f"from {start}", export([0, *range(start, start + MANY)]))
+    expected = [("e0", 3), *[(f"e{number}", 1) for number in range(1, 3 * MANY + 1)]]
+    with recorded(spark, tmp_path / "events") as log:
+        assert_rows(table.read().select("id", "copies"), expected)
+    assert table.unused_folders() == [] and log.rows_shuffled() < MANY / 10
+
+    add_export(table, "whole", export(range(3 * MANY + 1)))
+    assert_rows(table.read().select("id", "copies"), [(id, copies + 1) for id, copies in expected])
+    assert len(table.unused_folders()) == 4

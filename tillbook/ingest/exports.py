@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import or_zero
-from tillbook.operators.joins import lookup
+from tillbook.operators.sieve import sparse_lookup
 from tillbook.sources.csv_files import read_csv
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.storage import files
 from tillbook.storage.published import PublishedTable
-from tillbook.storage.workspace import output_folder
+from tillbook.storage.workspace import materialize, output_folder
 
 
 def add_export(table: PublishedTable, name: str, rows: DataFrame) -> None:
     """Merge one export into the table, unless an export of that name is already in it.
 
-    The name is committed together with the rows, so an export is never counted twice.
+    The name is committed together with the rows, so an export is never counted twice. Ids alone
+    are matched with the table, and only the entries that it already has are replaced.
     """
     loaded = table.notes().get("exports", [])
     if name in loaded:
@@ -23,11 +24,16 @@ def add_export(table: PublishedTable, name: str, rows: DataFrame) -> None:
     checked_id = F.coalesce("id", F.raise_error(f"export {name} has a record without an id"))
     entries = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     entries = entries.withColumn("id", checked_id)
-    if table.exists():
-        stored = table.read().select("id", F.col("copies").alias("earlier"))
-        copies = F.col("copies") + or_zero("earlier")
-        entries = lookup(entries, stored, ["id"]).withColumn("copies", copies).drop("earlier")
-    table.upsert(entries, key=["id"], notes={"exports": [*loaded, name]})
+    notes = {"exports": [*loaded, name]}
+    if not table.exists():
+        table.publish(entries, notes=notes)
+        return
+    ids = materialize(rows.select("id").distinct())
+    stored = table.read().select("id", F.col("copies").alias("earlier"))
+    known = materialize(sparse_lookup(stored, ids, ["id"], "inner"))
+    copies = F.col("copies") + or_zero("earlier")
+    entries = sparse_lookup(entries, known, ["id"]).withColumn("copies", copies).drop("earlier")
+    table.insert(entries, key=["id"], remove=known, notes=notes)
 
 
 def load_ledger_exports(

@@ -39,6 +39,8 @@ class _Manifest:
     changes: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
     sizes: Mapping[str, int] = field(default_factory=dict)
+    # About how many bytes of the changes replace no stored row.
+    added_bytes: int = 0
 
 
 class PublishedTable:
@@ -80,7 +82,7 @@ class PublishedTable:
             return snapshot.unionByName(self._scan(schema, manifest.changes))
 
         def written_in(folders: Sequence[str]) -> DataFrame:
-            return self._scan(_with_marks(schema), folders).where(~F.col("_removed"))
+            return self._scan(_with_marks(schema), folders).where("_removed IS NOT TRUE")
 
         *earlier, last = manifest.changes
         older = snapshot.withColumn("_version", F.lit(0))
@@ -123,18 +125,26 @@ class PublishedTable:
         """
         if not self.exists():
             return self.publish(rows, notes=notes)
-        change = rows.withColumn("_removed", F.lit(False))
-        if remove is not None:
-            removals = remove.select(*key, F.lit(True).alias("_removed"))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        return self._change(change, key, notes)
+        return self._change(_marked(rows, False, key, remove), key, notes)
+
+    def insert(
+        self, rows: DataFrame, key: Sequence[str], remove: DataFrame, notes: Notes | None = None
+    ) -> PublishedTable:
+        """Add `rows`, while the keys in `remove`, and no others, lose their stored rows.
+
+        For a load of mostly new keys this beats `upsert`: readers match only the removed keys, and
+        rows that replace nothing bring no compaction nearer.
+        """
+        if not self.exists():
+            return self.publish(rows, notes=notes)
+        return self._change(_marked(rows, None, key, remove), key, notes, adds=True)
 
     def compact(self) -> PublishedTable:
         """Fold the changes into a new snapshot.
 
-        This happens by itself once changes by key have half the snapshot's size, so its cost is in
-        proportion to what was written. Until then `max_changes` changes are folded among
-        themselves.
+        This happens by itself once the rows that replace others have half the size of the rest, so
+        its cost is in proportion to what was written. Until then `max_changes` changes are folded
+        among themselves.
         """
         manifest = self._manifest()
         if not manifest.changes:
@@ -155,21 +165,33 @@ class PublishedTable:
             if name not in used and int(name.partition("-")[0]) <= manifest.version
         ]
 
-    def _change(self, rows: DataFrame, key: Sequence[str], notes: Notes | None) -> PublishedTable:
+    def _change(
+        self, rows: DataFrame, key: Sequence[str], notes: Notes | None, adds: bool = False
+    ) -> PublishedTable:
         current = self._manifest()
         self._check_fit(rows, key, current)
         version = current.version + 1
         folder = self._write(rows.withColumn("_version", F.lit(version)), version)
+        if adds:
+            current = replace(current, added_bytes=current.added_bytes + self._added_bytes(folder))
         changes = [*current.changes, folder]
         notes = {**current.notes, **(notes or {})}
         self._commit(replace(current, version=version, key=key, changes=changes, notes=notes))
         return self._tidy()
 
+    def _added_bytes(self, folder: str) -> int:
+        """The size of an inserted change, less a row's share for each key that it removes."""
+        marks = self._scan(_with_marks(StructType()), [folder])
+        added, removed = marks.agg(F.count_if(F.isnull("_removed")), F.count("_removed")).first()
+        size = files.folder_bytes(self.spark, f"{self.path}/data/{folder}")
+        return size * (added - removed) // added if added > removed else 0
+
     def _tidy(self) -> PublishedTable:
         manifest = self._manifest()
-        changed = sum(manifest.sizes[folder] for folder in manifest.changes)
+        changed = sum(manifest.sizes[folder] for folder in manifest.changes) - manifest.added_bytes
+        rest = manifest.sizes[manifest.snapshot] + manifest.added_bytes
         is_cluttered = len(manifest.changes) >= self.max_changes
-        is_outgrown = manifest.key and 2 * changed >= manifest.sizes[manifest.snapshot]
+        is_outgrown = manifest.key and 2 * changed >= rest
         if is_outgrown and (is_cluttered or changed > _NEGLIGIBLE_BYTES):
             return self.compact()
         return self._fold_changes(manifest) if is_cluttered else self
@@ -193,6 +215,7 @@ class PublishedTable:
     ) -> DataFrame:
         """The rows whose key no later one of these changes has replaced."""
         marks = self._scan(_with_marks(StructType.fromJson(manifest.schema)), changes)
+        marks = marks.where(F.isnotnull("_removed"))
         latest = marks.groupBy(*manifest.key).agg(F.max("_version").alias("_latest"))
         is_large = is_worth_sieving(self.spark, sum(manifest.sizes[folder] for folder in changes))
         join = sieved_lookup if is_large else lookup
@@ -241,3 +264,13 @@ class PublishedTable:
 
 def _with_marks(schema: StructType) -> StructType:
     return StructType(list(schema)).add("_version", "integer").add("_removed", "boolean")
+
+
+def _marked(
+    rows: DataFrame, mark: bool | None, key: Sequence[str], remove: DataFrame | None
+) -> DataFrame:
+    """A change. `_removed` is true for a bare key, false if a row replaces its key, else null."""
+    change = rows.withColumn("_removed", F.lit(mark).cast("boolean"))
+    if remove is None:
+        return change
+    return stack([change, remove.select(*key, F.lit(True).alias("_removed"))])
