@@ -8,6 +8,7 @@ from tests.support.tables import destinations_of, entry, frame, later, payment,
 from tillbook import Models, PublishedTable
 from tillbook.ingest.exports import add_export
 from tillbook.operators.joins import lookup
+from tillbook.operators.search import nearest_origins
 from tillbook.operators.sieve import MAX_PLAIN_KEY_BYTES_SETTING, sieved_lookup
 from tillbook.plans.publish import PAYMENT_FACT, FactTable, published_facts
 from tillbook.plans.refresh import restate_payments, restate_revenue
@@ -92,3 +93,15 @@ def test_exports_rewrite_the_ledger_only_if_they_repeat_it(spark, tmp_path, outg
     add_export(table, "whole", export(range(3 * MANY + 1)))
     assert_rows(table.read().select("id", "copies"), [(id, copies + 1) for id, copies in expected])
     assert len(table.unused_folders()) == 4
+
+
+def test_a_search_shuffles_only_the_arcs_that_it_follows(spark, tmp_path, outgrown):
+    arcs = [("a", "b"), ("b", "c"), ("c", "a"), *[(f"u{n}", f"v{n}") for n in range(MANY)]]
+    inputs, outputs = (
+        frame(spark, "link string, node string", [(">".join(arc), arc[end]) for arc in arcs])
+        for end in (0, 1)
+    )
+    with recorded(spark, tmp_path / "events") as log:
+        reached = nearest_origins(frame(spark, "node string", [("a",)]), inputs, outputs)
+    assert_rows(reached, [("a", 0, "a"), ("b", 1, "a"), ("c", 2, "a")])
+    assert log.rows_shuffled() < MANY / 10

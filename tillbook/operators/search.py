@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.graph import follow_pointers
 from tillbook.operators.joins import lookup, stack
+from tillbook.operators.sieve import narrowed, sparse_lookup
 from tillbook.storage.workspace import materialize
 
 _BREADTH_FIRST_HOPS = 12
@@ -32,15 +33,18 @@ def nearest_origins(origins: DataFrame, inputs: DataFrame, outputs: DataFrame) -
 
 
 def _next_level(levels: list[DataFrame], inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Both steps are measured, so that a narrow level scans the graph without shuffling it."""
-    entered = lookup(inputs, levels[-1], ["node"], "inner")
-    links = materialize(entered.groupBy("link").agg(F.min("origin").alias("origin")))
-    return materialize(
-        lookup(outputs, links, ["link"], "inner")
-        .transform(lookup, stack(levels), ["node"], "left_anti")
-        .groupBy("node")
-        .agg(F.lit(len(levels)).alias("hops"), F.min("origin").alias("origin"))
-    )
+    """A level scans the graph, but shuffles only the arcs that it follows.
+
+    The offers are written before the known nodes are taken out. Spark would otherwise take those
+    out of all outputs first, and shuffle them whole for every level.
+    """
+    nearest = F.min("origin").alias("origin")
+    entered = sparse_lookup(inputs, levels[-1], ["node"], "inner")
+    links = materialize(entered.groupBy("link").agg(nearest))
+    reached = sparse_lookup(outputs, links, ["link"], "inner")
+    offers = materialize(reached.groupBy("node").agg(F.lit(len(levels)).alias("hops"), nearest))
+    known = narrowed(stack(levels), offers, ["node"])
+    return materialize(lookup(offers, known.hint("shuffle_hash"), ["node"], "left_anti"))
 
 
 def _vertex(kind: str) -> Column:
@@ -86,9 +90,9 @@ def _relax(frontier: DataFrame, shortcuts: DataFrame) -> DataFrame:
     found, passes = [improved], 1
     while not improved.isEmpty():
         offer = distance(F.col("best.steps") + F.col("length"), "best.origin")
-        offers = lookup(shortcuts, improved, {"vertex": "start"}, "inner")
+        offers = sparse_lookup(shortcuts, improved, {"vertex": "start"}, "inner")
         offers = materialize(offers.groupBy("vertex").agg(F.min(offer).alias("offer")))
-        known = least([lookup(stack(found), offers, ["vertex"], "left_semi")])
+        known = least([narrowed(stack(found), offers, ["vertex"])])
         better = offers.join(known, "vertex", "left").where("best IS NULL OR offer < best")
         improved = materialize(better.select("vertex", F.col("offer").alias("best")))
         found, passes = [*found, improved], passes + 1
