@@ -36,6 +36,22 @@ class EventLog:
         written = (task["Shuffle Write Metrics"] for task in self.task_metrics())
         return sum(figures["Shuffle Records Written"] for figures in written)
 
+    def most_rows_joined(self) -> int:
+        """The most rows that any one join gave."""
+        nodes = [one["sparkPlanInfo"] for one in self._events("SQL") if "sparkPlanInfo" in one]
+        joined = {}
+        while nodes:
+            node = nodes.pop()
+            nodes += node["children"]
+            if "Join" in node["nodeName"]:
+                counts = (one for one in node["metrics"] if one["name"] == "number of output rows")
+                joined.update({count["accumulatorId"]: 0 for count in counts})
+        for event in self._events("SparkListenerTaskEnd"):
+            for figure in event["Task Info"]["Accumulables"]:
+                if figure["ID"] in joined:
+                    joined[figure["ID"]] += int(figure["Update"])
+        return max(joined.values())
+
     def _events(self, *marks: str) -> list[dict]:
         self._spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
         with next(self._folder.glob("events*")).open() as log:
