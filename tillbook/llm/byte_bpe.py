@@ -8,7 +8,8 @@ table.
 import base64
 import os
 from collections.abc import Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from struct import pack
 
@@ -57,10 +58,11 @@ def encode(
     row, even a repeated one or one without an id, and an empty table none. A carried column named
     like a result is replaced by it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_from_ranks(ranks_file).to_str())
+    definition = _Definition(tokenizer_from_ranks(ranks_file).to_str())
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode_slice(texts: pa.Array) -> tuple:
-        encoder = _encoder(shared.value)
+        encoder = shared.value.encoder
         ids = encoder.ids(texts)
         encoded = ids, *encoder.offsets(ids)
         return (*encoded, join_tokens(ids, encoder.table)) if round_trip else encoded
@@ -163,11 +165,18 @@ class Encoder:
         ]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """A worker process keeps its encoder, and what that remembers, from one task to the next.
+@dataclass(frozen=True)
+class _Definition:
+    """A tokenizer as it is broadcast.
 
-    A task has one core, so the library is told not to start a thread for each of the machine's.
+    A worker process keeps a broadcast, and so the encoder and what that remembers, from one task to
+    the next, and drops it at the first task that does not use it.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+
+    json: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """A task has one core, so the library is told not to start a thread for each there is."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.json)

@@ -9,10 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import SLICE_SIZE, Batches, slices
+from tillbook.llm.batches import Batches, prepare_workers, slices
 from tillbook.llm.cluster import settle
 from tillbook.llm.words import Words
-from tillbook.storage.shipping import ship_code
 
 
 @dataclass(frozen=True)
@@ -35,10 +34,10 @@ class Vocabulary:
 
 def word_counts(docs: DataFrame, spelling: bytes) -> DataFrame:
     """The hash of each `word` in all `text`, and the number of its `uses`."""
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches: Batches) -> Batches:
-        for batch in slices(batches, "text", 3 * SLICE_SIZE):
+        for batch in slices(batches, "text"):
             hashes = Words.of(batch["text"], spelling).hashes().view(np.int64)
             yield pa.record_batch(pc.value_counts(hashes).flatten(), ["word", "uses"])
 
